@@ -184,7 +184,7 @@ class Warehouse:
         self.ensure_table(table, schema, partitioned=False, comment=comment)
         out = conform(df, schema)
         with partition_overwrite_mode(self.spark, "static"):
-            out.coalesce(1).write.insertInto(self.name(table), overwrite=True)
+            out.write.insertInto(self.name(table), overwrite=True)
 
     def day_counts(self, table: str, days: Iterable[str]) -> DataFrame:
         """Rows per listed day of a stored table, 0 for an empty day."""

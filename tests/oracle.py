@@ -33,15 +33,33 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (decimal.Decimal, float, int)):
-        return round(float(v), 4)
+        return float(v)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return pd.Timestamp(v).isoformat()
     return v
 
 
+def _key(x):
+    if isinstance(x, float):
+        return (x is None, f"{x:.2f}")
+    return (x is None, str(x))
+
+
 def _rows(pdf: pd.DataFrame) -> list[tuple]:
     rows = [tuple(_norm(v) for v in r) for r in pdf.astype(object).itertuples(index=False)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple(_key(x) for x in r))
+
+
+def _same(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def assert_same(result: DataFrame, sql: str, folder: str, columns: list[str] | None = None) -> None:
@@ -53,4 +71,4 @@ def assert_same(result: DataFrame, sql: str, folder: str, columns: list[str] | N
     g, e = _rows(got), _rows(expected)
     assert len(g) == len(e), f"row count {len(g)} != expected {len(e)}"
     for a, b in zip(g, e):
-        assert a == b, f"\n got      {a}\n expected {b}"
+        assert _same(a, b), f"\n got      {a}\n expected {b}"
