@@ -96,16 +96,17 @@ class Warehouse:
         schema: StructType,
         partitioned: bool = True,
         comment: str | None = None,
+        partition_column: str = "day_id",
     ) -> None:
         """Create the table if absent; re-attach partitions already on storage."""
         self.ensure_database()
         if self.exists(table):
             return
-        parts = " PARTITIONED BY (day_id)" if partitioned else ""
+        parts = f" PARTITIONED BY ({partition_column})" if partitioned else ""
         note = f" COMMENT '{comment.replace(chr(39), '')}'" if comment else ""
-        columns = _ddl(schema, exclude=("day_id",) if partitioned else ())
+        columns = _ddl(schema, exclude=(partition_column,) if partitioned else ())
         if partitioned:
-            columns += ", `day_id` string"
+            columns += f", `{partition_column}` {schema[partition_column].dataType.simpleString()}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING {FORMAT}"
             f"{parts} LOCATION '{self.location(table)}'{note}"
@@ -166,6 +167,17 @@ class Warehouse:
             self.clear_day(table, schema, day)
         return sorted(set(present) | set(emptied))
 
+    def overwrite_buckets(
+        self, df: DataFrame, table: str, schema: StructType, comment: str | None = None
+    ) -> None:
+        """Replace the hash buckets present in ``df`` of a bucket-partitioned
+        state table; buckets absent from ``df`` are left untouched."""
+        self.ensure_table(table, schema, partitioned=True, comment=comment, partition_column="bucket")
+        out = conform(df, schema)
+        out = out.select(*[c for c in out.columns if c != "bucket"], "bucket")
+        with partition_overwrite_mode(self.spark, "dynamic"):
+            out.hint("rebalance", "bucket").write.insertInto(self.name(table), overwrite=True)
+
     def clear_day(self, table: str, schema: StructType, day: str) -> None:
         """Remove every row of one day (a static overwrite with no rows)."""
         day = validate_day(day)
