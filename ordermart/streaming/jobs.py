@@ -64,7 +64,7 @@ def run_stream(
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(each).option(
-        "checkpointLocation", checkpoint_location(spark, wh.database, name)
+        "checkpointLocation", checkpoint_location(spark, wh.database, wh.root, name)
     )
     if trigger == "available":
         writer.trigger(availableNow=True).start().awaitTermination()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,11 +33,17 @@ def stream_files(
 def feed_stream(
     spark: SparkSession, source: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One feed of a source folder as a stream (its ``NAME.parquet`` files)."""
-    return stream_files(spark, source, schema, f"{name}.parquet", max_files_per_trigger)
+    """One feed of a source folder as a stream: its ``NAME*.parquet`` files,
+    so new files such as ``raw_orders-20231002.parquet`` join the stream."""
+    return stream_files(spark, source, schema, f"{name}*.parquet", max_files_per_trigger)
 
 
-def checkpoint_location(spark: SparkSession, database: str, query: str) -> str:
+def checkpoint_location(spark: SparkSession, database: str, root: str, query: str) -> str:
     """Progress checkpoint of a streaming query, under the cluster's shared
-    checkpoint folder (``spark.checkpoint.dir``)."""
-    return f"{checkpoint_root(spark)}/ordermart-streams/{database}/{query}"
+    checkpoint folder (``spark.checkpoint.dir``).
+
+    The path names the warehouse database and a digest of its location, so a
+    checkpoint only ever describes the tables it was written with.
+    """
+    digest = hashlib.sha1(root.encode()).hexdigest()[:10]
+    return f"{checkpoint_root(spark)}/ordermart-streams/{database}-{digest}/{query}"
