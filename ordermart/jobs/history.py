@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     IntegerType,
     LongType,
-    MapType,
     StringType,
     StructField,
     StructType,
@@ -30,7 +30,7 @@ BUCKET = StructField("bucket", IntegerType(), True)
 
 ORDER_STATE_TABLE = StructType(
     schemas.ORDER_CURRENT_STATE.fields
-    + [StructField("day_counts", MapType(StringType(), LongType()), True), BUCKET]
+    + [StructField("versions_seen", ArrayType(schemas.RAW_ORDERS), True), BUCKET]
 )
 USER_PROFILE = StructType(
     [

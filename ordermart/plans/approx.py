@@ -1,6 +1,6 @@
 """Approximate distinct counts, quantiles and heavy hitters.
 
-All estimates are mergeable partial aggregates (HyperLogLog++ registers,
+All estimates are mergeable partial aggregates (HyperLogLog sketches,
 Greenwald-Khanna summaries), so each task keeps a fixed-size sketch per group
 and the shuffle moves sketches, not rows. The sets of groups returned are
 exact; only the measures are estimated.
@@ -8,7 +8,7 @@ exact; only the measures are estimated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import month_id, week_id
@@ -16,29 +16,34 @@ from ordermart.operators.aggregates import money_sum, overview_rollup
 from ordermart.operators.projections import COMPLETED
 from ordermart.plans.reports import ROLLUP_COLUMNS
 
-# HyperLogLog++ relative standard deviation. 1% keeps the worst group among
-# thousands well inside a 5% relative error; registers cost ~16 KB per group.
-DISTINCT_RSD = 0.01
+# HyperLogLog sketch size (log2 of registers). Small groups are counted
+# exactly (the sketch keeps distinct hash coupons until it fills); large ones
+# have ~0.4% relative standard error at 2^16 registers, so a 5% bound is more
+# than ten standard errors away. A full sketch costs 32 KB per group.
+HLL_LG_K = 16
 # Greenwald-Khanna accuracy: rank error at most 1/accuracy (here 0.01%).
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_merchant_daily_buyers(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated number of distinct non-null values (HyperLogLog sketch)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double")
+
+
+def approx_merchant_daily_buyers(fact: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct completed-order buyers per merchant and day."""
     rows = fact.where((F.col("status") == COMPLETED) & F.col("user_id").isNotNull())
-    return rows.groupBy("poi_id", "day_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_buyers")
-    )
+    return rows.groupBy("poi_id", "day_id").agg(approx_distinct("user_id", lg_k).alias("approx_buyers"))
 
 
-def approx_overview_rollup(overview_rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_overview_rollup(overview_rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """The overview rollup with estimated distinct orders and buyers.
 
     Every grouping-set level is estimated from order rows in the same pass.
     """
     measures = [
-        F.approx_count_distinct("order_num", rsd).cast("double").alias("approx_order_num"),
-        F.approx_count_distinct("user_num", rsd).cast("double").alias("approx_user_num"),
+        approx_distinct("order_num", lg_k).alias("approx_order_num"),
+        F.coalesce(approx_distinct("user_num", lg_k), F.lit(0.0)).alias("approx_user_num"),
         money_sum(F.col("charge_fee")).alias("charge_fee"),
         money_sum(F.col("original_fee")).alias("original_fee"),
         money_sum(F.col("actual_fee")).alias("actual_fee"),

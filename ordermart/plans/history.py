@@ -5,9 +5,8 @@ rows into stored state. The merges are associative and idempotent, so
 merging days one at a time, in any order, or rerunning a day gives the same
 table as one batch build:
 
-* order state keeps, per order, the best version so far and a small map of
-  distinct-version counts per landing day (an order lands on a handful of
-  days), so counts are replaced, never added twice;
+* order state keeps, per order, its distinct versions (an order is re-sent
+  a handful of times), so a merge recomputes from exactly the rows seen;
 * the user profile keeps the best row of the latest day and the first and
   last seen days;
 * merchant history keeps change points; appending later days closes the
@@ -46,36 +45,34 @@ def _order_ordering() -> list[Column]:
 
 
 # ------------------------------------------------------------- order state
-def order_day_counts(rows: DataFrame) -> DataFrame:
-    """Distinct versions per order and landing day."""
-    return rows.distinct().groupBy("order_id", "day_id").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _state_from(candidates: DataFrame, day_counts: DataFrame) -> DataFrame:
-    best = first_per_key_window(candidates.select(*ORDER_COLUMNS), ["order_id"], _order_ordering())
-    counts = day_counts.groupBy("order_id", "day_id").agg(F.max("n").alias("n"))
-    per_order = counts.groupBy("order_id").agg(
+def _state_from(rows: DataFrame) -> DataFrame:
+    """State per order from its distinct version rows: the best version, the
+    first landing day, the version count, and the versions themselves."""
+    best = first_per_key_window(rows, ["order_id"], _order_ordering())
+    per_order = rows.groupBy("order_id").agg(
         F.min("day_id").alias("first_day_id"),
-        F.sum("n").cast("bigint").alias("versions"),
-        F.map_from_entries(F.collect_list(F.struct("day_id", "n"))).alias("day_counts"),
+        F.count(F.lit(1)).cast("bigint").alias("versions"),
+        F.collect_list(F.struct(*ORDER_COLUMNS)).alias("versions_seen"),
     )
     return best.join(per_order, "order_id")
 
 
 def order_current_state(orders: DataFrame) -> DataFrame:
     """Each order's last-landed version, first landing day and version count."""
-    rows = orders.distinct()
-    return _state_from(rows, order_day_counts(rows)).select(*schemas.ORDER_CURRENT_STATE.fieldNames())
+    return _state_from(orders.distinct()).select(*schemas.ORDER_CURRENT_STATE.fieldNames())
 
 
 def merge_order_state(stored: DataFrame, delta: DataFrame, buckets: int) -> DataFrame:
-    """Fold new order rows into stored state rows of the same buckets."""
-    rows = delta.distinct()
-    stored_counts = stored.select("order_id", F.explode("day_counts").alias("day_id", "n"))
-    candidates = stored.select(*ORDER_COLUMNS).unionByName(rows)
-    counts = stored_counts.unionByName(order_day_counts(rows))
-    state = _state_from(candidates, counts)
-    return state.withColumn("bucket", bucket_of("order_id", buckets))
+    """Fold new order rows into stored state rows of the same buckets.
+
+    Stored state keeps each order's distinct versions (an order is re-sent a
+    handful of times), so the merge recomputes from exactly the distinct rows
+    seen so far: any batch split or order, and any replay, gives the same
+    state.
+    """
+    seen = stored.select(F.explode("versions_seen").alias("_v")).select("_v.*")
+    rows = seen.unionByName(delta.select(*ORDER_COLUMNS)).distinct()
+    return _state_from(rows).withColumn("bucket", bucket_of("order_id", buckets))
 
 
 # ------------------------------------------------------------- user profile

@@ -126,7 +126,13 @@ class Warehouse:
     def read(
         self, table: str, days: Iterable[str] | None = None, schema: StructType | None = None
     ) -> DataFrame:
-        """A stored table, optionally only some days, in ``schema``'s column order."""
+        """A stored table, optionally only some days, in ``schema``'s column order.
+
+        The table's cached file listing is refreshed first: a streaming
+        micro-batch writes through its own (cloned) session, and a read here
+        must see those files.
+        """
+        self.spark.catalog.refreshTable(self.name(table))
         df = self.spark.table(self.name(table))
         if days is not None:
             df = df.where(F.col("day_id").isin(list(days)))

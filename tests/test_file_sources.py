@@ -18,8 +18,8 @@ def test_json_with_bom_and_bare_cr_separators(spark, tmp_path):
     path.write_text(BOM + '{"delivery_id":"1","delivery_name":"A"}\r{"delivery_id":" 2 ","delivery_name":"B"}\r'
                     '{"delivery_id":"x","delivery_name":"C"}', encoding="utf-8")
     raw = read_json(spark, str(path), schemas.RAW_DELIVERY_TYPES)
-    got = sorted((r.delivery_id, r.delivery_name) for r in dims.dim_delivery_type(raw).collect())
-    assert got == [(1, "A"), (2, "B"), (None, "C")]
+    got = sorted(((r.delivery_id, r.delivery_name) for r in dims.dim_delivery_type(raw).collect()), key=str)
+    assert got == sorted([(1, "A"), (2, "B"), (None, "C")], key=str)
 
 
 def test_nested_province_documents(spark, tmp_path):
