@@ -168,3 +168,15 @@ def merchant_new_customers_weekly(spark: SparkSession, source: str) -> DataFrame
 def remark_request_counts(spark: SparkSession, source: str) -> DataFrame:
     """Orders per day and normalised remark text."""
     return analytics.remark_request_counts(Sources(spark, source).orders)
+
+
+def promotion_funding_mismatch(spark: SparkSession, source: str) -> DataFrame:
+    """Promotion uses whose feed disagrees with the lookup's funder type."""
+    src = Sources(spark, source)
+    lk = Lookups.from_sources(src)
+    return audits.promotion_funding_mismatch(src.platform_promotions, src.merchant_promotions, lk.promotion)
+
+
+def merchant_weekly_report(spark: SparkSession, source: str) -> DataFrame:
+    """Weekly merchant figures with exact weekly distinct buyers."""
+    return reports.merchant_weekly_report(order_detail_frame(spark, source))

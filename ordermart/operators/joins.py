@@ -28,6 +28,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFr
     return df
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data: it is joined by shuffle and
+    sort-merge (never broadcast on a size estimate), and adaptive execution
+    may still split its skewed partitions."""
+    return df.hint("merge")
+
+
 def with_geography(df: DataFrame, dim_city: DataFrame) -> DataFrame:
     """Add province id and name and city name by ``city_id``; a miss gives NULLs."""
     geo = dim_city.select("city_id", "province_id", "province_name", "city_name")
@@ -47,7 +54,7 @@ def with_delivery_type(deliveries: DataFrame, dim_delivery_type: DataFrame) -> D
 
 def with_delivery(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Attach the same-day delivery; the delivery's own status is discarded."""
-    d = deliveries.drop("status")
+    d = shuffled(deliveries.drop("status"))
     return orders.join(d, ["order_id", "day_id"], "left")
 
 
@@ -82,18 +89,18 @@ def with_snapshot(
 
     No carry-forward: a key missing from that day's snapshot gives NULLs.
     """
-    s = snapshot.select(key, "day_id", *columns)
+    s = shuffled(snapshot.select(key, "day_id", *columns))
     return df.join(s, [key, "day_id"], "left")
 
 
 def with_subsidies(orders: DataFrame, subsidies: DataFrame) -> DataFrame:
     """Attach per-order subsidy sums; an order without promotions gets NULLs."""
-    return orders.join(subsidies, ["order_id", "day_id"], "left")
+    return orders.join(shuffled(subsidies), ["order_id", "day_id"], "left")
 
 
 def with_new_flag(orders: DataFrame, first_purchases: DataFrame) -> DataFrame:
     """``new_old_id`` 1 on every order of a user's first-purchase day, else 0."""
-    marker = first_purchases.select("user_id", "day_id", F.lit(1).alias("_first_day"))
+    marker = shuffled(first_purchases.select("user_id", "day_id", F.lit(1).alias("_first_day")))
     out = orders.join(marker, ["user_id", "day_id"], "left")
     return out.withColumn(
         "new_old_id", F.when(F.col("_first_day").isNotNull(), F.lit(1)).otherwise(F.lit(0))

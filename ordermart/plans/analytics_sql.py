@@ -305,3 +305,25 @@ SELECT i.day_id, CAST(i.orders_in AS BIGINT) AS orders_in,
     AND CAST(COALESCE(d.g, 0) AS DECIMAL(18,2)) = CAST(COALESCE(r.g, 0) AS DECIMAL(18,2)) AS balanced
 FROM i LEFT JOIN f ON i.day_id = f.day_id LEFT JOIN d ON i.day_id = d.day_id LEFT JOIN r ON i.day_id = r.day_id
 """
+
+PROMOTION_FUNDING_MISMATCH_SQL = _with(LOOKUPS) + r"""
+, t AS (
+  SELECT DISTINCT *, 'platform' AS feed FROM raw_platform_promotions
+  UNION ALL
+  SELECT DISTINCT *, 'merchant' AS feed FROM raw_merchant_promotions)
+SELECT t.day_id, t.feed, t.act_id, CAST(COUNT(*) AS BIGINT) AS uses,
+  CAST(COUNT(*) FILTER (WHERE p.act_type_id IS NULL) AS BIGINT) AS unknown_uses,
+  CAST(COUNT(*) FILTER (WHERE p.act_type_id <> CASE WHEN t.feed = 'platform' THEN 1 ELSE 2 END) AS BIGINT)
+    AS mismatched_uses
+FROM t LEFT JOIN dim_promotion p ON t.act_id = p.act_id
+GROUP BY t.day_id, t.feed, t.act_id
+"""
+
+MERCHANT_WEEKLY_REPORT_SQL = _with(LOOKUPS, FACTS) + f"""
+SELECT poi_id, {week_sql('day_id')} AS week_id, CAST(COUNT(*) AS BIGINT) AS order_num,
+  CAST(COUNT(DISTINCT user_id) AS BIGINT) AS user_num,
+  CAST(SUM(poi_charge_fee) AS DECIMAL(18,2)) AS poi_charge_fee,
+  CAST(SUM(fee) AS DECIMAL(18,2)) AS original_fee,
+  CAST(SUM(fee - shipping_fee - poi_charge_fee) AS DECIMAL(18,2)) AS actual_fee
+FROM order_detail WHERE status = 9 GROUP BY ALL
+"""

@@ -201,3 +201,30 @@ def idle_merchant_days(snapshot: DataFrame, fact: DataFrame) -> DataFrame:
     """Snapshot merchant-days with no completed order."""
     busy = fact.where(F.col("status") == COMPLETED).select("poi_id", "day_id").distinct()
     return snapshot.select("poi_id", "day_id").distinct().join(busy, ["poi_id", "day_id"], "left_anti")
+
+
+FEED_FUNDER = {"platform": 1, "merchant": 2}
+
+
+def promotion_funding_mismatch(platform: DataFrame, merchant: DataFrame, dim_promotion: DataFrame) -> DataFrame:
+    """Per day and promotion: distinct uses per source feed, and how many of
+    them sit in the feed of the other funder according to the lookup.
+
+    The warehouse types a use by the lookup, never by its feed, so a
+    mislabelled campaign silently moves subsidy between platform and merchant;
+    this audit surfaces it. Unknown promotions count as unmatched, not as
+    mismatched.
+    """
+    tagged = union_feeds(
+        platform.distinct().withColumn("feed", F.lit("platform")),
+        merchant.distinct().withColumn("feed", F.lit("merchant")),
+    )
+    expected = F.when(F.col("feed") == "platform", F.lit(FEED_FUNDER["platform"])).otherwise(
+        F.lit(FEED_FUNDER["merchant"])
+    )
+    typed = tagged.join(dim_promotion.select("act_id", "act_type_id"), "act_id", "left")
+    return typed.groupBy("day_id", "feed", "act_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("uses"),
+        F.count(F.when(F.col("act_type_id").isNull(), True)).cast("bigint").alias("unknown_uses"),
+        F.count(F.when(F.col("act_type_id") != expected, True)).cast("bigint").alias("mismatched_uses"),
+    )

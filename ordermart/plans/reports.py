@@ -170,3 +170,18 @@ def carry_forward(history: DataFrame, since: str) -> DataFrame:
         F.lit(None).cast(schemas.MONEY).alias("actual_fee"),
     )
     return recent.select(*carried.columns).unionByName(carried)
+
+
+def merchant_weekly_report(detail: DataFrame) -> DataFrame:
+    """Completed orders per merchant and Monday-to-Sunday week: orders, exact
+    distinct buyers (counted from orders, never summed from days), merchant
+    subsidy, gross and net."""
+    done = completed(detail).withColumn("week_id", week_id("day_id"))
+    net = F.col("fee") - F.col("shipping_fee") - F.col("poi_charge_fee")
+    return done.groupBy("poi_id", "week_id").agg(
+        F.count(F.lit(1)).alias("order_num"),
+        F.count_distinct("user_id").alias("user_num"),
+        money_sum(F.col("poi_charge_fee")).alias("poi_charge_fee"),
+        money_sum(F.col("fee")).alias("original_fee"),
+        money_sum(net).alias("actual_fee"),
+    )
