@@ -138,7 +138,7 @@ def refresh(
         if after_step is not None:
             after_step(name)
 
-    step("lookups", lambda: _write_lookups(wh, src))
+    step("calendar", lambda: wh.replace(dims.calendar_for(src.orders), "dim_calendar", schemas.DIM_CALENDAR))
     step("fact_orders", lambda: wh.overwrite_days(
         facts.fact_orders(read_days(src.orders, start, end), read_days(src.deliveries, start, end),
                           lk.city, lk.terminal, lk.delivery_type),
@@ -164,6 +164,9 @@ def refresh(
                           schemas.FIRST_PURCHASES, tail)
 
     def order_detail_step() -> None:
+        # One wide row or more per fact row: the wide table holds exactly the
+        # fact's days, read from the stored fact's day partitions.
+        fact_days = [r[0] for r in wh.read("fact_orders", tail).select("day_id").distinct().collect()]
         promos = wh.read("fact_order_promotions", tail)
         detail = facts.order_detail(
             wh.read("fact_orders", tail),
@@ -173,7 +176,7 @@ def refresh(
             wh.read("first_purchases", tail),
             lk.customer_type,
         )
-        wh.overwrite_days(detail, "order_detail", schemas.ORDER_DETAIL, tail)
+        wh.overwrite_days(detail, "order_detail", schemas.ORDER_DETAIL, tail, present_days=fact_days)
 
     def merchant_report_step() -> None:
         history = wh.read("merchant_report").where(F.col("day_id") < start) if wh.exists("merchant_report") else None
@@ -195,7 +198,8 @@ def refresh(
     return out
 
 
-def _write_lookups(wh: Warehouse, src: Sources) -> None:
+def write_lookups(wh: Warehouse, src: Sources) -> None:
+    """Replace every lookup table of the warehouse from the source's inputs."""
     wh.replace(dims.dim_city(src.provinces), "dim_city", schemas.DIM_CITY)
     wh.replace(dims.dim_terminal(src.terminal_lines), "dim_terminal", schemas.DIM_TERMINAL)
     wh.replace(dims.dim_delivery_type(src.delivery_types), "dim_delivery_type", schemas.DIM_DELIVERY_TYPE)

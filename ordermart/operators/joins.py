@@ -28,6 +28,27 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFr
     return df
 
 
+def broadcast_within(
+    lookups: dict[str, DataFrame], input_rows: dict[str, DataFrame], max_rows: int = LOOKUP_ROW_LIMIT
+) -> dict[str, DataFrame]:
+    """Hint each lookup for broadcast when its raw input proves it small.
+
+    ``input_rows[name]`` yields one row per element the lookup can be built
+    from (a lookup only filters, de-duplicates or flattens them), so its row
+    count bounds the lookup's size. All inputs are counted in one small job,
+    each capped at ``max_rows + 1`` rows.
+    """
+    names = list(lookups)
+    union = None
+    for n in names:
+        part = input_rows[n].limit(max_rows + 1).select(F.lit(n).alias("_lookup"))
+        union = part if union is None else union.unionByName(part)
+    counts = {r[0]: r[1] for r in union.groupBy("_lookup").count().collect()}
+    return {
+        n: F.broadcast(df) if counts.get(n, 0) <= max_rows else df for n, df in lookups.items()
+    }
+
+
 def shuffled(df: DataFrame) -> DataFrame:
     """Mark a join side that grows with the data: it is joined by shuffle and
     sort-merge (never broadcast on a size estimate), and adaptive execution

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.operators.aggregates import order_subsidies
 from ordermart.operators.joins import (
-    bounded_broadcast,
+    broadcast_within,
     unseen_users,
     with_customer_type,
     with_delivery,
@@ -55,13 +55,24 @@ class Lookups:
 
     @classmethod
     def from_sources(cls, src: Sources) -> Lookups:
-        return cls(
-            city=bounded_broadcast(dims.dim_city(src.provinces)),
-            terminal=bounded_broadcast(dims.dim_terminal(src.terminal_lines)),
-            delivery_type=bounded_broadcast(dims.dim_delivery_type(src.delivery_types)),
-            promotion=bounded_broadcast(dims.dim_promotion(src.promotion_types)),
-            customer_type=bounded_broadcast(dims.dim_customer_type(src.customer_types)),
+        """Build the lookups from their raw inputs and size-check them together."""
+        checked = broadcast_within(
+            {
+                "city": dims.dim_city(src.provinces),
+                "terminal": dims.dim_terminal(src.terminal_lines),
+                "delivery_type": dims.dim_delivery_type(src.delivery_types),
+                "promotion": dims.dim_promotion(src.promotion_types),
+                "customer_type": dims.dim_customer_type(src.customer_types),
+            },
+            {
+                "city": src.provinces.select(F.explode("citys")),
+                "terminal": src.terminal_lines,
+                "delivery_type": src.delivery_types,
+                "promotion": src.promotion_types,
+                "customer_type": src.customer_types,
+            },
         )
+        return cls(**checked)
 
 
 def fact_orders(
@@ -181,7 +192,3 @@ def build_order_detail(src: Sources, lookups: Lookups) -> DataFrame:
         lookups.customer_type,
     )
 
-
-def new_flag_rows(first: DataFrame) -> DataFrame:
-    """The (user, day) pairs whose orders are flagged new."""
-    return first.select("user_id", "day_id").where(F.col("user_id").isNotNull())

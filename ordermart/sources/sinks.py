@@ -147,7 +147,8 @@ class Warehouse:
         schema: StructType,
         days: Iterable[str] | None = None,
         comment: str | None = None,
-    ) -> list[str]:
+        present_days: Iterable[str] | None = None,
+    ) -> list[str] | None:
         """Replace the given days of a day-partitioned table with ``df``'s rows.
 
         Only the listed days are touched: rows of other days in ``df`` are not
@@ -155,23 +156,32 @@ class Warehouse:
         has no rows is cleared. With ``days=None`` every day present in ``df``
         is replaced. Rows are rebalanced by day before writing so each day is
         written as a few well-sized files; adaptive execution splits a large day
-        across tasks. Returns the days that were written or cleared.
+        across tasks. Returns the listed days (``None`` when none were listed).
+
+        ``present_days`` may give the days ``df`` holds when the caller knows
+        them cheaply (for example from an upstream table with the same days);
+        otherwise they are found with one pass over ``df``'s day column.
         """
         self.ensure_table(table, schema, partitioned=True, comment=comment)
         out = conform(df, schema)
         out = out.select(*[c for c in out.columns if c != "day_id"], "day_id")
         wanted = None if days is None else sorted({validate_day(d) for d in days})
+        present: list[str] = []
         if wanted is not None:
             out = out.where(F.col("day_id").isin(wanted))
-        present = sorted(
-            r[0] for r in out.select("day_id").distinct().collect() if r[0] is not None
-        )
+            # Days the result holds (a short list); listed days missing from it
+            # are cleared after the write.
+            if present_days is not None:
+                present = sorted(set(present_days) & set(wanted))
+            else:
+                present = sorted(r[0] for r in out.select("day_id").distinct().collect() if r[0] is not None)
         with partition_overwrite_mode(self.spark, "dynamic"):
             out.hint("rebalance", "day_id").write.insertInto(self.name(table), overwrite=True)
-        emptied = [] if wanted is None else sorted(set(wanted) - set(present))
-        for day in emptied:
+        if wanted is None:
+            return None
+        for day in sorted(set(wanted) - set(present)):
             self.clear_day(table, schema, day)
-        return sorted(set(present) | set(emptied))
+        return wanted
 
     def overwrite_buckets(
         self, df: DataFrame, table: str, schema: StructType, comment: str | None = None
