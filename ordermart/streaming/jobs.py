@@ -87,6 +87,7 @@ def orders_stream_landing(
     table = "orders_stream"
     stream = feed_stream(spark, source, "raw_orders", schemas.RAW_ORDERS, max_files_per_trigger)
     run_stream(spark, stream, wh, table, lambda b, _: land_new_rows(wh, table, schemas.RAW_ORDERS, b))
+    wh.ensure_table(table, schemas.RAW_ORDERS)
     return wh.read(table, schema=schemas.RAW_ORDERS)
 
 
@@ -102,6 +103,7 @@ def streaming_order_state(
         spark, stream, wh, table,
         lambda b, _: upsert(wh, table, ORDER_STATE_TABLE, b, "order_id", history.merge_order_state),
     )
+    wh.ensure_table(table, ORDER_STATE_TABLE, partition_column="bucket")
     return wh.read(table, schema=schemas.ORDER_CURRENT_STATE)
 
 
@@ -138,6 +140,7 @@ def streaming_merchant_day_counts(
 
     stream = feed_stream(spark, source, "raw_orders", schemas.RAW_ORDERS, max_files_per_trigger)
     run_stream(spark, stream, wh, table, process)
+    wh.ensure_table(table, MERCHANT_DAY_COUNTS)
     return wh.read(table, schema=MERCHANT_DAY_COUNTS).select("poi_id", "day_id", "completed_orders", "gross")
 
 
@@ -202,6 +205,7 @@ def streaming_city_hourly_windows(
 
     stream = feed_stream(spark, source, "raw_orders", schemas.RAW_ORDERS, max_files_per_trigger)
     run_stream(spark, stream, wh, table, process)
+    wh.ensure_table(table, CITY_WINDOWS)
     return wh.read(table, schema=CITY_WINDOWS).drop("day_id")
 
 
@@ -256,6 +260,8 @@ def streaming_first_purchase_alerts(
 
     stream = feed_stream(spark, source, "raw_orders", schemas.RAW_ORDERS, max_files_per_trigger)
     run_stream(spark, stream, wh, table, process)
+    wh.ensure_table(table, FIRST_PURCHASE_STATE, partition_column="bucket")
+    wh.ensure_table(alerts, ALERTS)
     return wh.read(table, schema=schemas.FIRST_PURCHASES)
 
 
@@ -312,6 +318,7 @@ def streaming_order_delivery_join(
             replace_days(wh, table, ORDER_DELIVERY, joined, days)
 
     run_stream(spark, tagged, wh, table, process)
+    wh.ensure_table(table, ORDER_DELIVERY)
     return wh.read(table, schema=ORDER_DELIVERY).select(
         "order_id", "day_id", "status", "fee", "shipping_fee", "rider", "delivery_time"
     )
@@ -348,4 +355,5 @@ def streaming_order_subsidies(
         replace_days(wh, table, schemas.ORDER_SUBSIDIES, sums, days)
 
     run_stream(spark, stream, wh, table, process)
+    wh.ensure_table(table, schemas.ORDER_SUBSIDIES)
     return wh.read(table, schema=schemas.ORDER_SUBSIDIES)
