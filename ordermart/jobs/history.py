@@ -30,7 +30,7 @@ BUCKET = StructField("bucket", IntegerType(), True)
 
 ORDER_STATE_TABLE = StructType(
     schemas.ORDER_CURRENT_STATE.fields
-    + [StructField("versions_seen", ArrayType(schemas.RAW_ORDERS), True), BUCKET]
+    + [StructField("versions_seen", ArrayType(schemas.RAW_ORDERS), True)]
 )
 USER_PROFILE = StructType(
     [
@@ -84,13 +84,30 @@ def upsert(
     wh.overwrite_buckets(merge(stored, delta, buckets), table, table_schema)
 
 
-def order_current_state_job(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def upsert_order_state(wh: Warehouse, table: str, delta: DataFrame) -> None:
+    """Merge order rows into a state table partitioned by first landing day.
+
+    The stored first days of the delta's orders are found with a semi-join on
+    two columns; only those days and the delta's own days are read and
+    replaced. A day an order moved away from (an earlier version arrived
+    late) is rewritten without it, or cleared if nothing is left.
+    """
+    wh.ensure_table(table, ORDER_STATE_TABLE, partition_column="first_day_id")
+    stored_all = wh.read(table)
+    keys = delta.select("order_id").distinct()
+    located = stored_all.select("order_id", "first_day_id").join(keys, "order_id", "left_semi")
+    days = {r[0] for r in located.select("first_day_id").distinct().collect()}
+    days |= {r[0] for r in delta.select("day_id").distinct().collect() if r[0] is not None}
+    touched = sorted(days)
+    stored = stored_all.where(F.col("first_day_id").isin(touched))
+    merged = history.merge_order_state(stored, delta)
+    wh.overwrite_partitions(merged, table, ORDER_STATE_TABLE, "first_day_id", touched)
+
+
+def order_current_state_job(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Upsert the landed order deltas into the order current-state table."""
     wh = warehouse or Warehouse.for_source(spark, source)
-    upsert(wh, "order_current_state", ORDER_STATE_TABLE, Sources(spark, source).orders,
-           "order_id", history.merge_order_state, buckets)
+    upsert_order_state(wh, "order_current_state", Sources(spark, source).orders)
     return wh.read("order_current_state", schema=schemas.ORDER_CURRENT_STATE)
 
 

@@ -16,7 +16,6 @@ a whole by Spark's partition-overwrite commit, never appended to.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -299,6 +298,3 @@ def incremental_merchant_report(
         wh.overwrite_days(report, table, schemas.MERCHANT_REPORT, [day])
     return wh.read(table, day_range(start, end))
 
-
-def run_key(source: str, start: str, end: str) -> str:
-    return hashlib.sha1(f"{source}|{start}|{end}".encode()).hexdigest()[:16]

@@ -12,8 +12,10 @@ table as one batch build:
 * merchant history keeps change points; appending later days closes the
   current version when attributes change.
 
-State tables are partitioned by a hash bucket of the key; a merge rewrites
-only the buckets its new rows touch.
+The order state is partitioned by each order's first landing day, so a daily
+merge rewrites only the days its orders live on (new orders land on recent
+days); the profile and history tables are partitioned by a hash bucket of the
+key, and a merge rewrites only the buckets its new rows touch.
 """
 
 from __future__ import annotations
@@ -62,17 +64,17 @@ def order_current_state(orders: DataFrame) -> DataFrame:
     return _state_from(orders.distinct()).select(*schemas.ORDER_CURRENT_STATE.fieldNames())
 
 
-def merge_order_state(stored: DataFrame, delta: DataFrame, buckets: int) -> DataFrame:
-    """Fold new order rows into stored state rows of the same buckets.
+def merge_order_state(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """Fold new order rows into the stored state rows of the same orders.
 
     Stored state keeps each order's distinct versions (an order is re-sent a
     handful of times), so the merge recomputes from exactly the distinct rows
     seen so far: any batch split or order, and any replay, gives the same
-    state.
+    state. ``stored`` may hold other orders too; they come out unchanged.
     """
     seen = stored.select(F.explode("versions_seen").alias("_v")).select("_v.*")
     rows = seen.unionByName(delta.select(*ORDER_COLUMNS)).distinct()
-    return _state_from(rows).withColumn("bucket", bucket_of("order_id", buckets))
+    return _state_from(rows)
 
 
 # ------------------------------------------------------------- user profile

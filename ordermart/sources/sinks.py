@@ -183,6 +183,36 @@ class Warehouse:
             self.clear_day(table, schema, day)
         return wanted
 
+    def overwrite_partitions(
+        self,
+        df: DataFrame,
+        table: str,
+        schema: StructType,
+        partition_column: str,
+        values: Iterable[str],
+    ) -> None:
+        """Replace the listed partitions of a table partitioned by
+        ``partition_column`` with ``df``'s rows for them; a listed partition
+        without rows is cleared, all others are left untouched."""
+        self.ensure_table(table, schema, partitioned=True, partition_column=partition_column)
+        wanted = sorted(set(values))
+        out = conform(df, schema).where(F.col(partition_column).isin(wanted))
+        out = out.select(*[c for c in out.columns if c != partition_column], partition_column)
+        present = {r[0] for r in out.select(partition_column).distinct().collect()}
+        with partition_overwrite_mode(self.spark, "dynamic"):
+            out.hint("rebalance", partition_column).write.insertInto(self.name(table), overwrite=True)
+        rest = StructType([f for f in schema.fields if f.name != partition_column])
+        for value in sorted(set(wanted) - present):
+            empty = self.spark.createDataFrame([], rest)
+            view = f"_empty_{table}"
+            empty.createOrReplaceTempView(view)
+            with partition_overwrite_mode(self.spark, "static"):
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {self.name(table)} "
+                    f"PARTITION ({partition_column} = '{validate_day(value)}') SELECT * FROM {view}"
+                )
+            self.spark.catalog.dropTempView(view)
+
     def overwrite_buckets(
         self, df: DataFrame, table: str, schema: StructType, comment: str | None = None
     ) -> None:

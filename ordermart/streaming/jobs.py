@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 )
 
 from ordermart import schemas
-from ordermart.jobs.history import ORDER_STATE_TABLE, upsert
+from ordermart.jobs.history import ORDER_STATE_TABLE, upsert, upsert_order_state
 from ordermart.operators.aggregates import money_sum, order_subsidies
 from ordermart.operators.joins import bounded_broadcast, with_promotion
 from ordermart.operators.projections import COMPLETED, conform
@@ -101,9 +101,9 @@ def streaming_order_state(
     stream = feed_stream(spark, source, "raw_orders", schemas.RAW_ORDERS, max_files_per_trigger)
     run_stream(
         spark, stream, wh, table,
-        lambda b, _: upsert(wh, table, ORDER_STATE_TABLE, b, "order_id", history.merge_order_state),
+        lambda b, _: upsert_order_state(wh, table, b),
     )
-    wh.ensure_table(table, ORDER_STATE_TABLE, partition_column="bucket")
+    wh.ensure_table(table, ORDER_STATE_TABLE, partition_column="first_day_id")
     return wh.read(table, schema=schemas.ORDER_CURRENT_STATE)
 
 
