@@ -19,7 +19,6 @@ from ordermart.plans.facts import Lookups
 from ordermart.sources.sinks import Warehouse
 from ordermart.sources.tables import Sources, read_days
 
-ORDER_KEYS = ["order_id", "day_id"]
 
 
 def _src(spark: SparkSession, source: str) -> tuple[Sources, Lookups]:
@@ -95,7 +94,7 @@ def join_delivery_type(spark: SparkSession, source: str) -> DataFrame:
 def join_order_delivery(spark: SparkSession, source: str) -> DataFrame:
     """Distinct orders with their same-day distinct deliveries."""
     src = Sources(spark, source)
-    out = joins.with_delivery(sets.dedupe(src.orders, ORDER_KEYS), sets.dedupe(src.deliveries, ORDER_KEYS))
+    out = joins.with_delivery(sets.dedupe(src.orders), sets.dedupe(src.deliveries))
     return _after(out, ORDER_COLUMNS, ["shipping_fee", "rider", "delivery_type_id", "delivery_time"])
 
 
@@ -108,7 +107,7 @@ def join_terminal_defaults(spark: SparkSession, source: str) -> DataFrame:
 def join_promotion_type(spark: SparkSession, source: str) -> DataFrame:
     """Distinct promotion uses of both feeds with funder type and name."""
     src, lk = _src(spark, source)
-    uses = sets.dedupe(sets.union_feeds(src.platform_promotions, src.merchant_promotions), ORDER_KEYS)
+    uses = sets.dedupe(sets.union_feeds(src.platform_promotions, src.merchant_promotions))
     return _after(joins.with_promotion(uses, lk.promotion), USE_COLUMNS, ["act_type_id", "act_type_name", "act_name"])
 
 
@@ -125,7 +124,7 @@ def join_order_subsidies(spark: SparkSession, source: str) -> DataFrame:
     """Distinct orders with their subsidy sums (NULL without promotions)."""
     src, lk = _src(spark, source)
     uses = facts.fact_order_promotions(src.platform_promotions, src.merchant_promotions, lk.promotion)
-    out = joins.with_subsidies(sets.dedupe(src.orders, ORDER_KEYS), facts.typed_order_subsidies(uses))
+    out = joins.with_subsidies(sets.dedupe(src.orders), facts.typed_order_subsidies(uses))
     return _after(out, ORDER_COLUMNS, ["plat_charge_fee", "poi_charge_fee"])
 
 
@@ -176,7 +175,7 @@ def union_promotions(spark: SparkSession, source: str) -> DataFrame:
 
 def dedupe_promotions(spark: SparkSession, source: str) -> DataFrame:
     """Stacked promotion uses with rows equal in every column counted once."""
-    return sets.dedupe(union_promotions(spark, source), ORDER_KEYS)
+    return sets.dedupe(union_promotions(spark, source))
 
 
 def day_partition_scan(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:

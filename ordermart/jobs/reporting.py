@@ -32,7 +32,7 @@ def validate_raw_orders(spark: SparkSession, source: str, warehouse: Warehouse |
     """
     wh = warehouse or Warehouse.for_source(spark, source)
     passed, rejected = audits.validate_orders(Sources(spark, source).orders)
-    wh.overwrite_days(passed, "landed_orders", schemas.RAW_ORDERS)
+    wh.overwrite_days(passed, "validated_orders", schemas.RAW_ORDERS)
     wh.replace(rejected, "orders_quarantine", rejected.schema)
     return wh.read("orders_quarantine")
 

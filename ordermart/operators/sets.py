@@ -12,13 +12,12 @@ def union_feeds(*feeds: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), feeds)
 
 
-def dedupe(df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+def dedupe(df: DataFrame) -> DataFrame:
     """Remove rows equal in every column.
 
-    With ``cluster_by`` the rows are first hash-partitioned on those columns
-    (a subset of all columns), so the de-duplication needs no second shuffle and
-    a following join or aggregation on the same keys reuses the partitioning.
+    Copies collapse in a map-side partial aggregation before the shuffle, so a
+    row repeated a huge number of times costs one row per task, never a whole
+    task's worth of copies on one reducer. A following join re-partitions the
+    de-duplicated rows on its own keys.
     """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
     return df.distinct()

@@ -3,12 +3,12 @@
 Every builder takes DataFrames and returns a DataFrame covering whatever days
 its inputs hold, so one code path serves a single-day refresh and a backfill.
 
-Shuffle plan of the wide table: orders, deliveries and promotion uses are
-hash-partitioned once on (order_id, day_id), so their de-duplication, the
-delivery join, the subsidy aggregation and the subsidy join share a single
-exchange per input. The merchant snapshot join re-partitions on
-(poi_id, day_id) and the user snapshot and new-customer joins on
-(user_id, day_id). Lookups are broadcast after a size check.
+Shuffle plan of the wide table: every feed is de-duplicated with a map-side
+partial step (copies of a row collapse before any shuffle); the order-keyed
+joins (delivery, subsidies) and the subsidy aggregation then share one
+partitioning on (order_id, day_id), the merchant snapshot join re-partitions
+on (poi_id, day_id), and the user snapshot and new-customer joins share one
+partitioning on (user_id, day_id). Lookups are broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -39,7 +39,6 @@ from ordermart.operators.windows import first_per_key
 from ordermart.plans import dimensions as dims
 from ordermart.sources.tables import Sources
 
-ORDER_KEY = ["order_id", "day_id"]
 FIRST_PURCHASE_ORDER = ["day_id", "order_time", "order_id", "poi_id"]
 
 
@@ -87,8 +86,8 @@ def fact_orders(
     Repeated rows count once; an order with several distinct deliveries that
     day repeats per delivery. Deliveries of other days never match.
     """
-    o = dedupe(orders, cluster_by=ORDER_KEY)
-    d = dedupe(deliveries, cluster_by=ORDER_KEY)
+    o = dedupe(orders)
+    d = dedupe(deliveries)
     d = with_delivery_type(d, dim_delivery_type)
     f = with_delivery(o, d)
     f = with_geography(f, dim_city)
@@ -108,19 +107,19 @@ def fact_order_promotions(
         platform.select("order_id", "act_id", "charge_fee", "day_id"),
         merchant.select("order_id", "act_id", "charge_fee", "day_id"),
     )
-    uses = dedupe(uses, cluster_by=ORDER_KEY)
+    uses = dedupe(uses)
     return conform(with_promotion(uses, dim_promotion), schemas.FACT_ORDER_PROMOTIONS)
 
 
 def merchant_snapshot(merchants: DataFrame, dim_city: DataFrame) -> DataFrame:
     """Distinct daily merchant rows with province and city names."""
-    m = dedupe(merchants, cluster_by=["poi_id", "day_id"])
+    m = dedupe(merchants)
     return conform(with_geography(m, dim_city), schemas.MERCHANT_SNAPSHOT)
 
 
 def user_snapshot(users: DataFrame) -> DataFrame:
     """Distinct daily user rows, copied unchanged."""
-    return conform(dedupe(users, cluster_by=["user_id", "day_id"]), schemas.USER_SNAPSHOT)
+    return conform(dedupe(users), schemas.USER_SNAPSHOT)
 
 
 def first_purchases(orders: DataFrame, history: DataFrame | None = None) -> DataFrame:
