@@ -7,7 +7,7 @@ earlier days), and finally republishes the overview views. Each table is one
 Spark plan over the whole range, written with day-partition overwrite, so a
 backfill is not a loop over days and a rerun changes nothing.
 
-Progress is recorded per run and step in a small table; ``resume_refresh``
+Progress is recorded per run, step and day in a small table; ``resume_refresh``
 continues the latest unfinished run from its first unfinished step. A step
 that was interrupted while writing is simply redone: each day is replaced as
 a whole by Spark's partition-overwrite commit, never appended to.
@@ -44,7 +44,9 @@ REFRESHED_TABLES = (
 )
 
 PROGRESS_TABLE = "refresh_progress"
-PROGRESS_SCHEMA = "run_id string, first_day string, last_day string, step string, finished_at string"
+PROGRESS_SCHEMA = (
+    "run_id string, first_day string, last_day string, step string, day_id string, finished_at string"
+)
 
 
 class RefreshRejected(ValueError):
@@ -64,11 +66,12 @@ def _done_steps(wh: Warehouse, run_id: str) -> set[str]:
     return {r[0] for r in rows.collect()}
 
 
-def _mark(wh: Warehouse, run_id: str, start: str, end: str, step: str) -> None:
+def _mark(wh: Warehouse, run_id: str, start: str, end: str, step: str, days: list[str] | None = None) -> None:
+    """Record a finished step and each day it wrote (one small append)."""
     wh.ensure_table(PROGRESS_TABLE, _progress_schema(), partitioned=False)
     now = dt.datetime.now(dt.timezone.utc).isoformat()
-    row = wh.spark.createDataFrame([(run_id, start, end, step, now)], PROGRESS_SCHEMA)
-    row.write.insertInto(wh.name(PROGRESS_TABLE), overwrite=False)
+    rows = [(run_id, start, end, step, day, now) for day in (days or [None])]
+    wh.spark.createDataFrame(rows, PROGRESS_SCHEMA).write.insertInto(wh.name(PROGRESS_TABLE), overwrite=False)
 
 
 def unfinished_run(wh: Warehouse, start: str, end: str) -> str | None:
@@ -130,10 +133,10 @@ def refresh(
     done = _done_steps(wh, run_id)
     lk = Lookups.from_sources(src)
 
-    def step(name: str, action: Callable[[], None]) -> None:
+    def step(name: str, action: Callable[[], None], written: list[str] | None = None) -> None:
         if name not in done:
             action()
-            _mark(wh, run_id, start, end, name)
+            _mark(wh, run_id, start, end, name, written)
         if after_step is not None:
             after_step(name)
 
@@ -141,17 +144,17 @@ def refresh(
     step("fact_orders", lambda: wh.overwrite_days(
         facts.fact_orders(read_days(src.orders, start, end), read_days(src.deliveries, start, end),
                           lk.city, lk.terminal, lk.delivery_type),
-        "fact_orders", schemas.FACT_ORDERS, days))
+        "fact_orders", schemas.FACT_ORDERS, days), days)
     step("fact_order_promotions", lambda: wh.overwrite_days(
         facts.fact_order_promotions(read_days(src.platform_promotions, start, end),
                                     read_days(src.merchant_promotions, start, end), lk.promotion),
-        "fact_order_promotions", schemas.FACT_ORDER_PROMOTIONS, days))
+        "fact_order_promotions", schemas.FACT_ORDER_PROMOTIONS, days), days)
     step("merchant_snapshot", lambda: wh.overwrite_days(
         facts.merchant_snapshot(read_days(src.merchants, start, end), lk.city),
-        "merchant_snapshot", schemas.MERCHANT_SNAPSHOT, days))
+        "merchant_snapshot", schemas.MERCHANT_SNAPSHOT, days), days)
     step("user_snapshot", lambda: wh.overwrite_days(
         facts.user_snapshot(read_days(src.users, start, end)),
-        "user_snapshot", schemas.USER_SNAPSHOT, days))
+        "user_snapshot", schemas.USER_SNAPSHOT, days), days)
 
     last = _last_loaded_day(wh, end)
     tail = day_range(start, last)
@@ -182,9 +185,9 @@ def refresh(
         report = reports.merchant_report(wh.read("order_detail", tail), history, start)
         wh.overwrite_days(report, "merchant_report", schemas.MERCHANT_REPORT, tail)
 
-    step("first_purchases", first_purchases_step)
-    step("order_detail", order_detail_step)
-    step("merchant_report", merchant_report_step)
+    step("first_purchases", first_purchases_step, tail)
+    step("order_detail", order_detail_step, tail)
+    step("merchant_report", merchant_report_step, tail)
     step("views", lambda: publish_overviews(wh))
     _mark(wh, run_id, start, end, "_done")
 

@@ -151,3 +151,30 @@ def test_incremental_steps_equal_batch_tables(spark, scratch, golden):
     # Rerunning every step changes nothing.
     again = rf.incremental_merchant_report(spark, golden, wh)
     assert sorted(again.collect(), key=key) == sorted(batch_report.collect(), key=key)
+
+
+def test_landing_counts_sum_to_feed_sizes(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from ordermart.jobs import loads
+    from ordermart.sources.tables import Sources
+    from tests.conftest import sf_dir
+
+    folder = sf_dir("sf0.001")
+    wh = _wh(spark, scratch, "landing")
+    counts = loads.land_feeds(spark, folder, wh)
+    per_table = {r.table_name: r.n for r in counts.groupBy("table_name").agg(F.sum("row_count").alias("n")).collect()}
+    src = Sources(spark, folder)
+    for name in ("raw_orders", "raw_deliveries", "raw_platform_promotions", "raw_merchant_promotions",
+                 "raw_merchants", "raw_users"):
+        assert per_table[name] == src.table(name).count()
+    assert "customer_types" not in per_table
+
+
+def test_progress_is_recorded_per_table_and_day(backfilled):
+    wh, _ = backfilled
+    log = wh.read(rf.PROGRESS_TABLE)
+    days = {(r.step, r.day_id) for r in log.collect()}
+    for table in rf.REFRESHED_TABLES:
+        for day in DAYS:
+            assert (table, day) in days
