@@ -201,17 +201,8 @@ class Warehouse:
         present = {r[0] for r in out.select(partition_column).distinct().collect()}
         with partition_overwrite_mode(self.spark, "dynamic"):
             out.hint("rebalance", partition_column).write.insertInto(self.name(table), overwrite=True)
-        rest = StructType([f for f in schema.fields if f.name != partition_column])
         for value in sorted(set(wanted) - present):
-            empty = self.spark.createDataFrame([], rest)
-            view = f"_empty_{table}"
-            empty.createOrReplaceTempView(view)
-            with partition_overwrite_mode(self.spark, "static"):
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.name(table)} "
-                    f"PARTITION ({partition_column} = '{validate_day(value)}') SELECT * FROM {view}"
-                )
-            self.spark.catalog.dropTempView(view)
+            self.clear_partition(table, schema, partition_column, value)
 
     def overwrite_buckets(
         self, df: DataFrame, table: str, schema: StructType, comment: str | None = None
@@ -225,14 +216,19 @@ class Warehouse:
             out.hint("rebalance", "bucket").write.insertInto(self.name(table), overwrite=True)
 
     def clear_day(self, table: str, schema: StructType, day: str) -> None:
-        """Remove every row of one day (a static overwrite with no rows)."""
+        """Remove every row of one day."""
+        self.clear_partition(table, schema, "day_id", day)
+
+    def clear_partition(self, table: str, schema: StructType, column: str, day: str) -> None:
+        """Remove every row of one ``yyyyMMdd`` partition (a static overwrite
+        of that partition with no rows)."""
         day = validate_day(day)
-        empty = self.spark.createDataFrame([], conform_schema_without_day(schema))
+        rest = StructType([f for f in schema.fields if f.name != column])
         view = f"_empty_{table}"
-        empty.createOrReplaceTempView(view)
+        self.spark.createDataFrame([], rest).createOrReplaceTempView(view)
         with partition_overwrite_mode(self.spark, "static"):
             self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (day_id = '{day}') "
+                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({column} = '{day}') "
                 f"SELECT * FROM {view}"
             )
         self.spark.catalog.dropTempView(view)
@@ -264,10 +260,6 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {query}")
 
 
-def conform_schema_without_day(schema: StructType) -> StructType:
-    return StructType([f for f in schema.fields if f.name != "day_id"])
-
-
 def save_table(df: DataFrame, table: str, mode: str, format: str = FORMAT) -> None:
     """Save a whole table by ``overwrite``, ``append`` or ``error`` (fail if it exists)."""
     if mode not in ("overwrite", "append", "error", "errorifexists", "ignore"):
