@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import day_to_date, month_id, week_id, week_start
 from ordermart.functions.text import normalize_remark
 from ordermart.operators.aggregates import money_sum
+from ordermart.operators.joins import bounded_broadcast
 from ordermart.operators.projections import CANCELLED_BY_USER, COMPLETED
 from ordermart.schemas import MONEY
 
@@ -45,9 +46,9 @@ def daily_kpis(detail: DataFrame) -> DataFrame:
 def order_status_breakdown(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Distinct order rows per day and status, with label and share of the day."""
     counts = orders.distinct().groupBy("day_id", "status").agg(F.count(F.lit(1)).alias("rows"))
-    labels = statuses.groupBy("status").agg(F.min("status_name").alias("status_name"))
+    labels = bounded_broadcast(statuses.groupBy("status").agg(F.min("status_name").alias("status_name")))
     day_total = Window.partitionBy("day_id")
-    out = counts.join(F.broadcast(labels), "status", "left").withColumn(
+    out = counts.join(labels, "status", "left").withColumn(
         "share", F.col("rows") / F.sum("rows").over(day_total)
     )
     return out.select("day_id", "status", "status_name", "rows", "share")
