@@ -19,6 +19,15 @@ def trimmed_int(c: Column) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
+def strict_cast(c: Column, dtype: str, what: str) -> Column:
+    """Cast that fails the job on a value it cannot convert, whatever the
+    session's ANSI setting (NULL stays NULL)."""
+    converted = c.try_cast(dtype)
+    return F.when(c.isNull() | converted.isNotNull(), converted).otherwise(
+        F.raise_error(F.concat(F.lit(f"not a valid {what}: "), c.cast("string")))
+    )
+
+
 def strip_trailing_spaces(c: Column) -> Column:
     """Remove trailing space characters only (leading ones are kept)."""
     return F.regexp_replace(c, " +$", "")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions.dates import day_to_date, month_id, validate_day, week_id_of_date
-from ordermart.functions.text import split_fields, strip_trailing_spaces, trimmed_int
+from ordermart.functions.text import split_fields, strict_cast, strip_trailing_spaces, trimmed_int
 from ordermart.operators.projections import conform, flatten
 
 TERMINAL_FIELDS = 4
@@ -47,16 +47,17 @@ def dim_terminal(lines: DataFrame) -> DataFrame:
     """Platform and terminal hierarchy from space-separated lines.
 
     Lines with other than four fields (empty ones included) are dropped. A
-    well-formed line with a non-integer id fails the job: the cast is strict.
+    well-formed line with a non-integer id fails the job (a strict cast that
+    does not depend on the session's ANSI setting).
     Lines that become identical after trimming count once.
     """
     parsed = parsed_terminal_lines(lines)
     good = parsed.where(F.size("_fields") == TERMINAL_FIELDS)
     f = F.col("_fields")
     typed = good.select(
-        f.getItem(0).cast("int").alias("platform_id"),
+        strict_cast(f.getItem(0), "int", "platform id").alias("platform_id"),
         f.getItem(1).alias("platform_name"),
-        f.getItem(2).cast("int").alias("terminal_id"),
+        strict_cast(f.getItem(2), "int", "terminal id").alias("terminal_id"),
         f.getItem(3).alias("terminal_name"),
     )
     return typed.distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.functions.text import split_fields, strip_trailing_spaces
+from ordermart.functions.text import split_fields, strict_cast, strip_trailing_spaces
 from ordermart.operators.projections import conform
 
 
@@ -51,7 +51,10 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     fields = split_fields(strip_trailing_spaces(F.col("value")))
     parts = lines.select(fields.alias("_f")).where(F.size("_f") == len(schema.fields))
     typed = parts.select(
-        *[F.col("_f").getItem(i).cast(field.dataType).alias(field.name) for i, field in enumerate(schema.fields)]
+        *[
+            strict_cast(F.col("_f").getItem(i), field.dataType.simpleString(), field.name).alias(field.name)
+            for i, field in enumerate(schema.fields)
+        ]
     )
     return conform(typed, schema)
 

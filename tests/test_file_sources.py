@@ -75,3 +75,13 @@ def test_reload_replaces_table_contents(spark, tmp_path):
     out = reload_table(spark, str(second), "reload_check", schema, sep="\t")
     assert [tuple(r) for r in out.collect()] == [(7, "cancelled")]
     assert first.exists() and second.exists()
+
+
+def test_bad_terminal_id_fails_even_without_ansi(spark):
+    lines = spark.createDataFrame([("1 App one Android",)], schemas.TERMINAL_LINES)
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            dims.dim_terminal(lines).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
