@@ -81,3 +81,36 @@ def test_first_purchase_alerts_once_per_user(spark, landing):
     users = alerts.select("user_id").distinct().count()
     assert alerts.count() == users
     assert users == wh.read("first_purchases_stream").count()
+
+
+REPLAY_CASES = ["landing", "order_state", "merchant_day_counts", "order_delivery"]
+
+
+@pytest.mark.parametrize("case", REPLAY_CASES)
+def test_replayed_batch_changes_nothing(spark, landing, case):
+    """A crash after a batch wrote its rows but before its commit was recorded
+    makes Spark replay that batch on restart; the tables must not change."""
+    from ordermart.streaming.sources import checkpoint_location
+
+    job, sql = CASES[case]
+    folder, _ = landing
+    result = _run_twice(spark, landing, job, f"replay_{case}")
+    before = sorted(tuple(map(str, r)) for r in result.collect())
+    wh = Warehouse(spark, f"stream_replay_{case}", os.path.join(folder, "..", f"wh_replay_{case}"))
+    name = {
+        "landing": "orders_stream",
+        "order_state": "order_state_stream",
+        "merchant_day_counts": "merchant_day_counts_stream",
+        "order_delivery": "order_delivery_stream",
+    }[case]
+    commits = os.path.join(checkpoint_location(spark, wh.database, wh.root, name).removeprefix("file:"), "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    # Simulate the crash: forget that the last batch was committed (the
+    # commit record and its checksum file).
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    again = job(spark, folder, wh, max_files_per_trigger=1)
+    assert sorted(tuple(map(str, r)) for r in again.collect()) == before
+    assert_same(again, sql, sf_dir("odd"))
