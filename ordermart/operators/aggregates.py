@@ -37,14 +37,21 @@ def order_subsidies(typed_uses: DataFrame) -> DataFrame:
 MERCHANT_GROUP = ["poi_id", "poi_name", "phone", "address", "day_id"]
 
 
-def merchant_daily(completed_detail: DataFrame) -> DataFrame:
+def deduction(column: str, missing_as_zero: bool) -> Column:
+    """A money column subtracted from gross; optionally a missing one counts as 0."""
+    return F.coalesce(F.col(column), F.lit(0)) if missing_as_zero else F.col(column)
+
+
+def merchant_daily(completed_detail: DataFrame, missing_as_zero: bool = False) -> DataFrame:
     """Daily figures per merchant attribute group from completed wide-table rows.
 
     ``user_num`` is an exact distinct count; Spark plans it as a two-level
     aggregation keyed first by (group, user), so one huge merchant is spread
-    over many tasks before its buyers are counted.
+    over many tasks before its buyers are counted. By default an order without
+    a delivery or without promotions has no net and adds nothing to
+    ``actual_fee``; ``missing_as_zero`` counts the missing amounts as 0.
     """
-    net = F.col("fee") - F.col("shipping_fee") - F.col("poi_charge_fee")
+    net = F.col("fee") - deduction("shipping_fee", missing_as_zero) - deduction("poi_charge_fee", missing_as_zero)
     return completed_detail.groupBy(*MERCHANT_GROUP).agg(
         F.count(F.lit(1)).alias("order_num_d"),
         F.count_distinct("user_id").alias("user_num"),

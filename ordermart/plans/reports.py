@@ -14,7 +14,10 @@ from ordermart.operators.windows import running_sum
 
 
 def merchant_report(
-    detail: DataFrame, history: DataFrame | None = None, start: str | None = None
+    detail: DataFrame,
+    history: DataFrame | None = None,
+    start: str | None = None,
+    missing_as_zero: bool = False,
 ) -> DataFrame:
     """Daily figures of completed orders per merchant attribute group, with
     week-to-date, month-to-date and lifetime order counts per merchant.
@@ -26,9 +29,10 @@ def merchant_report(
 
     With ``history`` (stored report rows before ``start``) only days from
     ``start`` are computed from ``detail``; earlier days feed the running counts
-    and are then dropped from the result.
+    and are then dropped from the result. ``missing_as_zero`` counts a
+    missing shipping fee or subsidy as 0 in ``actual_fee``.
     """
-    daily = merchant_daily(completed(detail))
+    daily = merchant_daily(completed(detail), missing_as_zero)
     if history is not None:
         if start is None:
             raise ValueError("start is required with history")
@@ -72,19 +76,40 @@ OVERVIEW_ATTRIBUTES = [
 PERIOD_COLUMN = {"day": "day_id", "week": "week_id", "month": "month_id"}
 
 
-def overview_select_list(period: str, period_source: str | None = None) -> list[str]:
+# The same measures with a missing shipping fee or subsidy counted as 0.
+OVERVIEW_MEASURES_MISSING_AS_ZERO = {
+    "order_num": "CAST(order_id AS BIGINT)",
+    "user_num": "CAST(user_id AS BIGINT)",
+    "charge_fee": "CAST(COALESCE(plat_charge_fee, 0) + COALESCE(poi_charge_fee, 0) AS DECIMAL(18,2))",
+    "original_fee": "CAST(fee AS DECIMAL(18,2))",
+    "actual_fee": "CAST(fee - COALESCE(shipping_fee, 0) - COALESCE(plat_charge_fee, 0)"
+    " - COALESCE(poi_charge_fee, 0) AS DECIMAL(18,2))",
+}
+
+
+def overview_select_list(
+    period: str, period_source: str | None = None, missing_as_zero: bool = False
+) -> list[str]:
     """SELECT expressions of an overview, period column first."""
     column = PERIOD_COLUMN[period]
     source = period_source or column
     head = [f"{source} AS {column}"]
-    return head + OVERVIEW_ATTRIBUTES + [f"{expr} AS {name}" for name, expr in OVERVIEW_MEASURES.items()]
+    measures = OVERVIEW_MEASURES_MISSING_AS_ZERO if missing_as_zero else OVERVIEW_MEASURES
+    return head + OVERVIEW_ATTRIBUTES + [f"{expr} AS {name}" for name, expr in measures.items()]
 
 
-def overview(detail: DataFrame, period: str = "day", calendar: DataFrame | None = None) -> DataFrame:
+def overview(
+    detail: DataFrame,
+    period: str = "day",
+    calendar: DataFrame | None = None,
+    missing_as_zero: bool = False,
+) -> DataFrame:
     """One row per wide-table row, any status, with its period key, geography,
     channel, total subsidy, gross and net (net also removes platform subsidy).
 
     Week and month keys come from the calendar; a day outside it gives NULL.
+    By default any missing amount makes subsidy and net NULL;
+    ``missing_as_zero`` counts a missing shipping fee or subsidy as 0.
     """
     if period not in PERIOD_COLUMN:
         raise ValueError(f"period must be one of {sorted(PERIOD_COLUMN)}")
@@ -93,7 +118,7 @@ def overview(detail: DataFrame, period: str = "day", calendar: DataFrame | None
         if calendar is None:
             raise ValueError("week and month overviews need the calendar")
         rows = with_calendar(detail, calendar)
-    out = rows.selectExpr(*overview_select_list(period))
+    out = rows.selectExpr(*overview_select_list(period, missing_as_zero=missing_as_zero))
     return conform(out, schemas.overview_schema(PERIOD_COLUMN[period]))
 
 

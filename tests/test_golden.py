@@ -94,3 +94,18 @@ def test_invariants_one_row_per_order_and_running_counts_ordered(spark, golden):
         | (F.col("order_num_w") > F.col("order_num_all"))
     )
     assert bad.count() == 0
+
+
+def test_missing_amounts_can_count_as_zero(spark, golden):
+    from ordermart.plans import reports as rp
+
+    detail = build.order_detail_frame(spark, golden)
+    ov = {r.order_num: r for r in rp.overview(detail, missing_as_zero=True).collect()}
+    # Order 4 has no promotions; order 6 has no delivery.
+    assert ov[4].charge_fee == D("0.00") and ov[4].actual_fee == D("36.00")
+    assert ov[6].actual_fee == D("32.50")
+    report = {(r.poi_id, r.day_id): r for r in rp.merchant_report(detail, missing_as_zero=True).collect()}
+    assert report[(101, "20180430")].actual_fee == D("36.00")
+    assert report[(102, "20180501")].actual_fee == D("32.50")
+    default = {(r.poi_id, r.day_id): r for r in rp.merchant_report(detail).collect()}
+    assert default[(102, "20180501")].actual_fee is None
