@@ -34,7 +34,7 @@ from ordermart.llm.storage import stored
 
 GRAM = 20  # bytes of a trigger
 CHUNK = 2_000_000  # bytes of text in a chunk, unless one document has more
-BUCKET = 16_000_000  # bytes of text for each bucket of triggers
+BUCKET = 4_000_000  # bytes of text for each bucket of triggers
 _LAST = np.iinfo(np.int64).max  # stands for a missing id
 _LETTERS = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
