@@ -3,9 +3,9 @@
 Ids are written with a canonical Huffman code whose lengths come from the
 counts of the whole corpus and are limited, so that a decoder needs one table
 lookup for each id. Documents follow each other in order of id. They are stored
-in frames of about a million tokens; every frame has a checkpoint, the position
-of its first bit, for each block of ``BLOCK`` tokens, and all blocks of a frame are
-decoded side by side.
+in frames of about a million tokens. Each block of up to ``BLOCK`` tokens of a document
+has a checkpoint, the position of its first bit in the frame, and all blocks of
+a frame are decoded side by side.
 
 A folder of token files holds two Parquet tables: ``codes`` with the code length
 of every id that occurs, and ``frames``.
@@ -14,6 +14,7 @@ of every id that occurs, and ``frames``.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 MAX_LENGTH = 20  # bits of a code
 BLOCK = 512  # tokens between checkpoints
 FRAME = 1 << 20  # tokens of a frame, unless one document has more
-REMEMBERED = 500_000  # words whose ids a task remembers
+REMEMBERED = 400_000  # words that a worker remembers from lately, and again as many from before
 
 # A word with the plain white space before it. Between such pieces lies white space
 # after something else, where byte-level tokenizers always split.
@@ -37,30 +38,45 @@ WORD = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
 OTHER_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
+PLAIN_WORD = re.compile(" ?[A-Za-z]+").fullmatch  # one piece to a byte-level tokenizer
+
+
+class _WordIds(dict):
+    """Ids of words, as bytes. Words not used lately are forgotten."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model, self._older = tokenizer, tokenizer.model, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            if word[-1] in ",.!?" and PLAIN_WORD(word[:-1]):  # letters never share a token with what follows
+                return self[word[:-1]] + self[word[-1]]
+            if PLAIN_WORD(word):  # byte-level models write a space as \u0120
+                found = [t.id for t in self._model.tokenize(word.replace(" ", "\u0120"))]
+            else:
+                found = self._tokenizer.encode(word, add_special_tokens=False).ids
+            ids = array("I", found).tobytes()
+        if len(self) >= REMEMBERED:
+            self._older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class WordwiseTokenizer:
-    """A byte-level tokenizer that encodes every word once and remembers it."""
+    """A byte-level tokenizer that remembers the ids of words."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        self._ids = _WordIds(self._tokenizer)
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         if OTHER_SPACE.search(text):
-            return self._encode([text])[0]
-        words = WORD.findall(text)
-        if unknown := {w for w in words if w not in self._known}:
-            if len(self._known) > REMEMBERED:
-                self._known.clear()
-                unknown = set(words)
-            unknown = list(unknown)
-            self._known.update(zip(unknown, self._encode(unknown), strict=True))
-        return b"".join(map(self._known.__getitem__, words))
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self._ids.__getitem__, WORD.findall(text)))
 
 
 @cache
@@ -110,39 +126,48 @@ class CanonicalCode:
         self._length[symbols] = lengths
         self._symbol_at, self._length_at = np.repeat(symbols, spans), np.repeat(lengths, spans)
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """Bits of all ids, and the bit at which each block of ``BLOCK`` ids begins."""
-        if not len(ids):
-            return b"", np.empty(0, np.int64)
+    def encode(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """Bits of documents of ``sizes`` ids each, and the byte after each document.
+
+        Every document begins with a new byte.
+        """
         code, length = self._code[ids], self._length[ids]
-        ends = np.cumsum(length)
-        begins = ends - length
+        ends, last = np.cumsum(length), np.cumsum(sizes)
+        until = np.append(0, ends)[last]
+        size = -(-np.diff(until, prepend=0) // 8)
+        stops = np.cumsum(size)
+        begins = ends - length + np.repeat((stops - size) * 8 - np.append(0, until[:-1]), sizes)
         word, room = begins >> 6, 64 - (begins & 63) - length  # bits left in the word; negative: runs over
-        inside = np.where(room >= 0, code << np.maximum(room, 0).astype(np.uint64), code >> np.maximum(-room, 0).astype(np.uint64))
-        words = np.zeros((int(ends[-1]) >> 6) + 1, np.uint64)
-        firsts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-        words[word[firsts]] = np.bitwise_or.reduceat(inside, firsts)
+        left, right = np.maximum(room, 0).astype(np.uint64), np.maximum(-room, 0).astype(np.uint64)
+        words = np.zeros((int(stops[-1]) >> 3) + 2, np.uint64)
+        firsts = np.flatnonzero(np.diff(word, prepend=-1))
+        words[word[firsts]] = np.bitwise_or.reduceat(code << left >> right, firsts)
         over = room < 0
-        words[word[over] + 1] |= code[over] << (64 + room[over]).astype(np.uint64)
-        return words.astype(">u8").tobytes()[: (int(ends[-1]) + 7) // 8], begins[::BLOCK]
+        words[word[over] + 1] |= code[over] << (64 - right[over])
+        return words.astype(">u8").tobytes()[: int(stops[-1])], stops
+
+    def checkpoints(self, ids: np.ndarray) -> np.ndarray:
+        """The bit at which each block of ``BLOCK`` ids of a document begins."""
+        return np.append(0, np.cumsum(self._length[ids]))[:-1:BLOCK]
 
-    def decode(self, data: bytes, checkpoints: np.ndarray, count: int) -> np.ndarray:
-        """All ids; one step decodes the next id of every block."""
+    def decode(self, data: bytes, checkpoints: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Ids of all blocks in turn; one step decodes the next id of every block that has one."""
         stream = np.frombuffer(data + bytes(8), np.uint8).astype(np.uint32)
-        ids, at = np.zeros((len(checkpoints), BLOCK), np.uint32), checkpoints.copy()
-        last = count - (len(checkpoints) - 1) * BLOCK
-        for step in range(min(BLOCK, count)):
-            if step == last:
-                at = at[:-1]
+        order = np.argsort(-counts, kind="stable")  # blocks that end early come last
+        at, open_blocks = checkpoints[order], np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), "left")
+        ids = np.zeros((len(counts), BLOCK), np.uint32)
+        for step, count in enumerate(open_blocks):
+            at = at[:count]
             byte = at >> 3
             window = stream[byte] << 24 | stream[byte + 1] << 16 | stream[byte + 2] << 8 | stream[byte + 3]
             entry = (window << (at & 7).astype(np.uint32)) >> np.uint32(32 - self.bits)
-            ids[: len(at), step] = self._symbol_at[entry]
+            ids[order[:count], step] = self._symbol_at[entry]
             at = at + self._length_at[entry]
-        return ids.ravel()[:count]
+        return ids[np.arange(BLOCK) < counts[:, None]]
 
 
 FRAMES = "part int, before long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, bits binary"
+CODED = "id long, length long, checkpoints array<long>, bits binary"
 
 
 def encode_texts(
@@ -175,7 +200,7 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_token_files(tokens: DataFrame, folder: str) -> None:
-    """Write ``(id, tokens)`` as token files, in order of id (NULL first), equal ids in order of tokens.
+    """Write ``(id, tokens)`` as token files, in order of id (NULL first), equal ids in order of their bits.
 
     ``tokens`` is read twice, so it should be a stored table. The driver receives one
     count for each different token id.
@@ -188,30 +213,56 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
     rows = list(zip(symbols.tolist(), lengths.tolist(), strict=True))
     spark.createDataFrame(rows, "token long, length long").coalesce(1).write.parquet(f"{folder}/codes")
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = CanonicalCode(symbols, lengths)
+        for batch in batches:
+            ends = np.cumsum([len(t.as_buffer()) // 4 for t in batch.column(1)])
+            cuts = np.append(np.flatnonzero(np.diff(ends // FRAME, prepend=-1)), len(ends))
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                texts = [np.frombuffer(t.as_buffer(), "<u4") for t in batch.column(1)[a:b]]
+                sizes = np.array([len(t) for t in texts])
+                bits, stops = code.encode(np.concatenate(texts), sizes)
+                parts = [bits[a:b] for a, b in zip(np.append(0, stops[:-1]), stops, strict=True)]
+                marks = pa.array([code.checkpoints(t) for t in texts], pa.list_(pa.int64()))
+                columns = [batch.column(0)[a:b], pa.array(sizes), marks, pa.array(parts, pa.binary())]
+                yield pa.record_batch(columns, ["id", "length", "checkpoints", "bits"])
+
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, part = CanonicalCode(symbols, lengths), TaskContext.get().partitionId()
-        before, ids, texts, held = 0, [], [], 0
+        part, before, held, at = TaskContext.get().partitionId(), 0, 0, 0
+        ids, sizes, marks, parts = [], [], [], []
 
         def frame() -> pa.RecordBatch:
-            sizes = [len(t) // 4 for t in texts]
-            bits, checkpoints = code.encode(np.frombuffer(b"".join(texts), "<u4"))
-            columns = [[part], [before], [ids], [sizes], [checkpoints], [bits]]
+            columns = [[part], [before], [ids], [sizes], [marks], [b"".join(parts)]]
             kinds = [pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary()]
             names = ["part", "before", "doc_ids", "lengths", "checkpoints", "bits"]
             return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if held and held + len(text) // 4 > FRAME:
+            for doc_id, size, own, bits in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if held and held + size > FRAME:
                     yield frame()
-                    before, ids, texts, held = before + held, [], [], 0
+                    before, held, at = before + held, 0, 0
+                    ids, sizes, marks, parts = [], [], [], []
                 ids.append(doc_id)
-                texts.append(text)
-                held += len(text) // 4
+                sizes.append(size)
+                marks += [at + m for m in own]
+                parts.append(bits)
+                held, at = held + size, at + 8 * len(bits)
         if ids:
             yield frame()
 
-    ordered = tokens.select("id", "tokens").repartitionByRange("id").sortWithinPartitions("id", "tokens")
+    # Ranges of ids come from the ids alone, so that nothing is encoded for them.
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bounds = tokens.where("id IS NOT NULL").approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts)
+    bounds = np.unique(np.array(bounds, np.int64))
+
+    @F.arrow_udf("int")
+    def range_of(ids: pa.Array) -> pa.Array:
+        known = ids.fill_null(np.iinfo(np.int64).min).to_numpy()
+        return pa.array(np.searchsorted(bounds, known, "right").astype(np.int32))
+
+    coded = tokens.select("id", "tokens").mapInArrow(encode, CODED)
+    ordered = coded.repartitionById(len(bounds) + 1, range_of("id")).sortWithinPartitions("id", "bits")
     ordered.mapInArrow(frames, FRAMES).write.parquet(f"{folder}/frames")
 
 
@@ -231,7 +282,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         code = CanonicalCode(symbols, lengths)
         for batch in batches:
             for row in batch.to_pylist():
-                ids = code.decode(row["bits"], np.array(row["checkpoints"], np.int64), sum(row["lengths"])).tobytes()
+                sizes = np.array(row["lengths"], np.int64)
+                blocks = -(-sizes // BLOCK)
+                counts = np.full(blocks.sum(), BLOCK)
+                counts[np.cumsum(blocks)[sizes > 0] - 1] = (sizes - (blocks - 1) * BLOCK)[sizes > 0]
+                ids = code.decode(row["bits"], np.array(row["checkpoints"], np.int64), counts).tobytes()
                 ends = list(accumulate(row["lengths"], initial=0))
                 texts = [ids[4 * a : 4 * b] for a, b in zip(ends, ends[1:], strict=False)]
                 starts = [row["start"] + a for a in ends[:-1]]
