@@ -52,4 +52,4 @@ def normalize_remark(c: Column) -> Column:
     class below names them explicitly.
     """
     folded = F.lower(nfkc(c))
-    return F.trim(F.regexp_replace(folded, r"[\s\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+", " "))
+    return F.trim(F.regexp_replace(folded, r"[\s\u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+", " "))

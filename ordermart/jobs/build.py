@@ -34,8 +34,10 @@ def _days(start: str | None, end: str | None) -> list[str] | None:
     return day_range(start, end or start)
 
 
-def _store(wh: Warehouse, df: DataFrame, table: str, schema, days) -> DataFrame:
-    written = wh.overwrite_days(df, table, schema, days=days, comment=COMMENTS.get(table))
+def _store(wh: Warehouse, df: DataFrame, table: str, schema, days, whole_table: bool | None = None) -> DataFrame:
+    """Store the given days, or else the whole table without any day that ``df`` lacks."""
+    whole = days is None if whole_table is None else whole_table
+    written = wh.overwrite_days(df, table, schema, days=days, comment=COMMENTS.get(table), whole_table=whole)
     return wh.read(table, written, schema)
 
 
@@ -105,7 +107,7 @@ def first_purchases_job(
         if wh.exists("first_purchases"):
             history = wh.read("first_purchases").where(f"day_id < '{start}'")
     df = facts.first_purchases(orders, history)
-    return _store(wh, df, "first_purchases", schemas.FIRST_PURCHASES, None)
+    return _store(wh, df, "first_purchases", schemas.FIRST_PURCHASES, None, whole_table=start is None)
 
 
 def order_subsidies_query(spark: SparkSession, source: str) -> DataFrame:

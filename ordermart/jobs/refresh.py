@@ -75,7 +75,11 @@ def _mark(wh: Warehouse, run_id: str, start: str, end: str, step: str, days: lis
 
 
 def unfinished_run(wh: Warehouse, start: str, end: str) -> str | None:
-    """The latest run of this range that has no completion record, if any."""
+    """The latest run of this range, if it has no completion record.
+
+    A run that stopped before a later one finished is not taken up again: its
+    steps may rest on feeds that have changed since.
+    """
     if not wh.exists(PROGRESS_TABLE):
         return None
     log = wh.read(PROGRESS_TABLE).where(
@@ -85,8 +89,8 @@ def unfinished_run(wh: Warehouse, start: str, end: str) -> str | None:
         F.max("finished_at").alias("at"),
         F.max(F.when(F.col("step") == "_done", 1)).alias("done"),
     )
-    latest = runs.where(F.col("done").isNull()).orderBy(F.col("at").desc()).limit(1).collect()
-    return latest[0]["run_id"] if latest else None
+    latest = runs.orderBy(F.col("at").desc()).first()
+    return latest["run_id"] if latest and latest["done"] is None else None
 
 
 def check_inputs(src: Sources, start: str, end: str, allow_snapshot_conflicts: bool) -> None:

@@ -251,7 +251,7 @@ def remark_request_counts(orders: DataFrame) -> DataFrame:
     Blank and NULL remarks are dropped before the (Arrow-batched) Unicode
     normalisation, so only rows that carry text go through Python.
     """
-    rows = orders.distinct().where(F.trim(F.col("remark")) != "")
+    rows = orders.where(F.trim(F.col("remark")) != "")
     norm = rows.select("day_id", "order_id", normalize_remark(F.col("remark")).alias("_remark"))
     remark = F.when(F.length("_remark") <= REMARK_MAX_CHARS, F.col("_remark"))
     return (

@@ -77,24 +77,29 @@ def import_database(
     properties: dict[str, str],
     schemas: dict[str, StructType],
     exclude: Iterable[str] = (),
-    split_column: str | None = "order_id",
+    split_columns: Iterable[str] = ("order_id", "poi_id", "user_id"),
     partitions: int = 64,
+    schema_name: str | None = None,
 ) -> DataFrame:
     """Copy every listed source table except ``exclude`` into day-partitioned
     landing tables with declared schemas; returns rows per table and day.
 
     Zero or unreadable timestamps land as NULL: declared timestamp columns are
-    converted with ``try_cast``. Tables with ``split_column`` are read in
-    ``partitions`` parallel ranges between the database-computed bounds.
+    converted with ``try_cast``. A table is read in ``partitions`` parallel ranges
+    of the first of ``split_columns`` that it has, between the database-computed
+    bounds. ``schema_name`` limits the import to one database of the server. Raises
+    ``ValueError`` before it copies anything if a table has no declared schema.
     """
     skip = set(exclude)
     counts = []
-    for table in list_tables(spark, url, properties):
-        if table in skip or table not in schemas:
-            continue
+    tables = [t for t in list_tables(spark, url, properties, schema_name) if t not in skip]
+    if undeclared := [t for t in tables if t not in schemas]:
+        raise ValueError(f"tables without a declared schema: {', '.join(undeclared)}")
+    for table in tables:
         schema = schemas[table]
         split = None
-        if split_column and split_column in schema.fieldNames():
+        split_column = next((c for c in split_columns if c in schema.fieldNames()), None)
+        if split_column:
             lo, hi = key_bounds(spark, url, table, split_column, properties)
             split = RangeSplit(split_column, lo, hi + 1, partitions)
         raw = read_jdbc(spark, url, table, properties, split)

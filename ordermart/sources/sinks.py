@@ -70,7 +70,9 @@ class Warehouse:
         The database name carries a short digest of the source path, so two
         source systems never write into each other's tables.
         """
-        digest = hashlib.sha1(os.path.abspath(source_folder).encode()).hexdigest()[:10]
+        # An address such as s3a://... means the same from every working folder.
+        place = source_folder.rstrip("/") if ":/" in source_folder else os.path.abspath(source_folder)
+        digest = hashlib.sha1(place.encode()).hexdigest()[:10]
         database = f"{prefix}_{digest}"
         return cls(spark, database, f"{warehouse_dir(spark)}/{database}.db")
 
@@ -148,6 +150,7 @@ class Warehouse:
         days: Iterable[str] | None = None,
         comment: str | None = None,
         present_days: Iterable[str] | None = None,
+        whole_table: bool = False,
     ) -> list[str] | None:
         """Replace the given days of a day-partitioned table with ``df``'s rows.
 
@@ -161,7 +164,12 @@ class Warehouse:
         ``present_days`` may give the days ``df`` holds when the caller knows
         them cheaply (for example from an upstream table with the same days);
         otherwise they are found with one pass over ``df``'s day column.
+
+        ``whole_table``, for ``days=None`` only, also removes the stored days that
+        ``df`` lacks; ``df`` must not read the table then.
         """
+        if whole_table and days is not None:
+            raise ValueError("whole_table replaces all days and takes no list of them")
         self.ensure_table(table, schema, partitioned=True, comment=comment)
         out = conform(df, schema)
         out = out.select(*[c for c in out.columns if c != "day_id"], "day_id")
@@ -175,7 +183,7 @@ class Warehouse:
                 present = sorted(set(present_days) & set(wanted))
             else:
                 present = sorted(r[0] for r in out.select("day_id").distinct().collect() if r[0] is not None)
-        with partition_overwrite_mode(self.spark, "dynamic"):
+        with partition_overwrite_mode(self.spark, "static" if whole_table else "dynamic"):
             out.hint("rebalance", "day_id").write.insertInto(self.name(table), overwrite=True)
         if wanted is None:
             return None

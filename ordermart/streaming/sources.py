@@ -20,22 +20,21 @@ def stream_files(
     """A Parquet file stream with a declared schema (never inferred).
 
     ``path`` is the folder new files arrive in; ``file_glob`` picks one feed's
-    files when several feeds share a folder.
+    files, or folders of part files, when several feeds share a folder.
     """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(f"{path}/{file_glob}" if file_glob else path)
 
 
 def feed_stream(
     spark: SparkSession, source: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One feed of a source folder as a stream: its ``NAME*.parquet`` files,
-    so new files such as ``raw_orders-20231002.parquet`` join the stream."""
-    return stream_files(spark, source, schema, f"{name}*.parquet", max_files_per_trigger)
+    """One feed of a source folder as a stream: ``NAME.parquet`` and all
+    ``NAME-*.parquet``, each a file or a folder of part files. New ones such as
+    ``raw_orders-20231002.parquet`` join the stream."""
+    return stream_files(spark, source, schema, f"{name}{{.parquet,-*.parquet}}", max_files_per_trigger)
 
 
 def checkpoint_location(spark: SparkSession, database: str, root: str, query: str) -> str:
