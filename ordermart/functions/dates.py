@@ -91,3 +91,13 @@ def week_id_text(day: str) -> str:
     monday = d - dt.timedelta(days=d.weekday())
     sunday = monday + dt.timedelta(days=6)
     return f"{monday:%Y%m%d}-{sunday:%Y%m%d}"
+
+
+def whole_seconds(time: Column | str) -> Column:
+    """Seconds of a time without zone since the year 1, cut to whole seconds.
+
+    Differences of two such values never depend on the session's time zone.
+    """
+    c = F.col(time) if isinstance(time, str) else time
+    since = c - F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'")
+    return since.cast("interval second").cast("bigint")

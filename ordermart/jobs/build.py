@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import schemas
 from ordermart.functions.dates import day_range
-from ordermart.plans import facts, reports
+from ordermart.plans import export, facts, reports
 from ordermart.plans.facts import Lookups
 from ordermart.sources.sinks import Warehouse
 from ordermart.sources.tables import Sources, read_days
@@ -19,6 +19,7 @@ COMMENTS = {
     "user_snapshot": "daily user snapshot",
     "first_purchases": "first order of every user",
     "order_detail": "wide order table",
+    "analyst_orders": "wide order table without personal data",
     "merchant_report": "daily merchant figures with running order counts",
 }
 
@@ -136,6 +137,19 @@ def order_detail_job(spark: SparkSession, source: str, warehouse: Warehouse | No
     return _store(wh, df, "order_detail", schemas.ORDER_DETAIL, None)
 
 
+def analyst_orders_job(
+    spark: SparkSession, source: str, secret: str, warehouse: Warehouse | None = None,
+    start: str | None = None, end: str | None = None,
+) -> DataFrame:
+    """Build and store the order table for outside analysts, for all days or a range.
+
+    ``secret`` decides the pseudonyms; without one the job fails before it reads anything.
+    """
+    _, wh = _setup(spark, source, warehouse)
+    df = export.analyst_orders(read_days(order_detail_frame(spark, source), start, end), secret)
+    return _store(wh, df, "analyst_orders", export.ANALYST_ORDERS, _days(start, end))
+
+
 def merchant_report_frame(spark: SparkSession, source: str) -> DataFrame:
     """The merchant report computed from the source (not stored)."""
     return reports.merchant_report(order_detail_frame(spark, source))

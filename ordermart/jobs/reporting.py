@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import schemas
 from ordermart.jobs.build import order_detail_frame
-from ordermart.plans import analytics, audits, facts, reports
+from ordermart.plans import analytics, audits, deliveries, facts, payouts, reports
 from ordermart.plans.facts import Lookups
 from ordermart.sources.sinks import Warehouse
 from ordermart.sources.tables import Sources
@@ -180,3 +180,37 @@ def promotion_funding_mismatch(spark: SparkSession, source: str) -> DataFrame:
 def merchant_weekly_report(spark: SparkSession, source: str) -> DataFrame:
     """Weekly merchant figures with exact weekly distinct buyers."""
     return reports.merchant_weekly_report(order_detail_frame(spark, source))
+
+
+# ------------------------------------------------- deliveries and payouts
+def delivery_stage_times(spark: SparkSession, source: str) -> DataFrame:
+    """Time each delivery spent on the way to the shop, in the kitchen and on the way to the customer."""
+    src = Sources(spark, source)
+    return deliveries.delivery_stage_times(src.delivery_events, src.orders)
+
+
+def delivery_sla_breaches(spark: SparkSession, source: str) -> DataFrame:
+    """Merchants and days with deliveries slower than usual for their carrier type."""
+    src = Sources(spark, source)
+    return deliveries.delivery_sla_breaches(src.deliveries, src.orders, delivery_stage_times(spark, source))
+
+
+def kitchen_backlog_peaks(spark: SparkSession, source: str) -> DataFrame:
+    """Most orders waiting at each merchant at one moment, per day."""
+    return deliveries.kitchen_backlog_peaks(delivery_stage_times(spark, source))
+
+
+def merchant_settlement(spark: SparkSession, source: str) -> DataFrame:
+    """Weekly payout statements per merchant."""
+    src = Sources(spark, source)
+    subsidies = facts.typed_order_subsidies(_promotions(spark, source))
+    return payouts.merchant_settlement(src.orders, src.deliveries, subsidies)
+
+
+def promotion_return_on_subsidy(spark: SparkSession, source: str) -> DataFrame:
+    """Gross and net of completed orders per promotion and week, against its subsidy."""
+    src = Sources(spark, source)
+    uses = _promotions(spark, source)
+    return payouts.promotion_return_on_subsidy(
+        uses, src.orders, src.deliveries, facts.typed_order_subsidies(uses)
+    )

@@ -47,6 +47,11 @@ def _order_ordering() -> list[Column]:
 
 
 # ------------------------------------------------------------- order state
+def latest_versions(orders: DataFrame, keys: tuple[str, ...] = ("order_id",)) -> DataFrame:
+    """The last-landed row of each key; a NULL status counts as the smallest."""
+    return first_per_key_window(orders.distinct(), keys, _order_ordering())
+
+
 def _state_from(rows: DataFrame) -> DataFrame:
     """State per order from its distinct version rows: the best version, the
     first landing day, the version count, and the versions themselves."""

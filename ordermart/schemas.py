@@ -49,6 +49,13 @@ RAW_DELIVERIES = _struct(
     ("day_id", StringType()),
 )
 
+RAW_DELIVERY_EVENTS = _struct(
+    ("order_id", LongType()),
+    ("status", IntegerType()),
+    ("event_time", TimestampNTZType()),
+    ("day_id", StringType()),
+)
+
 RAW_PROMOTIONS = _struct(
     ("order_id", LongType()),
     ("act_id", IntegerType()),
@@ -101,6 +108,7 @@ CUSTOMER_TYPES = _struct(("new_old_id", IntegerType()), ("new_old_name", StringT
 SOURCES: dict[str, StructType] = {
     "raw_orders": RAW_ORDERS,
     "raw_deliveries": RAW_DELIVERIES,
+    "raw_delivery_events": RAW_DELIVERY_EVENTS,
     "raw_platform_promotions": RAW_PROMOTIONS,
     "raw_merchant_promotions": RAW_PROMOTIONS,
     "raw_merchants": RAW_MERCHANTS,

@@ -59,6 +59,10 @@ class Sources:
     def deliveries(self) -> DataFrame:
         return self.table("raw_deliveries")
 
+    @property
+    def delivery_events(self) -> DataFrame:
+        return self.table("raw_delivery_events")
+
     @property
     def platform_promotions(self) -> DataFrame:
         return self.table("raw_platform_promotions")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -32,6 +32,7 @@ from ordermart.operators.projections import COMPLETED, conform
 from ordermart.operators.windows import first_per_key
 from ordermart.plans import dimensions as dims
 from ordermart.plans import history
+from ordermart.plans.deliveries import AT_SHOP, HANDED_OVER, PASSED_ON, PICKED_UP, valid_events
 from ordermart.plans.facts import FIRST_PURCHASE_ORDER
 from ordermart.sources.sinks import Warehouse
 from ordermart.sources.tables import Sources
@@ -357,3 +358,76 @@ def streaming_order_subsidies(
     run_stream(spark, stream, wh, table, process)
     wh.ensure_table(table, schemas.ORDER_SUBSIDIES)
     return wh.read(table, schema=schemas.ORDER_SUBSIDIES)
+
+
+# ----------------------------------------------------------- stuck pick-ups
+STAGE_EVENTS = StructType(
+    [
+        StructField("order_id", LongType(), True),
+        StructField("status", IntegerType(), True),
+        StructField("event_time", TimestampNTZType(), True),
+        StructField("day_id", StringType(), True),
+    ]
+)
+SHOP_WAITS = StructType(
+    [
+        StructField("order_id", LongType(), True),
+        StructField("waiting_since", TimestampNTZType(), True),
+        StructField("ended_at", TimestampNTZType(), True),
+        StructField("day_id", StringType(), True),
+    ]
+)
+
+
+def shop_waits(events: DataFrame) -> DataFrame:
+    """Each wait of a rider at a shop and its end, NULL while it lasts, keyed by the day it began."""
+    ends = F.when(F.col("status").isin(PICKED_UP, PASSED_ON, HANDED_OVER), F.col("event_time"))
+    from_then = Window.partitionBy("order_id").orderBy("event_time").rangeBetween(
+        Window.currentRow, Window.unboundedFollowing
+    )
+    return (
+        events.withColumn("ended_at", F.min(ends).over(from_then))
+        .where(F.col("status") == AT_SHOP)
+        .select("order_id", F.col("event_time").alias("waiting_since"), "ended_at", "day_id")
+    )
+
+
+def stuck_pickups_query(waits: str, events: str, minutes: int) -> str:
+    """SQL of the alerts that hold now, from the stored waits and events.
+
+    A late event can only end a wait earlier, so the earliest end found is the right one.
+    """
+    limit = f"INTERVAL '{int(minutes)}' MINUTE"
+    return f"""
+        SELECT order_id, waiting_since, waiting_since + {limit} AS alert_at, ended_at
+        FROM (SELECT order_id, waiting_since, min(ended_at) AS ended_at FROM {waits} GROUP BY order_id, waiting_since)
+        WHERE coalesce(ended_at, (SELECT max(event_time) FROM {events}
+                                  WHERE day_id = (SELECT max(day_id) FROM {events}))) > waiting_since + {limit}"""
+
+
+def streaming_stuck_pickups(
+    spark: SparkSession, source: str, warehouse: Warehouse | None = None,
+    max_files_per_trigger: int | None = None, minutes: int = 15,
+) -> DataFrame:
+    """Alert while a rider waits at a shop for longer than ``minutes``.
+
+    The view ``stuck_pickups`` shows the alerts after every batch: one appears once the
+    log has passed the limit, and goes when a late event shows that the wait was short.
+    """
+    wh = _wh(spark, source, warehouse)
+    log, table = "stage_events_stream", "shop_waits_stream"
+    wh.ensure_table(log, STAGE_EVENTS)
+    wh.ensure_table(table, SHOP_WAITS)
+    wh.publish_view("stuck_pickups", stuck_pickups_query(wh.name(table), wh.name(log), minutes))
+
+    def process(batch: DataFrame, _: int) -> None:
+        events = valid_events(batch).withColumn("day_id", F.date_format("event_time", "yyyyMMdd"))
+        land_new_rows(wh, log, STAGE_EVENTS, events)
+        touched = events.select("order_id").distinct()
+        land_new_rows(wh, table, SHOP_WAITS, shop_waits(wh.read(log).join(touched, "order_id", "left_semi")))
+
+    stream = feed_stream(spark, source, "raw_delivery_events", schemas.RAW_DELIVERY_EVENTS, max_files_per_trigger)
+    run_stream(spark, stream, wh, table, process)
+    for name in (log, table):
+        spark.catalog.refreshTable(wh.name(name))
+    return spark.table(wh.name("stuck_pickups"))

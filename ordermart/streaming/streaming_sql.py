@@ -36,3 +36,14 @@ LEFT JOIN (SELECT DISTINCT * FROM raw_deliveries) d ON o.order_id = d.order_id A
 """
 
 STREAMING_ORDER_SUBSIDIES_SQL = ORDER_SUBSIDIES_SQL
+
+STREAMING_STUCK_PICKUPS_SQL = r"""
+WITH e AS (SELECT DISTINCT order_id, status, event_time FROM raw_delivery_events
+           WHERE status IS NOT NULL AND event_time IS NOT NULL),
+w AS (
+  SELECT a.order_id, a.event_time AS waiting_since, min(b.event_time) AS ended_at
+  FROM e a LEFT JOIN e b ON b.order_id = a.order_id AND b.status IN (4, 6, 9) AND b.event_time >= a.event_time
+  WHERE a.status = 3 GROUP BY ALL)
+SELECT order_id, waiting_since, waiting_since + INTERVAL 15 MINUTE AS alert_at, ended_at
+FROM w WHERE coalesce(ended_at, (SELECT max(event_time) FROM e)) > waiting_since + INTERVAL 15 MINUTE
+"""

@@ -15,7 +15,8 @@ from ordermart.streaming import jobs, streaming_sql
 from tests.conftest import sf_dir
 from tests.oracle import assert_same
 
-FEEDS = ["raw_orders", "raw_deliveries", "raw_platform_promotions", "raw_merchant_promotions"]
+FEEDS = ["raw_orders", "raw_deliveries", "raw_platform_promotions", "raw_merchant_promotions",
+         "raw_delivery_events"]
 LOOKUPS = ["promotion_types"]
 
 
@@ -62,6 +63,7 @@ CASES = {
     "city_windows": (jobs.streaming_city_hourly_windows, streaming_sql.STREAMING_CITY_HOURLY_WINDOWS_SQL),
     "first_purchases": (jobs.streaming_first_purchase_alerts, streaming_sql.STREAMING_FIRST_PURCHASE_ALERTS_SQL),
     "order_delivery": (jobs.streaming_order_delivery_join, streaming_sql.STREAMING_ORDER_DELIVERY_JOIN_SQL),
+    "stuck_pickups": (jobs.streaming_stuck_pickups, streaming_sql.STREAMING_STUCK_PICKUPS_SQL),
     "subsidies": (jobs.streaming_order_subsidies, streaming_sql.STREAMING_ORDER_SUBSIDIES_SQL),
 }
 
