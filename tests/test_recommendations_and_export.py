@@ -14,11 +14,12 @@ from ordermart.jobs import build, predictive
 from ordermart.plans.models import HOLDOUT_DAYS, holdout_start
 from ordermart.sources.sinks import Warehouse
 from ordermart.sources.tables import Sources
+from tests.conftest import sf_dir
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-def test_recommendations(spark, request, tmp_path, folder_name):
-    folder = request.getfixturevalue({"sf0.001": "sf001"}.get(folder_name, folder_name))
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_recommendations(spark, tmp_path, folder_name):
+    folder = sf_dir(folder_name)
     orders = Sources(spark, folder).orders
     cut = holdout_start(orders, HOLDOUT_DAYS)
     won, buyers, cities, visited, customers, later = (defaultdict(set) for _ in range(6))
@@ -53,7 +54,7 @@ def test_recommendations(spark, request, tmp_path, folder_name):
     wh = Warehouse(spark, f"recommend_{random.randrange(10**9)}", str(tmp_path / "wh"))
     got = {(r.user_id, r.rank): (r.poi_id, r.score) for r in predictive.merchant_recommendations(spark, folder, wh).collect()}
     assert got == expected
-    if folder_name == "sf0.001":
+    if folder_name == "sf0.01":  # some customers have more than ten candidates
         assert hits > by_chance
 
 
