@@ -8,7 +8,7 @@ execution split a skewed key (a very large merchant) across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "未知"  # label for "unknown" used by the warehouse's lookups
@@ -103,15 +103,25 @@ def with_promotion(uses: DataFrame, dim_promotion: DataFrame) -> DataFrame:
     return uses.join(dim_promotion, "act_id", "left")
 
 
+def day_of_known(key: str) -> Column:
+    """The day to join on together with ``key``.
+
+    Rows without a key match nothing. Their days are made distinct, so that a join
+    spreads them over all tasks instead of sending a whole day's to one.
+    """
+    return F.when(F.col(key).isNull(), F.concat_ws("-", "day_id", "order_id")).otherwise(F.col("day_id"))
+
+
 def with_snapshot(
-    df: DataFrame, snapshot: DataFrame, key: str, columns: list[str]
+    df: DataFrame, snapshot: DataFrame, key: str, columns: list[str], day: str = "day_id"
 ) -> DataFrame:
     """Add ``columns`` from the snapshot row of the same key and the same day.
 
-    No carry-forward: a key missing from that day's snapshot gives NULLs.
+    No carry-forward: a key missing from that day's snapshot gives NULLs. ``day``
+    names the column of ``df`` that is compared with the snapshot's day.
     """
-    s = shuffled(snapshot.select(key, "day_id", *columns))
-    return df.join(s, [key, "day_id"], "left")
+    s = shuffled(snapshot.select(key, F.col("day_id").alias(day), *columns))
+    return df.join(s, [key, day], "left")
 
 
 def with_subsidies(orders: DataFrame, subsidies: DataFrame) -> DataFrame:
@@ -119,10 +129,10 @@ def with_subsidies(orders: DataFrame, subsidies: DataFrame) -> DataFrame:
     return orders.join(shuffled(subsidies), ["order_id", "day_id"], "left")
 
 
-def with_new_flag(orders: DataFrame, first_purchases: DataFrame) -> DataFrame:
+def with_new_flag(orders: DataFrame, first_purchases: DataFrame, day: str = "day_id") -> DataFrame:
     """``new_old_id`` 1 on every order of a user's first-purchase day, else 0."""
-    marker = shuffled(first_purchases.select("user_id", "day_id", F.lit(1).alias("_first_day")))
-    out = orders.join(marker, ["user_id", "day_id"], "left")
+    marker = shuffled(first_purchases.select("user_id", F.col("day_id").alias(day), F.lit(1).alias("_first_day")))
+    out = orders.join(marker, ["user_id", day], "left")
     return out.withColumn(
         "new_old_id", F.when(F.col("_first_day").isNotNull(), F.lit(1)).otherwise(F.lit(0))
     ).drop("_first_day")

@@ -82,17 +82,24 @@ def feed_duplicate_audit(src: Sources) -> DataFrame:
     return union_feeds(*[feed_duplicates(name, src.table(name)) for name in FEED_KEYS])
 
 
+def _sum_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+
 def _orphans(kind: str, rows: DataFrame, key: str, keys: DataFrame, on_day: bool = False) -> DataFrame:
-    """Per day: distinct rows checked, rows whose non-null key has no match, NULL keys."""
-    rows = rows.distinct()
+    """Per day: distinct rows checked, rows whose non-null key has no match, NULL keys.
+
+    Rows are counted per key and day before the join, so a frequent key is one row there.
+    """
+    counts = rows.distinct().groupBy(key, "day_id").agg(F.count(F.lit(1)).alias("n"))
     join_cols = [key, "day_id"] if on_day else [key]
     hits = keys.select(*join_cols).distinct().withColumn("_hit", F.lit(True))
-    joined = rows.join(hits, join_cols, "left")
+    joined = counts.join(hits, join_cols, "left")
     k = F.col(key)
     return joined.groupBy("day_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("checked_rows"),
-        F.count(F.when(k.isNotNull() & F.col("_hit").isNull(), True)).cast("bigint").alias("unmatched_rows"),
-        F.count(F.when(k.isNull(), True)).cast("bigint").alias("null_rows"),
+        F.sum("n").alias("checked_rows"),
+        _sum_where(k.isNotNull() & F.col("_hit").isNull()).alias("unmatched_rows"),
+        _sum_where(k.isNull()).alias("null_rows"),
     ).select(F.lit(kind).alias("key_kind"), "day_id", "checked_rows", "unmatched_rows", "null_rows")
 
 
@@ -181,19 +188,20 @@ def merchant_city_mismatch(orders: DataFrame, merchants: DataFrame) -> DataFrame
     and orders with no merchant row that day.
 
     Merchants are first summarised to one row per (poi_id, day_id) holding the
-    set of their non-null cities (a handful at most), so the join never
-    multiplies order rows.
+    set of their non-null cities (a handful at most), and orders to one per
+    merchant, day and city, so a large merchant's orders never meet in one task.
     """
     per_key = merchants.groupBy("poi_id", "day_id").agg(
         F.collect_set("city_id").alias("_cities"), F.lit(True).alias("_has_row")
     )
-    o = orders.distinct().join(per_key, ["poi_id", "day_id"], "left")
+    counts = orders.distinct().groupBy("poi_id", "day_id", "city_id").agg(F.count(F.lit(1)).alias("n"))
+    o = counts.join(per_key, ["poi_id", "day_id"], "left")
     compared = F.col("city_id").isNotNull() & (F.coalesce(F.size("_cities"), F.lit(0)) > 0)
     mismatched = compared & ~F.array_contains(F.col("_cities"), F.col("city_id"))
     return o.groupBy("day_id").agg(
-        F.count(F.when(compared, True)).cast("bigint").alias("compared"),
-        F.count(F.when(mismatched, True)).cast("bigint").alias("mismatched"),
-        F.count(F.when(F.col("_has_row").isNull(), True)).cast("bigint").alias("no_snapshot"),
+        _sum_where(compared).alias("compared"),
+        _sum_where(mismatched).alias("mismatched"),
+        _sum_where(F.col("_has_row").isNull()).alias("no_snapshot"),
     )
 
 

@@ -22,6 +22,7 @@ from ordermart import schemas
 from ordermart.operators.aggregates import order_subsidies
 from ordermart.operators.joins import (
     broadcast_within,
+    day_of_known,
     unseen_users,
     with_customer_type,
     with_delivery,
@@ -168,8 +169,9 @@ def order_detail(
     """
     w = with_subsidies(fact, subsidies)
     w = with_snapshot(w, merchants, "poi_id", ["poi_name", "phone", "address"])
-    w = with_snapshot(w, users, "user_id", ["user_name", "gender"])
-    w = with_new_flag(w, first)
+    w = w.withColumn("_user_day", day_of_known("user_id"))
+    w = with_snapshot(w, users, "user_id", ["user_name", "gender"], day="_user_day")
+    w = with_new_flag(w, first, day="_user_day")
     w = with_customer_type(w, dim_customer_type)
     return conform(w, schemas.ORDER_DETAIL)
 
