@@ -4,15 +4,23 @@ A ``Warehouse`` is one catalog database whose tables live under one root
 folder (on a cluster, a shared file system or object store). Tables are
 created from declared schemas as ORC tables at explicit locations, so a new
 session re-attaches to existing data instead of failing on it.
+
+Every replacement writes its rows once, to a new folder below the table's, and
+then points the table's partitions at it, each in one step. Replaced files stay
+where they are, so a reader that planned its query before still finishes.
+``replaced_folders`` lists what no table uses any more, for the storage's own
+clean-up rules; the library deletes none of it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+import uuid
 from collections.abc import Iterable
-from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +29,12 @@ from pyspark.sql.types import StructType
 from ordermart.functions.dates import validate_day
 from ordermart.operators.projections import conform
 from ordermart.session import warehouse_dir
+from ordermart.sources import folders
 
 FORMAT = "orc"
+# Marks a folder whose rows are complete and belong to the table.
+COMMITTED = "_COMMITTED"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _IDENT_OK = set("abcdefghijklmnopqrstuvwxyz0123456789_")
 
 
@@ -39,20 +51,11 @@ def _ddl(schema: StructType, exclude: Iterable[str] = ()) -> str:
     )
 
 
-@contextmanager
-def partition_overwrite_mode(spark: SparkSession, mode: str):
-    """Set ``spark.sql.sources.partitionOverwriteMode`` for a block, then restore.
-
-    ``insertInto`` ignores the per-write option, so the session setting is the
-    only reliable switch between replacing written days and the whole table.
-    """
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key, "static")
-    spark.conf.set(key, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
+def _partition_spec(folder: str) -> str:
+    """The SQL partition clause of a folder name such as ``day_id=20180429``."""
+    column, value = folder.split("=", 1)
+    value = unquote(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"PARTITION ({column} = " + ("NULL)" if value == NULL_PARTITION else f"'{value}')")
 
 
 @dataclass(frozen=True)
@@ -109,21 +112,72 @@ class Warehouse:
         columns = _ddl(schema, exclude=(partition_column,) if partitioned else ())
         if partitioned:
             columns += f", `{partition_column}` {schema[partition_column].dataType.simpleString()}"
+        place = self.location(table)
+        if not partitioned:
+            place = next(iter(reversed(self._committed_writes(table))), place)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING {FORMAT}"
-            f"{parts} LOCATION '{self.location(table)}'{note}"
+            f"{parts} LOCATION '{place}'{note}"
         )
         if partitioned:
             self._recover_partitions(table)
 
     def _recover_partitions(self, table: str) -> None:
-        """Register day partitions already stored at the table's location."""
+        """Register the partitions already stored, each at its latest complete write."""
         try:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         except Exception as exc:
             text = str(exc)
             if "FileNotFound" not in text and "PATH_NOT_FOUND" not in text and "does not exist" not in text:
                 raise
+        latest = {}
+        for write in self._committed_writes(table):
+            for name, _, _ in folders.children(self.spark, write):
+                if "=" in name:
+                    latest[name] = f"{write}/{name}"
+        self._point_partitions(table, latest)
+
+    # ------------------------------------------------------------ writes
+    def _new_write(self, table: str, note: str = "") -> str:
+        """A folder for one write; names sort by time."""
+        now = dt.datetime.now(dt.timezone.utc)
+        return f"{self.location(table)}/write-{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}{note}"
+
+    def _committed_writes(self, table: str) -> list[str]:
+        found = folders.matching(self.spark, f"{self.location(table)}/write-*/{COMMITTED}")
+        return [path.removesuffix(f"/{COMMITTED}") for path in found]
+
+    def partition_folders(self, table: str) -> list[str]:
+        """Names of the table's partitions, such as ``day_id=20180429``."""
+        return [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()]
+
+    def _point_partitions(self, table: str, places: dict[str, str]) -> None:
+        """Make each named partition read from its new folder; one step per partition."""
+        known = set(self.partition_folders(table)) if places else set()
+        fresh = [f"{_partition_spec(n)} LOCATION '{p}'" for n, p in sorted(places.items()) if n not in known]
+        if fresh:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {' '.join(fresh)}")
+        for name in sorted(known & set(places)):
+            self.spark.sql(
+                f"ALTER TABLE {self.name(table)} {_partition_spec(name)} SET LOCATION '{places[name]}'"
+            )
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def _replace_partitions(
+        self, df: DataFrame, table: str, column: str, emptied: Iterable[str] = (), note: str = ""
+    ) -> None:
+        """Replace every partition that ``df`` holds, and clear those of ``emptied`` that it lacks.
+
+        ``df`` runs once and may read the table itself. A write that stops before its
+        marker exists leaves the table as it was.
+        """
+        target = self._new_write(table, note)
+        df.write.partitionBy(column).format(FORMAT).save(target)
+        written = {name for name, _, _ in folders.children(self.spark, target) if "=" in name}
+        for name in set(emptied) - written:
+            folders.make_folder(self.spark, f"{target}/{name}")
+        folders.make_marker(self.spark, f"{target}/{COMMITTED}")
+        self._point_partitions(table, {name: f"{target}/{name}" for name in written | set(emptied)})
 
     def read(
         self, table: str, days: Iterable[str] | None = None, schema: StructType | None = None
@@ -149,7 +203,6 @@ class Warehouse:
         schema: StructType,
         days: Iterable[str] | None = None,
         comment: str | None = None,
-        present_days: Iterable[str] | None = None,
         whole_table: bool = False,
     ) -> list[str] | None:
         """Replace the given days of a day-partitioned table with ``df``'s rows.
@@ -161,34 +214,20 @@ class Warehouse:
         written as a few well-sized files; adaptive execution splits a large day
         across tasks. Returns the listed days (``None`` when none were listed).
 
-        ``present_days`` may give the days ``df`` holds when the caller knows
-        them cheaply (for example from an upstream table with the same days);
-        otherwise they are found with one pass over ``df``'s day column.
-
-        ``whole_table``, for ``days=None`` only, also removes the stored days that
-        ``df`` lacks; ``df`` must not read the table then.
+        ``whole_table``, for ``days=None`` only, also clears the stored days that
+        ``df`` lacks.
         """
         if whole_table and days is not None:
             raise ValueError("whole_table replaces all days and takes no list of them")
         self.ensure_table(table, schema, partitioned=True, comment=comment)
         out = conform(df, schema)
-        out = out.select(*[c for c in out.columns if c != "day_id"], "day_id")
-        wanted = None if days is None else sorted({validate_day(d) for d in days})
-        present: list[str] = []
-        if wanted is not None:
-            out = out.where(F.col("day_id").isin(wanted))
-            # Days the result holds (a short list); listed days missing from it
-            # are cleared after the write.
-            if present_days is not None:
-                present = sorted(set(present_days) & set(wanted))
-            else:
-                present = sorted(r[0] for r in out.select("day_id").distinct().collect() if r[0] is not None)
-        with partition_overwrite_mode(self.spark, "static" if whole_table else "dynamic"):
-            out.hint("rebalance", "day_id").write.insertInto(self.name(table), overwrite=True)
-        if wanted is None:
+        if days is None:
+            emptied = self.partition_folders(table) if whole_table else []
+            self._replace_partitions(out.hint("rebalance", "day_id"), table, "day_id", emptied)
             return None
-        for day in sorted(set(wanted) - set(present)):
-            self.clear_day(table, schema, day)
+        wanted = sorted({validate_day(d) for d in days})
+        out = out.where(F.col("day_id").isin(wanted)).hint("rebalance", "day_id")
+        self._replace_partitions(out, table, "day_id", [f"day_id={d}" for d in wanted])
         return wanted
 
     def overwrite_partitions(
@@ -204,13 +243,8 @@ class Warehouse:
         without rows is cleared, all others are left untouched."""
         self.ensure_table(table, schema, partitioned=True, partition_column=partition_column)
         wanted = sorted(set(values))
-        out = conform(df, schema).where(F.col(partition_column).isin(wanted))
-        out = out.select(*[c for c in out.columns if c != partition_column], partition_column)
-        present = {r[0] for r in out.select(partition_column).distinct().collect()}
-        with partition_overwrite_mode(self.spark, "dynamic"):
-            out.hint("rebalance", partition_column).write.insertInto(self.name(table), overwrite=True)
-        for value in sorted(set(wanted) - present):
-            self.clear_partition(table, schema, partition_column, value)
+        out = conform(df, schema).where(F.col(partition_column).isin(wanted)).hint("rebalance", partition_column)
+        self._replace_partitions(out, table, partition_column, [f"{partition_column}={v}" for v in wanted])
 
     def overwrite_buckets(
         self, df: DataFrame, table: str, schema: StructType, comment: str | None = None
@@ -218,35 +252,16 @@ class Warehouse:
         """Replace the hash buckets present in ``df`` of a bucket-partitioned
         state table; buckets absent from ``df`` are left untouched."""
         self.ensure_table(table, schema, partitioned=True, comment=comment, partition_column="bucket")
-        out = conform(df, schema)
-        out = out.select(*[c for c in out.columns if c != "bucket"], "bucket")
-        with partition_overwrite_mode(self.spark, "dynamic"):
-            out.hint("rebalance", "bucket").write.insertInto(self.name(table), overwrite=True)
-
-    def clear_day(self, table: str, schema: StructType, day: str) -> None:
-        """Remove every row of one day."""
-        self.clear_partition(table, schema, "day_id", day)
-
-    def clear_partition(self, table: str, schema: StructType, column: str, day: str) -> None:
-        """Remove every row of one ``yyyyMMdd`` partition (a static overwrite
-        of that partition with no rows)."""
-        day = validate_day(day)
-        rest = StructType([f for f in schema.fields if f.name != column])
-        view = f"_empty_{table}"
-        self.spark.createDataFrame([], rest).createOrReplaceTempView(view)
-        with partition_overwrite_mode(self.spark, "static"):
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({column} = '{day}') "
-                f"SELECT * FROM {view}"
-            )
-        self.spark.catalog.dropTempView(view)
+        self._replace_partitions(conform(df, schema).hint("rebalance", "bucket"), table, "bucket")
 
     def replace(self, df: DataFrame, table: str, schema: StructType, comment: str | None = None) -> None:
-        """Replace an unpartitioned table's contents (lookups)."""
+        """Replace an unpartitioned table's contents (lookups) in one step."""
         self.ensure_table(table, schema, partitioned=False, comment=comment)
-        out = conform(df, schema)
-        with partition_overwrite_mode(self.spark, "static"):
-            out.write.insertInto(self.name(table), overwrite=True)
+        target = self._new_write(table)
+        conform(df, schema).write.format(FORMAT).save(target)
+        folders.make_marker(self.spark, f"{target}/{COMMITTED}")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{target}'")
+        self.spark.catalog.refreshTable(self.name(table))
 
     def day_counts(self, table: str, days: Iterable[str]) -> DataFrame:
         """Rows per listed day of a stored table, 0 for an empty day."""
