@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions.dates import day_range, validate_day, week_id_text, yesterday
+from ordermart.jobs.build import order_detail_frame
 from ordermart.jobs.views import publish_overviews
 from ordermart.plans import audits, facts, reports
 from ordermart.plans import dimensions as dims
@@ -160,13 +161,21 @@ def refresh(
         facts.user_snapshot(read_days(src.users, start, end)),
         "user_snapshot", schemas.USER_SNAPSHOT, days), days)
 
-    last = _last_loaded_day(wh, end)
-    tail = day_range(start, last)
+    # Every loaded day from the first rebuilt one on.
+    loaded = _stored_days(wh, "fact_orders")
+    tail = sorted({d for d in loaded if d >= start} | set(days))
+    last = tail[-1]
+    feed_days = {r[0] for r in read_days(src.orders, "00010101", last).select("day_id").distinct().collect()}
 
     def first_purchases_step() -> None:
-        history = wh.read("first_purchases").where(F.col("day_id") < start) if wh.exists("first_purchases") else None
+        # Customers known before: from stored days, and from the feed for days never loaded.
+        wh.ensure_table("first_purchases", schemas.FIRST_PURCHASES)
+        earlier = {d for d in feed_days if d < start} - _stored_days(wh, "first_purchases")
+        known = wh.read("first_purchases").where(F.col("day_id") < start).select("user_id")
+        if earlier:
+            known = known.union(src.orders.where(F.col("day_id").isin(sorted(earlier))).select("user_id"))
         orders = read_days(src.orders, start, last)
-        wh.overwrite_days(facts.first_purchases(orders, history), "first_purchases",
+        wh.overwrite_days(facts.first_purchases(orders, known), "first_purchases",
                           schemas.FIRST_PURCHASES, tail)
 
     def order_detail_step() -> None:
@@ -182,8 +191,19 @@ def refresh(
         wh.overwrite_days(detail, "order_detail", schemas.ORDER_DETAIL, tail)
 
     def merchant_report_step() -> None:
-        history = wh.read("merchant_report").where(F.col("day_id") < start) if wh.exists("merchant_report") else None
-        report = reports.merchant_report(wh.read("order_detail", tail), history, start)
+        # Running counts also need the days never loaded; those come from the feed and are not stored.
+        wh.ensure_table("merchant_report", schemas.MERCHANT_REPORT)
+        earlier = {d for d in feed_days if d < start} - _stored_days(wh, "merchant_report")
+        between = {d for d in feed_days if d > start} - set(tail)
+        history = wh.read("merchant_report").where(F.col("day_id") < start)
+        detail = wh.read("order_detail", tail)
+        if earlier:
+            unloaded = order_detail_frame(spark, source).where(F.col("day_id").isin(sorted(earlier)))
+            history = history.unionByName(reports.merchant_report(unloaded))
+        if between:
+            unloaded = order_detail_frame(spark, source).where(F.col("day_id").isin(sorted(between)))
+            detail = detail.unionByName(unloaded)
+        report = reports.merchant_report(detail, history, start)
         wh.overwrite_days(report, "merchant_report", schemas.MERCHANT_REPORT, tail)
 
     step("first_purchases", first_purchases_step, tail)
@@ -201,22 +221,9 @@ def refresh(
     return out
 
 
-def write_lookups(wh: Warehouse, src: Sources) -> None:
-    """Replace every lookup table of the warehouse from the source's inputs."""
-    wh.replace(dims.dim_city(src.provinces), "dim_city", schemas.DIM_CITY)
-    wh.replace(dims.dim_terminal(src.terminal_lines), "dim_terminal", schemas.DIM_TERMINAL)
-    wh.replace(dims.dim_delivery_type(src.delivery_types), "dim_delivery_type", schemas.DIM_DELIVERY_TYPE)
-    wh.replace(dims.dim_promotion(src.promotion_types), "dim_promotion", schemas.DIM_PROMOTION)
-    wh.replace(dims.dim_order_status(src.order_statuses), "dim_order_status", schemas.DIM_ORDER_STATUS)
-    wh.replace(dims.dim_customer_type(src.customer_types), "dim_customer_type", schemas.DIM_CUSTOMER_TYPE)
-    wh.replace(dims.calendar_for(src.orders), "dim_calendar", schemas.DIM_CALENDAR)
-
-
-def _last_loaded_day(wh: Warehouse, end: str) -> str:
-    """The later of ``end`` and the last day stored in the order fact."""
-    row = wh.read("fact_orders").agg(F.max("day_id").alias("d")).collect()[0]
-    stored = row["d"]
-    return max(end, stored) if stored else end
+def _stored_days(wh: Warehouse, table: str) -> set[str]:
+    """Days a table was written for, emptied ones included."""
+    return {name.removeprefix("day_id=") for name in wh.partition_folders(table)}
 
 
 def resume_refresh(
@@ -289,8 +296,6 @@ def incremental_merchant_report(
     month-to-date and lifetime counts forward from the stored report's earlier
     days of the same merchant.
     """
-    from ordermart.jobs.build import order_detail_frame
-
     wh = warehouse or Warehouse.for_source(spark, source)
     start, end = feed_day_bounds(spark, source)
     wh.overwrite_days(order_detail_frame(spark, source), "order_detail", schemas.ORDER_DETAIL)

@@ -147,6 +147,29 @@ class Warehouse:
         found = folders.matching(self.spark, f"{self.location(table)}/write-*/{COMMITTED}")
         return [path.removesuffix(f"/{COMMITTED}") for path in found]
 
+    def replaced_folders(self, table: str, retention: dt.timedelta) -> list[str]:
+        """Folders that left a partitioned table longer ago than ``retention``.
+
+        A folder leaves when a later write holds the same partition. Writes that
+        never finished are listed too, so keep the retention longer than the
+        longest write. Nothing is deleted here.
+        """
+        limit = (dt.datetime.now(dt.timezone.utc) - retention).timestamp() * 1000
+        root = self.location(table)
+        expired, current = [], {}
+        for write, _, changed in sorted(folders.children(self.spark, root)):
+            if not write.startswith("write-"):
+                continue
+            entries = {name: at for name, _, at in folders.children(self.spark, f"{root}/{write}")}
+            if COMMITTED not in entries:
+                expired += [f"{root}/{write}"] if changed < limit else []
+                continue
+            for name in (n for n in entries if "=" in n):
+                if name in current and entries[COMMITTED] < limit:
+                    expired.append(current[name])
+                current[name] = f"{root}/{write}/{name}"
+        return sorted(expired)
+
     def partition_folders(self, table: str) -> list[str]:
         """Names of the table's partitions, such as ``day_id=20180429``."""
         return [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()]
@@ -254,6 +277,33 @@ class Warehouse:
         self.ensure_table(table, schema, partitioned=True, comment=comment, partition_column="bucket")
         self._replace_partitions(conform(df, schema).hint("rebalance", "bucket"), table, "bucket")
 
+    def pack_days(self, table: str, schema: StructType, target_bytes: int) -> list[str]:
+        """Rewrite the days kept in more files than ``target_bytes`` each would need.
+
+        Returns the rewritten days. Days packed before to the same size stay as they
+        are. Do not run it while another job writes the same table: its days would go
+        back to the rows that this call has read.
+        """
+        note = f"-packed-{target_bytes}"
+        wanted = []
+        for place in sorted({path.rsplit("/", 1)[0] for path in self.read(table).inputFiles()}):
+            write, day = place.rsplit("/", 2)[1:]
+            sizes = [size for name, size, _ in folders.children(self.spark, place) if name[0] not in "._"]
+            files = max(1, -(-sum(sizes) // target_bytes))
+            if len(sizes) > files and not write.endswith(note):
+                wanted.append((unquote(day.removeprefix("day_id=")), files))
+        if not wanted:
+            return []
+        # One row per day, so the plan of files is always small enough to broadcast.
+        plan = self.spark.createDataFrame(wanted, "day_id string, _files int")
+        days = [day for day, _ in wanted]
+        rows = self.read(table, days, schema).join(F.broadcast(plan), "day_id")
+        columns = [c for c in schema.fieldNames() if c != "day_id"]
+        file = F.pmod(F.xxhash64(*columns), F.col("_files"))
+        packed = rows.repartition(sum(n for _, n in wanted), "day_id", file).select(*columns, "day_id")
+        self._replace_partitions(packed, table, "day_id", note=note)
+        return days
+
     def replace(self, df: DataFrame, table: str, schema: StructType, comment: str | None = None) -> None:
         """Replace an unpartitioned table's contents (lookups) in one step."""
         self.ensure_table(table, schema, partitioned=False, comment=comment)

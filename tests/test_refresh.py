@@ -178,3 +178,14 @@ def test_progress_is_recorded_per_table_and_day(backfilled):
     for table in rf.REFRESHED_TABLES:
         for day in DAYS:
             assert (table, day) in days
+
+
+def test_single_days_of_a_new_warehouse_equal_the_backfill(spark, scratch, golden, backfilled):
+    """Days never loaded still count as history, before and between the loaded ones."""
+    wh = _wh(spark, scratch, "single_days")
+    expected = snapshot(backfilled[0])
+    for day, loaded in ((DAYS[2], {DAYS[2]}), (DAYS[0], {DAYS[0], DAYS[2]})):
+        rf.refresh(spark, golden, wh, day, day)
+        for table, rows in snapshot(wh).items():
+            at = wh.read(table).columns.index("day_id")
+            assert rows == [r for r in expected[table] if r[at] in loaded], (table, day)
