@@ -18,8 +18,13 @@ from ordermart.llm.storage import scratch_root, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a language; labels of the others teach the profiles."""
+    """Drop documents without any text in a language; labels of the others teach the profiles.
+
+    Without a single label no language can be told, and all texts with a letter stay.
+    """
     profiles = language.fit_profiles(docs)
+    if not profiles.languages:
+        return docs.where(language.has_letters(F.col("text")))
     return docs.where(language.language_of(F.col("text"), profiles)["lang"] != language.UNDETERMINED)
 
 

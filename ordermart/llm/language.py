@@ -135,3 +135,13 @@ def language_of(text: Column, profiles: LanguageProfiles) -> Column:
         return pd.DataFrame([profiles.predict(t) for t in texts], columns=["lang", "score"])
 
     return predict(text)
+
+
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for NULL."""
+
+    @F.pandas_udf("boolean")
+    def check(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(gram_counts(t)[0]) > 0 for t in texts], dtype=bool)
+
+    return check(text)
