@@ -10,11 +10,13 @@ bytes, and repeated text consists of repeated phrases:
    documents share cannot have them.
 2. The other phrases form the dictionary, each once per chunk of documents. Its
    suffixes, cut at ``length`` bytes, are sorted by fingerprint, which brings equal
-   strings together and gives the first document of each.
+   strings together and gives the first document of each. A passage that many documents
+   share stands in as many different phrases, all with the same triggers. Phrases of such
+   frequent triggers are taken apart: their strings are dealt out by fingerprint, each once per chunk.
 3. The parse, which phrase stands where, carries the answers back to all texts.
 
 Documents are kept in compressed chunks. Only hashes, dictionary phrases and
-answers are exchanged between chunks, spread evenly by trigger.
+answers are exchanged between chunks, spread evenly by trigger or fingerprint.
 """
 
 from __future__ import annotations
@@ -35,7 +37,9 @@ from ordermart.llm.storage import stored
 GRAM = 20  # bytes of a trigger
 CHUNK = 2_000_000  # bytes of text in a chunk, unless one document has more
 BUCKET = 4_000_000  # bytes of text for each bucket of triggers
+FREQUENT = 16  # a trigger is frequent if its phrases would fill this part of a bucket
 _LAST = np.iinfo(np.int64).max  # stands for a missing id
+_APART = 1 << 32  # stands for the bucket of phrases with frequent triggers; beyond all others
 _LETTERS = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _LOW = np.uint64(0xFFFFFFFF)
@@ -141,6 +145,20 @@ def parse_chunk(row: dict, length: int, buckets: int) -> Parse:
     return Parse(data, ids, ends, starts, stops - starts, which, slots, rolling)
 
 
+def phrases_per_trigger(parse: Parse, length: int) -> np.ndarray:
+    """How many different phrases the chunk has for each of its triggers."""
+    found = np.bincount(parse.trigger, minlength=len(parse.slots))
+    several = np.flatnonzero(found[parse.trigger] > 1)
+    if len(several):
+        trigger, counts = parse.trigger[several], parse.counts[several]
+        text = parse.rolling.at(parse.starts[several], counts + length - 1) + counts.astype(np.uint64)
+        order = np.lexsort((text, trigger))
+        trigger, text = trigger[order], text[order]
+        again = np.flatnonzero((trigger[1:] == trigger[:-1]) & (text[1:] == text[:-1]))
+        found -= np.bincount(trigger[again], minlength=len(found))
+    return found
+
+
 @dataclass
 class Dictionary:
     """The different phrases of a chunk whose triggers more than one document has, by bucket."""
@@ -154,13 +172,14 @@ class Dictionary:
 
 
 def build_dictionary(parse: Parse, masks: list[dict], length: int) -> Dictionary:
-    """``masks`` tell, for each bucket, which of the chunk's triggers other chunks have too."""
-    shared = np.zeros(len(parse.slots), bool)
-    known = {m["bucket"]: m["mask"] for m in masks}
+    """``masks`` tell, for each bucket, which of the chunk's triggers other chunks have too and which are frequent."""
+    shared, frequent = np.zeros((2, len(parse.slots)), bool)
+    known = {m["bucket"]: m for m in masks}
     slot_buckets = (parse.slots >> np.uint64(32)).astype(np.int64)
     for bucket, part in _buckets(slot_buckets):
         if bucket in known:
-            shared[part] = np.unpackbits(np.frombuffer(known[bucket], np.uint8), count=part.stop - part.start)
+            for flags, mask in ((shared, "shared"), (frequent, "frequent")):
+                flags[part] = np.unpackbits(np.frombuffer(known[bucket][mask], np.uint8), count=part.stop - part.start)
     owner = parse.owner
     low, high = np.full(len(shared), len(parse.ends)), np.full(len(shared), -1)
     np.minimum.at(low, parse.trigger, owner)
@@ -170,7 +189,7 @@ def build_dictionary(parse: Parse, masks: list[dict], length: int) -> Dictionary
         return Dictionary(*[np.empty(0, np.int64)] * 6)
     starts, counts, ids = parse.starts[phrases], parse.counts[phrases], parse.ids[owner[phrases]]
     text = parse.rolling.at(starts, counts + length - 1) + counts.astype(np.uint64)
-    buckets = slot_buckets[parse.trigger[phrases]]
+    buckets = np.where(frequent, _APART, slot_buckets)[parse.trigger[phrases]]
     order = np.lexsort((ids, text, buckets))
     text, buckets = text[order], buckets[order]
     new = np.append(True, (text[1:] != text[:-1]) | (buckets[1:] != buckets[:-1]))
@@ -180,6 +199,26 @@ def build_dictionary(parse: Parse, masks: list[dict], length: int) -> Dictionary
     return Dictionary(phrases, entry, starts[firsts], counts[firsts], ids[firsts], buckets[new])
 
 
+@dataclass
+class Strings:
+    """The different strings of a chunk's phrases with frequent triggers, in order of their fingerprints."""
+
+    prints: np.ndarray
+    firsts: np.ndarray  # smallest id among the string's documents in this chunk
+    buckets: np.ndarray
+    index: np.ndarray  # which string stands at each place of the phrases
+
+
+def take_apart(parse: Parse, entries: Dictionary, part: slice, length: int, buckets: int) -> Strings:
+    """The strings of ``part`` of the entries. Their buckets follow those of the triggers."""
+    counts = entries.counts[part]
+    prints, index = np.unique(parse.rolling.at(_ranges(entries.starts[part], counts), length), return_inverse=True)
+    firsts = np.full(len(prints), _LAST)
+    np.minimum.at(firsts, index, np.repeat(entries.firsts[part], counts))
+    dealt = (prints >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    return Strings(prints, firsts, dealt.astype(np.int64) + buckets, index)
+
+
 def _pack(chunk_bytes: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, made, ids, texts, held = TaskContext.get().partitionId(), 0, [], [], 0
@@ -208,22 +247,30 @@ def _send_triggers(length: int, buckets: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                slots = parse_chunk(row, length, buckets).slots
-                rests = (slots & _LOW).astype("<u4")
-                sent = [(b, row["chunk"], rests[p].tobytes()) for b, p in _buckets((slots >> np.uint64(32)).astype(np.int64))]
+                parse = parse_chunk(row, length, buckets)
+                rests, phrases = (parse.slots & _LOW).astype("<u4"), phrases_per_trigger(parse, length).astype("<u4")
+                slot_buckets = (parse.slots >> np.uint64(32)).astype(np.int64)
+                sent = [(b, row["chunk"], rests[p].tobytes(), phrases[p].tobytes()) for b, p in _buckets(slot_buckets)]
                 if sent:
-                    yield pa.record_batch([pa.array(c) for c in zip(*sent, strict=True)], ["bucket", "chunk", "rests"])
+                    yield pa.record_batch([pa.array(c) for c in zip(*sent, strict=True)], ["bucket", "chunk", "rests", "phrases"])
 
     return send
 
 
-def _find_shared(table: pa.Table) -> pa.Table:
-    """For the triggers that each chunk sent, whether another chunk sent them too."""
-    rests = [np.frombuffer(r.as_buffer(), "<u4") for r in table["rests"]]
-    values, counts = np.unique(np.concatenate(rests), return_counts=True)
-    common = values[counts > 1]
-    masks = [np.packbits(np.isin(r, common, assume_unique=True)).tobytes() for r in rests]
-    return pa.table({"bucket": table["bucket"], "chunk": table["chunk"], "mask": pa.array(masks, pa.binary())})
+def _find_shared(most: int):
+    def find(table: pa.Table) -> pa.Table:
+        """For the triggers that each chunk sent, whether another chunk sent them too, and whether
+        they have more than ``most`` phrases in all."""
+        rests, phrases = ([np.frombuffer(x.as_buffer(), "<u4") for x in table[name]] for name in ("rests", "phrases"))
+        values, index, counts = np.unique(np.concatenate(rests), return_inverse=True, return_counts=True)
+        common, frequent = values[counts > 1], values[np.bincount(index, np.concatenate(phrases)) > most]
+        masks = [
+            pa.array([np.packbits(np.isin(r, chosen, assume_unique=True)).tobytes() for r in rests], pa.binary())
+            for chosen in (common, frequent)
+        ]
+        return pa.table([table["bucket"], table["chunk"], *masks], ["bucket", "chunk", "shared", "frequent"])
+
+    return find
 
 
 def _send_dictionary(length: int, buckets: int):
@@ -233,6 +280,12 @@ def _send_dictionary(length: int, buckets: int):
                 parse = parse_chunk(row, length, buckets)
                 entries, sent = build_dictionary(parse, row["masks"] or [], length), []
                 for bucket, part in _buckets(entries.buckets):
+                    if bucket == _APART:
+                        strings = take_apart(parse, entries, part, length, buckets)
+                        for dealt, p in _buckets(strings.buckets):
+                            prints = strings.prints[p].astype("<u8").tobytes()
+                            sent.append((dealt, row["chunk"], strings.firsts[p].tobytes(), b"", prints))
+                        continue
                     counts = entries.counts[part]
                     text = parse.data[_ranges(entries.starts[part], counts + length - 1)]
                     sent.append(
@@ -245,25 +298,33 @@ def _send_dictionary(length: int, buckets: int):
     return send
 
 
-def _find_earliest(length: int):
+def _find_earliest(length: int, buckets: int):
     def find(table: pa.Table) -> pa.Table:
         """The strings of each chunk's entries that a document elsewhere has earlier than the chunk.
 
         Strings are numbered as they lie in the chunk's entries; neighbours with the same first document
-        make up one run.
+        make up one run. Buckets from ``buckets`` on hold fingerprints of single strings in place of text.
         """
-        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
-        firsts, counts = read("firsts", "<i8"), [c.astype(np.int64) for c in read("counts", "<u4")]
-        sizes = np.concatenate(counts)
-        own = np.repeat(np.concatenate(firsts), sizes)
-        spans = sizes + length - 1
-        at = _ranges(np.cumsum(spans) - spans, sizes)
-        suffix = RollingHash(np.frombuffer(b"".join(x.as_py() for x in table["text"]), np.uint8)).at(at, length)
+
+        def read(name: str, kind: str) -> list[np.ndarray]:
+            return [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
+
+        firsts = read("firsts", "<i8")
+        own = np.concatenate(firsts)
+        if table["bucket"][0].as_py() >= buckets:
+            suffix, held = np.concatenate(read("text", "<u8")), [len(f) for f in firsts]
+        else:
+            counts = [c.astype(np.int64) for c in read("counts", "<u4")]
+            sizes, held = np.concatenate(counts), [c.sum() for c in counts]
+            own = np.repeat(own, sizes)
+            spans = sizes + length - 1
+            at = _ranges(np.cumsum(spans) - spans, sizes)
+            suffix = RollingHash(np.frombuffer(b"".join(x.as_py() for x in table["text"]), np.uint8)).at(at, length)
         order = np.argsort(suffix, kind="stable")
         begins = np.flatnonzero(np.append(True, np.diff(suffix[order]) != 0))
         best = np.empty_like(own)
         best[order] = np.repeat(np.minimum.reduceat(own[order], begins), np.diff(np.append(begins, len(own))))
-        ends = np.cumsum([c.sum() for c in counts])
+        ends = np.cumsum(held)
         runs, docs = [], []
         for a, b in zip(np.append(0, ends[:-1]), ends, strict=True):
             earlier, first = best[a:b] < own[a:b], best[a:b]
@@ -279,6 +340,14 @@ def _find_earliest(length: int):
     return find
 
 
+def _take_over(best: np.ndarray, answer: dict | None) -> None:
+    """Set the first documents of the strings that other chunks have earlier."""
+    if answer:
+        runs = np.frombuffer(answer["runs"], "<u4").reshape(-1, 2).astype(np.int64)
+        sizes = runs[:, 1] - runs[:, 0]
+        best[_ranges(runs[:, 0], sizes)] = np.repeat(np.frombuffer(answer["docs"], "<i8"), sizes)
+
+
 def _remove(length: int, buckets: int):
     kinds = [pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.binary()]
 
@@ -291,11 +360,13 @@ def _remove(length: int, buckets: int):
                 begin = np.cumsum(entries.counts) - entries.counts
                 answers = {a["bucket"]: a for a in row["answers"] or []}
                 for bucket, part in _buckets(entries.buckets):
-                    if bucket in answers:
-                        runs = np.frombuffer(answers[bucket]["runs"], "<u4").reshape(-1, 2).astype(np.int64)
-                        sizes = runs[:, 1] - runs[:, 0]
-                        docs = np.frombuffer(answers[bucket]["docs"], "<i8")
-                        best[begin[part.start] + _ranges(runs[:, 0], sizes)] = np.repeat(docs, sizes)
+                    if bucket == _APART:
+                        strings = take_apart(parse, entries, part, length, buckets)
+                        for dealt, p in _buckets(strings.buckets):
+                            _take_over(strings.firsts[p], answers.get(dealt))
+                        best[begin[part.start] :] = strings.firsts[strings.index]
+                    else:
+                        _take_over(best[begin[part.start] :], answers.get(bucket))
                 counts = entries.counts[entries.entry]
                 own = np.repeat(parse.ids[parse.owner[entries.phrases]], counts)
                 again = best[_ranges(begin[entries.entry], counts)] < own
@@ -338,15 +409,18 @@ def remove_repeated_passages(
     size = chunks.agg(F.sum(F.expr("aggregate(sizes, 0L, (a, b) -> a + b)"))).first()[0] or 0
     buckets = -(-size // bucket_bytes) or 1
 
-    triggers = chunks.mapInArrow(_send_triggers(length, buckets), "bucket long, chunk long, rests binary")
-    masks = triggers.groupBy("bucket").applyInArrow(_find_shared, "bucket long, chunk long, mask binary")
-    masks = stored(masks.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "mask")).alias("masks")), "masks")
+    triggers = chunks.mapInArrow(_send_triggers(length, buckets), "bucket long, chunk long, rests binary, phrases binary")
+    most = bucket_bytes // (FREQUENT * length)
+    masks = triggers.groupBy("bucket").applyInArrow(_find_shared(most), "bucket long, chunk long, shared binary, frequent binary")
+    masks = stored(masks.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "shared", "frequent")).alias("masks")), "masks")
     marked = chunks.join(masks, "chunk", "left")
 
     entries = marked.mapInArrow(
         _send_dictionary(length, buckets), "bucket long, chunk long, firsts binary, counts binary, text binary"
     )
-    answers = entries.groupBy("bucket").applyInArrow(_find_earliest(length), "bucket long, chunk long, runs binary, docs binary")
+    answers = entries.groupBy("bucket").applyInArrow(
+        _find_earliest(length, buckets), "bucket long, chunk long, runs binary, docs binary"
+    )
     answers = answers.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "runs", "docs")).alias("answers"))
     spans = "array<struct<start: long, end: long>>"
     return marked.join(answers, "chunk", "left").mapInArrow(

@@ -84,8 +84,7 @@ def test_secrets_are_found_once_per_content_and_masked(spark, scratch):
     assert spark.read.parquet(ledger).count() == scanned == 5 * len(secret_scan.RULES)
 
 
-def test_repeated_passages_equal_brute_force(spark, texts):
-    cut = passages.remove_repeated_passages(docs_of(spark, texts), 50, chunk_bytes=700, bucket_bytes=5_000).collect()
+def assert_repeated_passages_are_gone(texts, cut):
     got = {r["doc_id"]: r for r in cut}
     seen: set[bytes] = set()
     for n, text in enumerate(texts):
@@ -98,7 +97,38 @@ def test_repeated_passages_equal_brute_force(spark, texts):
         seen.update(strings)
         assert got[n]["kept"] == np.frombuffer(data, np.uint8)[~gone].tobytes()
         assert sum(s["end"] - s["start"] for s in got[n]["removed"]) == gone.sum()
-    assert got[7]["kept"] == b""
+
+
+def test_repeated_passages_equal_brute_force(spark, texts):
+    cut = passages.remove_repeated_passages(docs_of(spark, texts), 50, chunk_bytes=700, bucket_bytes=5_000).collect()
+    assert_repeated_passages_are_gone(texts, cut)
+    assert next(r for r in cut if r["doc_id"] == 7)["kept"] == b""
+
+
+def test_passage_in_many_texts_is_spread_over_buckets(spark, scratch, monkeypatch):
+    shared = prose(12)
+    texts = [f"{prose(9)} {shared} {prose(9)}" for _ in range(800)]
+    sizes, find_earliest = f"{scratch}/bucket-sizes-{uuid4().hex}", passages._find_earliest
+    os.mkdir(sizes)
+
+    def measured(*args):
+        find = find_earliest(*args)
+
+        def measure(table):
+            with open(f"{sizes}/{uuid4().hex}", "w") as file:
+                file.write(str(sum(len(x.as_py()) for x in table["text"])))
+            return find(table)
+
+        return measure
+
+    monkeypatch.setattr(passages, "_find_earliest", measured)
+    cut = passages.remove_repeated_passages(docs_of(spark, texts), 50, chunk_bytes=20_000, bucket_bytes=20_000).collect()
+    assert_repeated_passages_are_gone(texts, cut)
+    held = []
+    for name in os.listdir(sizes):
+        with open(f"{sizes}/{name}") as file:
+            held.append(int(file.read()))
+    assert max(held) < 40_000
 
 
 def test_benchmark_matches_and_removal(spark, texts):
