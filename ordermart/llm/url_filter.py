@@ -10,6 +10,9 @@ Everything is a DataFrame expression or join; no Python runs on the executors.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ ALLOW, BLOCK = "allow", "block"
 TRACKING = r"(?:utm_[a-z]+|ref|gclid|fbclid)=[^&#]*"
 CANONICAL = r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
 REFRESH = r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
+# A character reference, or what lies between two.
+MARKUP_PIECE = r"(?s)&#0*[0-9]{1,7};|&#[xX]0*[0-9a-fA-F]{1,6};|&[a-zA-Z][a-zA-Z0-9]*;|&|[^&]+"
+NAMED_CHARACTERS = json.dumps({f"&{name}": text for name, text in html5.items() if name.endswith(";")})
 
 
 def host_of(url: Column) -> Column:
@@ -42,15 +48,63 @@ def rule_table(spark: SparkSession, rules: list[tuple[str, str]]) -> DataFrame:
     return spark.createDataFrame(rows, "action string, rule_host string, rule_path string, rule string")
 
 
+def unescaped(markup: Column) -> Column:
+    """Text of an attribute's markup: ``&amp;``, ``&#38;`` and the like become characters."""
+    named = F.from_json(F.lit(NAMED_CHARACTERS), "map<string, string>")
+
+    def character(piece: Column) -> Column:
+        digits = F.regexp_extract(piece, "^&#[xX]?([0-9a-fA-F]+);$", 1)
+        point = F.when(piece.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("long")
+        valid = point.between(1, 0xD7FF) | point.between(0xE000, 0x10FFFF)
+        numbered = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")).otherwise("\ufffd")
+        return (
+            F.when(piece.rlike("^&#.*;$"), numbered)
+            .when(piece.rlike("^&.*;$"), F.coalesce(F.try_element_at(named, piece), piece))
+            .otherwise(piece)
+        )
+
+    pieces = F.regexp_extract_all(markup, F.lit(MARKUP_PIECE), F.lit(0))
+    return F.when(markup.contains("&"), F.array_join(F.transform(pieces, character), "")).otherwise(markup)
+
+
+def without_dots(url: Column) -> Column:
+    """The address with the steps ``.`` and ``..`` of its path taken."""
+    parts = [F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)([^?#]*)(.*)$", n) for n in (1, 2, 3)]
+    steps = F.split(F.regexp_replace(parts[1], r"(?<=/)(\.\.?)$", "$1/"), "/")
+    taken = F.aggregate(
+        F.slice(steps, 2, F.size(steps)),
+        F.array().cast("array<string>"),
+        lambda path, step: F.when(step == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0))))
+        .when(step == ".", path)
+        .otherwise(F.concat(path, F.array(step))),
+    )
+    dotted = url.rlike(r"(?s)^.*?://[^/?#]*(?:/[^?#]*)?/\.\.?(?:[/?#]|$)")
+    return F.when(dotted, F.concat(parts[0], F.lit("/"), F.array_join(taken, "/"), parts[2])).otherwise(url)
+
+
+def resolved(link: Column, page: Column) -> Column:
+    """The full address that ``link`` means on the page with the address ``page``."""
+    origin = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*(?:[^?#]*/)?", 0)
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), link))
+        .when(link.startswith("/"), F.concat(origin, link))
+        .when(link.startswith("?"), F.concat(F.regexp_extract(page, r"(?s)^.*?://[^?#]*", 0), link))
+        .when(link.startswith("#"), F.concat(F.regexp_extract(page, "(?s)^[^#]*", 0), link))
+        .when(folder == origin, F.concat(origin, F.lit("/"), link))
+        .otherwise(F.concat(folder, link))
+    )
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Links ``(a, b)`` between addresses of one page.
 
-    They come from canonical links and immediate redirects in the markup (full
-    addresses and such that start with ``/``), and from the address itself: without
-    its fragment and tracking parameters it names the same page.
+    They come from canonical links and immediate redirects in the markup, read relative
+    to the page's address, and from the address itself: without its fragment and
+    tracking parameters it names the same page.
     """
     url, html = F.col(url_col), F.coalesce(html_col, F.lit(""))
-    origin = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
     canonical = F.regexp_extract(
         F.regexp_extract(html, CANONICAL, 0), r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1
     )
@@ -60,10 +114,12 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     bare = F.regexp_replace(url, "(?s)#.*$", "")
     bare = F.regexp_replace(bare, rf"(?<=[?&]){TRACKING}&?", "")
     bare = F.regexp_replace(bare, "[?&]$", "")
-    full = [F.when(x.startswith("/"), F.concat(origin, x)).otherwise(x) for x in (canonical, redirect)]
+    # Each step is a lambda, so that the next one uses its value and does not repeat its expression.
+    written = F.transform(F.filter(F.array(canonical, redirect), lambda x: x != ""), unescaped)
+    full = F.transform(F.transform(written, lambda x: resolved(x, url)), without_dots)
     return (
         pages.where(url.contains("://"))
-        .select(url.alias("a"), F.explode(F.array(*full, bare)).alias("b"))
+        .select(url.alias("a"), F.explode(F.concat(full, F.array(bare))).alias("b"))
         .where("b LIKE '%://%' AND a <> b")
     )
 

@@ -206,6 +206,26 @@ def test_addresses_follow_rules_and_aliases(spark):
     assert mixed[urls[4]] == mixed[urls[5]] == "allow" and mixed[urls[0]] == "block"
 
 
+def test_page_links_are_read_relative_to_the_page(spark):
+    page = "https://own.host/a/b/page.html?x=1"
+    forms = {
+        "https://other.host/p": "https://other.host/p",
+        "//other.host/p": "https://other.host/p",
+        "/p?q": "https://own.host/p?q",
+        "page2.html": "https://own.host/a/b/page2.html",
+        "go?to=http://x.y/../z": "https://own.host/a/b/go?to=http://x.y/../z",
+        "./../c/.": "https://own.host/a/c/",
+        "../../../d": "https://own.host/d",
+        "?y=2": "https://own.host/a/b/page.html?y=2",
+        "/p?a=1&amp;b=2&#38;c&#x3D;3&eacute;&amp;lt;&d=4": "https://own.host/p?a=1&b=2&c=3é&lt;&d=4",
+    }
+    tags = ['<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">']
+    rows = [(page, tag.format(form)) for form in forms for tag in tags] + [("http://bare.host", tags[0].format("p")), (page, "")]
+    links = url_filter.page_links(spark.createDataFrame(rows, "url string, html string"))
+    expected = [(page, full) for full in forms.values() for _ in tags] + [("http://bare.host", "http://bare.host/p")]
+    assert sorted(map(tuple, links.collect())) == sorted(expected)
+
+
 def test_chat_texts_survive_control_strings(spark):
     template = chat.ChatTemplate()
     parts = [*template.control, template.escape, "<", "s>", "[", "x"]
