@@ -39,6 +39,12 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORD_BYTES).split()
 
 
+def longest_matches(found: pd.DataFrame) -> pd.DataFrame:
+    """Each item's longest match in each text, the first of equally long ones."""
+    found = found.sort_values(["text", "item", "length", "start"], ascending=[True, True, False, True])
+    return found.drop_duplicates(["text", "item"])
+
+
 def _keys(words: np.ndarray) -> np.ndarray:
     """Rows of word numbers as byte strings that sort alike."""
     return np.ascontiguousarray(words, ">u4").view(f"S{4 * words.shape[1]}").ravel()
@@ -126,8 +132,7 @@ class BenchmarkSearch:
             {"text": text, "item": self._names[owner[begin]], "start": place[begin] - starts[text],
              "length": place[last] + length[last] - place[begin]}
         )
-        found = found.sort_values(["text", "item", "length", "start"], ascending=[True, True, False, True])
-        return counts, np.cumsum(hit[:-1]) > 0, found.drop_duplicates(["text", "item"])
+        return counts, np.cumsum(hit[:-1]) > 0, longest_matches(found)
 
 
 def _lists(values: pa.Array, owners: np.ndarray, count: int) -> pa.Array:
@@ -150,7 +155,7 @@ def _scan(search: BenchmarkSearch, window: int):
         spans = pa.StructArray.from_arrays([pa.array(begin - starts[text]), pa.array(end - starts[text])], fields=list(_SPANS))
         known = [(n, m["item"], m["start"], m["length"]) for n, k in enumerate(before) for m in (k or {}).get("matches") or ()]
         if known:
-            found = pd.concat([pd.DataFrame(known, columns=found.columns), found]).sort_values("text", kind="stable")
+            found = longest_matches(pd.concat([pd.DataFrame(known, columns=found.columns), found]))
         columns = [pa.array(found["item"], pa.string()), *(pa.array(found[c].astype("int64"), pa.int64()) for c in ("start", "length"))]
         matches = pa.StructArray.from_arrays(columns, fields=list(_MATCHES))
         return pa.StructArray.from_arrays(

@@ -143,6 +143,16 @@ def test_benchmark_matches_and_removal(spark, texts):
     assert kept == {n for n, f in found.items() if not f["hits"]}
 
 
+def test_matches_do_not_depend_on_benchmark_blocks(spark, monkeypatch):
+    parts = [prose(n) for n in (12, 30, 20, 15, 25, 11)]
+    items = spark.createDataFrame([("same", p) for p in parts] + [("other", parts[2])], "item_id string, text string")
+    docs = docs_of(spark, [" - ".join(parts), parts[1], None])
+    whole = decontaminate.match_benchmark(docs, items).orderBy("doc_id").collect()
+    assert [(m["item"], m["length"]) for m in whole[0]["found"]["matches"]] == [("other", 20), ("same", 30)]
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 200)
+    assert decontaminate.match_benchmark(docs, items).orderBy("doc_id").collect() == whole
+
+
 def test_token_files_read_back_in_order(spark, scratch, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokens = token_files.encode_texts(docs_of(spark, texts).orderBy(F.desc("doc_id")), path, end_id=2)
