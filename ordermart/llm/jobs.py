@@ -13,8 +13,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, chat, decontaminate, language, neighbours, passages, secret_scan, simhash, token_files, url_filter
+from ordermart.llm import (
+    bpe, bpe_stream, chat, decontaminate, hard_negatives, language, neighbours, passages,
+    secret_scan, simhash, token_files, url_filter, whitening,
+)
 from ordermart.llm.storage import scratch_root, stored
+from ordermart.llm.vectors import is_complete, usual_length, whole_steps
 
 URL_RULES = [
     (url_filter.BLOCK, "net/"),
@@ -136,3 +140,48 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four principal components, one row each, with the figures of the fit.
+
+    Components are counted in steps of 1/256. ``deviation`` is the squared distance from the
+    mean times the squared number of different vectors; NULL where that exceeds a long.
+    """
+    rows = _read(spark, folder, "embeddings")
+    rows = rows.where(is_complete(F.col("embedding"), usual_length(rows, "embedding")))
+    rows = rows.select("vec_id", whole_steps(F.col("embedding"), 256).alias("x"))
+    model = whitening.fit_whitening(rows, "x", components=4)
+    sums = F.lit([int(s) for s in model.sums]).cast("array<long>")
+    away = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.count)), s))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
+    coordinates = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(model.whitened(F.col("x"))).alias("k", "whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("k") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("k")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def hard_negative_pairs(rows: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, scored in whole steps of 1/256."""
+    found = hard_negatives.mine_hard_negatives(
+        rows.withColumn("embedding", whole_steps(F.col("embedding"), 256)), F.col("vec_id") % 50 == 0
+    )
+    return found.withColumns({c: F.col(c).cast("long") for c in ("positive_score", "negative_score")})
+
+
+def streamed_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document in a stream, decode it again, and digest both."""
+    vocabulary = _vocabulary("byte_bpe_50k.json")
+    tokens = bpe_stream.encoded(F.col("text"), vocabulary).alias("tokens")
+    return _read(spark, folder, "documents").select("doc_id", tokens).select(
+        "doc_id",
+        (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2(bpe_stream.decoded(F.col("tokens"), vocabulary).cast("binary"), 256).alias("decoded_sha256"),
+    )
