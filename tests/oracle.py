@@ -11,15 +11,13 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from ordermart.schemas import SOURCES
-
 
 def duck(sql: str, folder: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in SOURCES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(folder):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, file)}')")
     return con.execute(sql).fetchdf()
 
 
