@@ -13,10 +13,7 @@ of every id that occurs, and ``frames``.
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Iterator
-from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -25,63 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
-from tokenizers import Tokenizer
+
+from ordermart.llm.bpe_stream import tokenizer_for
 
 MAX_LENGTH = 20  # bits of a code
 BLOCK = 512  # tokens between checkpoints
 FRAME = 1 << 20  # tokens of a frame, unless one document has more
-REMEMBERED = 400_000  # words that a worker remembers from lately, and again as many from before
-
-# A word with the plain white space before it. Between such pieces lies white space
-# after something else, where byte-level tokenizers always split.
-WORD = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
-OTHER_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-
-
-PLAIN_WORD = re.compile(" ?[A-Za-z]+").fullmatch  # one piece to a byte-level tokenizer
-
-
-class _WordIds(dict):
-    """Ids of words, as bytes. Words not used lately are forgotten."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model, self._older = tokenizer, tokenizer.model, {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._older.get(word)
-        if ids is None:
-            if word[-1] in ",.!?" and PLAIN_WORD(word[:-1]):  # letters never share a token with what follows
-                return self[word[:-1]] + self[word[-1]]
-            if PLAIN_WORD(word):  # byte-level models write a space as \u0120
-                found = [t.id for t in self._model.tokenize(word.replace(" ", "\u0120"))]
-            else:
-                found = self._tokenizer.encode(word, add_special_tokens=False).ids
-            ids = array("I", found).tobytes()
-        if len(self) >= REMEMBERED:
-            self._older = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
-
-
-class WordwiseTokenizer:
-    """A byte-level tokenizer that remembers the ids of words."""
-
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._ids = _WordIds(self._tokenizer)
-
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
-        if OTHER_SPACE.search(text):
-            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self._ids.__getitem__, WORD.findall(text)))
-
-
-@cache
-def _tokenizer(path: str) -> WordwiseTokenizer:
-    return WordwiseTokenizer(path)
 
 
 def code_lengths(weights: np.ndarray, limit: int = MAX_LENGTH) -> np.ndarray:
@@ -181,8 +127,8 @@ def encode_texts(
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(tokenizer_file)
-        return pa.array([tokenizer.encode(t.as_py() or "") + end for t in texts], pa.binary())
+        tokenizer = tokenizer_for(tokenizer_file, special=False)
+        return pa.array([tokenizer.encode(t.as_py() or "").tobytes() + end for t in texts], pa.binary())
 
     return docs.select(F.col(id_col).alias("id"), encode(F.col(text_col)).alias("tokens"))
 
