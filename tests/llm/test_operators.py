@@ -14,6 +14,7 @@ from uuid import uuid4
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ordermart.llm import bpe, chat, decontaminate, language, neighbours, passages, secret_scan, simhash, token_files, url_filter
 from ordermart.llm.components import connected_components
@@ -158,7 +159,7 @@ def test_token_files_read_back_in_order(spark, scratch, texts):
     tokens = token_files.encode_texts(docs_of(spark, texts).orderBy(F.desc("doc_id")), path, end_id=2)
     folder, start = f"{scratch}/tokens-{uuid4().hex}", 0
     token_files.write_token_files(tokens, folder)
-    tokenizer = token_files.Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_file(path)
     for row in token_files.read_token_files(spark, folder).orderBy("id").collect():
         ids = [*tokenizer.encode(texts[row["id"]] or "", add_special_tokens=False).ids, 2]
         assert row["start"] == start and np.frombuffer(row["tokens"], "<u4").tolist() == ids
