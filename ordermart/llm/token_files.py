@@ -28,6 +28,7 @@ from ordermart.llm.bpe_stream import tokenizer_for
 MAX_LENGTH = 20  # bits of a code
 BLOCK = 512  # tokens between checkpoints
 FRAME = 1 << 20  # tokens of a frame, unless one document has more
+SLICE = 1 << 17  # tokens counted or coded in one go, unless one document has more
 
 
 def code_lengths(weights: np.ndarray, limit: int = MAX_LENGTH) -> np.ndarray:
@@ -133,11 +134,19 @@ def encode_texts(
     return docs.select(F.col(id_col).alias("id"), encode(F.col(text_col)).alias("tokens"))
 
 
+def _slices(column: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+    """Ids of each document, a slice of documents at a time, with where the slice begins and ends."""
+    ends = np.cumsum([len(t.as_buffer()) // 4 for t in column])
+    cuts = np.append(np.flatnonzero(np.diff(ends // SLICE, prepend=-1)), len(ends))
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        yield a, b, [np.frombuffer(t.as_buffer(), "<u4") for t in column[a:b]]
+
+
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(0, np.int64)
     for batch in batches:
-        for tokens in batch.column(0):
-            counts = np.bincount(np.frombuffer(tokens.as_buffer(), "<u4"))
+        for _, _, texts in _slices(batch.column(0)):
+            counts = np.bincount(np.concatenate(texts))
             if len(counts) > len(totals):
                 counts, totals = totals, counts.astype(np.int64)
             totals[: len(counts)] += counts
@@ -162,10 +171,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = CanonicalCode(symbols, lengths)
         for batch in batches:
-            ends = np.cumsum([len(t.as_buffer()) // 4 for t in batch.column(1)])
-            cuts = np.append(np.flatnonzero(np.diff(ends // FRAME, prepend=-1)), len(ends))
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                texts = [np.frombuffer(t.as_buffer(), "<u4") for t in batch.column(1)[a:b]]
+            for a, b, texts in _slices(batch.column(1)):
                 sizes = np.array([len(t) for t in texts])
                 bits, stops = code.encode(np.concatenate(texts), sizes)
                 parts = [bits[a:b] for a, b in zip(np.append(0, stops[:-1]), stops, strict=True)]
