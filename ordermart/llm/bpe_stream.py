@@ -88,23 +88,27 @@ class StreamingTokenizer:
     def _ids(self, text: str) -> np.ndarray:
         return self._flat.encode_to_numpy(text, allowed_special=self._allowed, disallowed_special=())
 
+    def _settle(self, text: str) -> tuple[np.ndarray, str]:
+        """Ids that no text to come can change, and the rest of ``text``."""
+        ids, data = self._ids(text), text.encode()
+        ends = np.cumsum(self._size[ids])
+        for final in range(int(np.searchsorted(ends, len(data) - self.lookahead, "right")), 0, -1):
+            cut = int(ends[final - 1])
+            if data[cut] & 0xC0 == 0x80:  # inside a character
+                continue
+            rest = data[cut:].decode()
+            if rest[0] != "'" or not FALSE_CONTRACTION.match(text, len(text) - len(rest)):
+                return ids[:final], rest
+        return ids[:0], text
+
     def encode_stream(self, parts: Iterable[str]) -> Iterator[np.ndarray]:
         """Ids of the joined ``parts``, each as soon as nothing that follows can change it."""
         held = ""
         for part in parts:
+            if held:
+                settled, held = self._settle(held)
+                yield settled
             held += part
-            ids, data = self._ids(held), held.encode()
-            ends = np.cumsum(self._size[ids])
-            for final in range(int(np.searchsorted(ends, len(data) - self.lookahead, "right")), 0, -1):
-                cut = int(ends[final - 1])
-                if data[cut] & 0xC0 == 0x80:  # inside a character
-                    continue
-                rest = data[cut:].decode()
-                if rest[0] == "'" and FALSE_CONTRACTION.match(held, len(held) - len(rest)):
-                    continue
-                yield ids[:final]
-                held = rest
-                break
         yield self._ids(held)
 
     def encode(self, text: str) -> np.ndarray:
@@ -128,9 +132,9 @@ class StreamingTokenizer:
 
 
 @cache
-def tokenizer_for(tokenizer_file: str, special: bool = True) -> StreamingTokenizer:
+def tokenizer_for(tokenizer_file: str, special: bool = True, feed: int = FEED) -> StreamingTokenizer:
     """One tokenizer for each Python worker."""
-    return StreamingTokenizer(tokenizer_file, special)
+    return StreamingTokenizer(tokenizer_file, special, feed)
 
 
 def encoded(text: Column, tokenizer_file: str, special: bool = True) -> Column:

@@ -29,6 +29,7 @@ MAX_LENGTH = 20  # bits of a code
 BLOCK = 512  # tokens between checkpoints
 FRAME = 1 << 20  # tokens of a frame, unless one document has more
 SLICE = 1 << 17  # tokens counted or coded in one go, unless one document has more
+FEED = 1 << 14  # characters tokenized in one go
 
 
 def code_lengths(weights: np.ndarray, limit: int = MAX_LENGTH) -> np.ndarray:
@@ -100,14 +101,13 @@ class CanonicalCode:
     def decode(self, data: bytes, checkpoints: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Ids of all blocks in turn; one step decodes the next id of every block that has one."""
         stream = np.frombuffer(data + bytes(8), np.uint8).astype(np.uint32)
+        ahead = stream[:-3] << 24 | stream[1:-2] << 16 | stream[2:-1] << 8 | stream[3:]  # 32 bits from each byte on
         order = np.argsort(-counts, kind="stable")  # blocks that end early come last
         at, open_blocks = checkpoints[order], np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), "left")
         ids = np.zeros((len(counts), BLOCK), np.uint32)
         for step, count in enumerate(open_blocks):
             at = at[:count]
-            byte = at >> 3
-            window = stream[byte] << 24 | stream[byte + 1] << 16 | stream[byte + 2] << 8 | stream[byte + 3]
-            entry = (window << (at & 7).astype(np.uint32)) >> np.uint32(32 - self.bits)
+            entry = (ahead[at >> 3] << (at & 7).astype(np.uint32)) >> np.uint32(32 - self.bits)
             ids[order[:count], step] = self._symbol_at[entry]
             at = at + self._length_at[entry]
         return ids[np.arange(BLOCK) < counts[:, None]]
@@ -128,7 +128,7 @@ def encode_texts(
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer = tokenizer_for(tokenizer_file, special=False)
+        tokenizer = tokenizer_for(tokenizer_file, special=False, feed=FEED)
         return pa.array([tokenizer.encode(t.as_py() or "").tobytes() + end for t in texts], pa.binary())
 
     return docs.select(F.col(id_col).alias("id"), encode(F.col(text_col)).alias("tokens"))
