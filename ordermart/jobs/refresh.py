@@ -4,20 +4,22 @@
 snapshots of those days, then first purchases, the wide table and the merchant
 report from the first rebuilt day through the last loaded day (they depend on
 earlier days), and finally republishes the overview views. Each table is one
-Spark plan over the whole range, written with day-partition overwrite, so a
+Spark plan over the whole range, written to new folders, so a
 backfill is not a loop over days and a rerun changes nothing.
 
-Progress is recorded per run, step and day in a small table; ``resume_refresh``
-continues the latest unfinished run from its first unfinished step. A step
-that was interrupted while writing is simply redone: each day is replaced as
-a whole by Spark's partition-overwrite commit, never appended to.
+Until its last table is built, a run's tables are seen by that run alone. Then all days of all
+tables switch together (``Warehouse.release``), so a ``snapshot`` shows all of a run or
+nothing of it, and ``undo_refresh`` can take it back as a whole.
+
+Progress is recorded per run, step and day (``progress``); ``resume_refresh``
+continues the latest run if that has stopped part-way, from its first unfinished step. Runs that
+overlap work on folders of their own, and a run still at work is never continued by another.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.functions.dates import day_range, validate_day, week_id_text, yesterday
 from ordermart.jobs.build import order_detail_frame
+from ordermart.jobs.progress import DONE, Run, RunLog
 from ordermart.jobs.views import publish_overviews
 from ordermart.plans import audits, facts, reports
 from ordermart.plans import dimensions as dims
@@ -44,54 +47,13 @@ REFRESHED_TABLES = (
     "merchant_report",
 )
 
-PROGRESS_TABLE = "refresh_progress"
-PROGRESS_SCHEMA = (
-    "run_id string, first_day string, last_day string, step string, day_id string, finished_at string"
-)
-
 
 class RefreshRejected(ValueError):
     """Raised before any write when inputs would corrupt the warehouse."""
 
 
-def _progress_schema():
-    from pyspark.sql.types import StructType
-
-    return StructType.fromDDL(PROGRESS_SCHEMA)
-
-
-def _done_steps(wh: Warehouse, run_id: str) -> set[str]:
-    if not wh.exists(PROGRESS_TABLE):
-        return set()
-    rows = wh.read(PROGRESS_TABLE).where(F.col("run_id") == run_id).select("step").distinct()
-    return {r[0] for r in rows.collect()}
-
-
-def _mark(wh: Warehouse, run_id: str, start: str, end: str, step: str, days: list[str] | None = None) -> None:
-    """Record a finished step and each day it wrote (one small append)."""
-    wh.ensure_table(PROGRESS_TABLE, _progress_schema(), partitioned=False)
-    now = dt.datetime.now(dt.timezone.utc).isoformat()
-    rows = [(run_id, start, end, step, day, now) for day in (days or [None])]
-    wh.spark.createDataFrame(rows, PROGRESS_SCHEMA).write.insertInto(wh.name(PROGRESS_TABLE), overwrite=False)
-
-
-def unfinished_run(wh: Warehouse, start: str, end: str) -> str | None:
-    """The latest run of this range, if it has no completion record.
-
-    A run that stopped before a later one finished is not taken up again: its
-    steps may rest on feeds that have changed since.
-    """
-    if not wh.exists(PROGRESS_TABLE):
-        return None
-    log = wh.read(PROGRESS_TABLE).where(
-        (F.col("first_day") == start) & (F.col("last_day") == end)
-    )
-    runs = log.groupBy("run_id").agg(
-        F.max("finished_at").alias("at"),
-        F.max(F.when(F.col("step") == "_done", 1)).alias("done"),
-    )
-    latest = runs.orderBy(F.col("at").desc()).first()
-    return latest["run_id"] if latest and latest["done"] is None else None
+def run_log(wh: Warehouse) -> RunLog:
+    return RunLog(wh.spark, f"{wh.root}/refresh_runs")
 
 
 def check_inputs(src: Sources, start: str, end: str, allow_snapshot_conflicts: bool) -> None:
@@ -116,109 +78,145 @@ def refresh(
     start: str | None = None,
     end: str | None = None,
     allow_snapshot_conflicts: bool = False,
-    run_id: str | None = None,
+    run: Run | None = None,
     after_step: Callable[[str], None] | None = None,
+    feeds: Sources | None = None,
 ) -> DataFrame:
     """Rebuild the warehouse for ``start``..``end`` (default: yesterday).
 
     Returns one row per rebuilt table and day with that day's row count after
     the run (0 for a day left empty). ``after_step`` is called with each
-    finished step's name (progress reporting).
+    finished step's name (progress reporting). ``run`` continues an earlier run of the
+    same days. ``feeds`` replaces the tables of ``source`` as input.
     """
     start = validate_day(start) if start is not None else yesterday()
     end = validate_day(end) if end is not None else start
     if end < start:
         raise ValueError(f"end day {end} is before start day {start}")
-    days = day_range(start, end)
-    src = Sources(spark, source)
+    src = feeds or Sources(spark, source)
     wh = warehouse or Warehouse.for_source(spark, source)
     check_inputs(src, start, end, allow_snapshot_conflicts)
+    run = run or run_log(wh).new_run(start, end)
+    with run.attempt() as mine:
+        if mine:
+            tail = _rebuild(wh, src, source, run, after_step or (lambda step: None))
+    if not mine:  # somebody else has just continued that run
+        return refresh(spark, source, wh, start, end, allow_snapshot_conflicts, after_step=after_step, feeds=feeds)
+    days = day_range(start, end)
+    counts = [
+        wh.day_counts(t, days if t in REFRESHED_TABLES[:4] else tail) for t in REFRESHED_TABLES
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
 
-    run_id = run_id or uuid.uuid4().hex
-    done = _done_steps(wh, run_id)
-    lk = Lookups.from_sources(src)
 
-    def step(name: str, action: Callable[[], None], written: list[str] | None = None) -> None:
+def _rebuild(wh: Warehouse, src: Sources, source: str, run: Run, after_step: Callable[[str], None]) -> list[str]:
+    """Take all steps that ``run`` has not finished; returns the days of the tables that depend on earlier days."""
+    start, end = run.first_day, run.last_day
+    days, lk = day_range(start, end), Lookups.from_sources(src)
+    for table in REFRESHED_TABLES:
+        wh.ensure_table(table, getattr(schemas, table.upper()))
+    wh.finish_release()
+    own = wh.snapshot(REFRESHED_TABLES)
+    done = run.steps()
+    for table, record in done.items():
+        if record.get("places"):
+            own.changes[table] = record["places"]
+
+    def step(name: str, action: Callable[[], object], written: list[str] | None = None) -> None:
         if name not in done:
             action()
-            _mark(wh, run_id, start, end, name, written)
-        if after_step is not None:
-            after_step(name)
+            run.record(name, written, places=own.changes.get(name, {}))
+        after_step(name)
 
-    step("calendar", lambda: wh.replace(dims.calendar_for(src.orders), "dim_calendar", schemas.DIM_CALENDAR))
-    step("fact_orders", lambda: wh.overwrite_days(
+    step("fact_orders", lambda: own.overwrite_days(
         facts.fact_orders(read_days(src.orders, start, end), read_days(src.deliveries, start, end),
                           lk.city, lk.terminal, lk.delivery_type),
         "fact_orders", schemas.FACT_ORDERS, days), days)
-    step("fact_order_promotions", lambda: wh.overwrite_days(
+    step("fact_order_promotions", lambda: own.overwrite_days(
         facts.fact_order_promotions(read_days(src.platform_promotions, start, end),
                                     read_days(src.merchant_promotions, start, end), lk.promotion),
         "fact_order_promotions", schemas.FACT_ORDER_PROMOTIONS, days), days)
-    step("merchant_snapshot", lambda: wh.overwrite_days(
+    step("merchant_snapshot", lambda: own.overwrite_days(
         facts.merchant_snapshot(read_days(src.merchants, start, end), lk.city),
         "merchant_snapshot", schemas.MERCHANT_SNAPSHOT, days), days)
-    step("user_snapshot", lambda: wh.overwrite_days(
+    step("user_snapshot", lambda: own.overwrite_days(
         facts.user_snapshot(read_days(src.users, start, end)),
         "user_snapshot", schemas.USER_SNAPSHOT, days), days)
 
     # Every loaded day from the first rebuilt one on.
-    loaded = _stored_days(wh, "fact_orders")
-    tail = sorted({d for d in loaded if d >= start} | set(days))
+    tail = sorted({d for d in _stored_days(own, "fact_orders") if d >= start} | set(days))
     last = tail[-1]
     feed_days = {r[0] for r in read_days(src.orders, "00010101", last).select("day_id").distinct().collect()}
 
     def first_purchases_step() -> None:
         # Customers known before: from stored days, and from the feed for days never loaded.
-        wh.ensure_table("first_purchases", schemas.FIRST_PURCHASES)
-        earlier = {d for d in feed_days if d < start} - _stored_days(wh, "first_purchases")
-        known = wh.read("first_purchases").where(F.col("day_id") < start).select("user_id")
-        if earlier:
+        stored = _stored_days(own, "first_purchases")
+        known = own.read("first_purchases", {d for d in stored if d < start}).select("user_id")
+        if earlier := {d for d in feed_days if d < start} - stored:
             known = known.union(src.orders.where(F.col("day_id").isin(sorted(earlier))).select("user_id"))
         orders = read_days(src.orders, start, last)
-        wh.overwrite_days(facts.first_purchases(orders, known), "first_purchases",
-                          schemas.FIRST_PURCHASES, tail)
+        own.overwrite_days(facts.first_purchases(orders, known), "first_purchases",
+                           schemas.FIRST_PURCHASES, tail)
 
     def order_detail_step() -> None:
-        promos = wh.read("fact_order_promotions", tail)
+        promos = own.read("fact_order_promotions", tail)
         detail = facts.order_detail(
-            wh.read("fact_orders", tail),
-            wh.read("merchant_snapshot", tail),
-            wh.read("user_snapshot", tail),
+            own.read("fact_orders", tail),
+            own.read("merchant_snapshot", tail),
+            own.read("user_snapshot", tail),
             facts.typed_order_subsidies(promos),
-            wh.read("first_purchases", tail),
+            own.read("first_purchases", tail),
             lk.customer_type,
         )
-        wh.overwrite_days(detail, "order_detail", schemas.ORDER_DETAIL, tail)
+        own.overwrite_days(detail, "order_detail", schemas.ORDER_DETAIL, tail)
 
     def merchant_report_step() -> None:
         # Running counts also need the days never loaded; those come from the feed and are not stored.
-        wh.ensure_table("merchant_report", schemas.MERCHANT_REPORT)
-        earlier = {d for d in feed_days if d < start} - _stored_days(wh, "merchant_report")
+        stored = _stored_days(own, "merchant_report")
+        earlier = {d for d in feed_days if d < start} - stored
         between = {d for d in feed_days if d > start} - set(tail)
-        history = wh.read("merchant_report").where(F.col("day_id") < start)
-        detail = wh.read("order_detail", tail)
+        history = own.read("merchant_report", {d for d in stored if d < start})
+        detail = own.read("order_detail", tail)
         if earlier:
-            unloaded = order_detail_frame(spark, source).where(F.col("day_id").isin(sorted(earlier)))
+            unloaded = order_detail_frame(wh.spark, source).where(F.col("day_id").isin(sorted(earlier)))
             history = history.unionByName(reports.merchant_report(unloaded))
         if between:
-            unloaded = order_detail_frame(spark, source).where(F.col("day_id").isin(sorted(between)))
+            unloaded = order_detail_frame(wh.spark, source).where(F.col("day_id").isin(sorted(between)))
             detail = detail.unionByName(unloaded)
         report = reports.merchant_report(detail, history, start)
-        wh.overwrite_days(report, "merchant_report", schemas.MERCHANT_REPORT, tail)
+        own.overwrite_days(report, "merchant_report", schemas.MERCHANT_REPORT, tail)
 
     step("first_purchases", first_purchases_step, tail)
     step("order_detail", order_detail_step, tail)
     step("merchant_report", merchant_report_step, tail)
+    step("release", lambda: wh.release(own.changes, run.run_id))
+    step("calendar", lambda: wh.replace(dims.calendar_for(src.orders), "dim_calendar", schemas.DIM_CALENDAR))
     step("views", lambda: publish_overviews(wh))
-    _mark(wh, run_id, start, end, "_done")
+    run.record(DONE)
+    return tail
 
-    counts = [
-        wh.day_counts(t, days if t in REFRESHED_TABLES[:4] else tail) for t in REFRESHED_TABLES
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+
+def undo_refresh(wh: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Take all refreshed tables back together to what they held before a refresh, by default the latest.
+
+    Returns the rows of each table and day before and after, for days that hold any in either. The
+    feeds are not read. Fails with nothing changed if the earlier rows are no longer kept.
+    """
+    def counts() -> DataFrame:
+        parts = [
+            wh.snapshot([t]).read(t).groupBy("day_id").agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(t).alias("table_name"), "day_id", "n") for t in REFRESHED_TABLES
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+    wrong = counts()  # planned here: its folders are fixed and stay on storage
+    wh.undo_release(run_id)
+    after = counts().withColumnRenamed("n", "row_count")
+    both = wrong.withColumnRenamed("n", "wrong_row_count").join(after, ["table_name", "day_id"], "full")
+    return both.select("table_name", "day_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("wrong_row_count", "row_count")])
 
 
 def _stored_days(wh: Warehouse, table: str) -> set[str]:
@@ -234,12 +232,12 @@ def resume_refresh(
     end: str | None = None,
     allow_snapshot_conflicts: bool = False,
 ) -> DataFrame:
-    """Finish the latest stopped run of this range (or run it afresh)."""
+    """Finish the latest run of this range if it has stopped part-way; else run it afresh."""
     start = validate_day(start) if start is not None else yesterday()
     end = validate_day(end) if end is not None else start
     wh = warehouse or Warehouse.for_source(spark, source)
-    run_id = unfinished_run(wh, start, end)
-    return refresh(spark, source, wh, start, end, allow_snapshot_conflicts, run_id=run_id)
+    run = run_log(wh).open_run(start, end)
+    return refresh(spark, source, wh, start, end, allow_snapshot_conflicts, run=run)
 
 
 def feed_day_bounds(spark: SparkSession, source: str) -> tuple[str, str]:

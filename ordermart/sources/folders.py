@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+from uuid import uuid4
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# A local folder, unlike a cluster's storage, looks for an existing file before it renames.
+_publishing = threading.Lock()
+
 
 def _open(spark: SparkSession, path: str):
     context = spark.sparkContext
@@ -34,3 +41,40 @@ def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; its appearance is a single step for every reader."""
     handle, storage = _open(spark, path)
     storage.create(handle, True).close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    handle, storage = _open(spark, path)
+    return storage.exists(handle)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's text."""
+    handle, storage = _open(spark, path)
+    stream = storage.open(handle)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that is complete as soon as it appears; False if ``path`` is taken."""
+    draft, storage = _open(spark, f"{path}.{uuid4().hex}.draft")
+    stream = storage.create(draft, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    keep_existing = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    target = hadoop.Path(path)
+    files = hadoop.FileContext.getFileContext(storage.getUri(), context._jsc.hadoopConfiguration())
+    try:
+        with _publishing:
+            files.rename(draft, target, keep_existing)
+    except Py4JJavaError:
+        storage.delete(draft, False)
+        if storage.exists(target):
+            return False
+        raise
+    return True

@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from ordermart.sources import folders
 FORMAT = "orc"
 # Marks a folder whose rows are complete and belong to the table.
 COMMITTED = "_COMMITTED"
+UNDONE = "undone: "  # begins the note of a release that takes back another one
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _IDENT_OK = set("abcdefghijklmnopqrstuvwxyz0123456789_")
 
@@ -130,21 +132,107 @@ class Warehouse:
             text = str(exc)
             if "FileNotFound" not in text and "PATH_NOT_FOUND" not in text and "does not exist" not in text:
                 raise
-        latest = {}
+        self._point_partitions(table, self.places(table))
+
+    # ------------------------------------------------------------ releases
+    def places(self, table: str) -> dict[str, str]:
+        """The folder of each partition, as the latest release and the writes since then have it."""
+        release = self.latest_release()
+        current = dict(release["after"].get(table, {})) if release else {}
         for write in self._committed_writes(table):
-            for name, _, _ in folders.children(self.spark, write):
-                if "=" in name:
-                    latest[name] = f"{write}/{name}"
-        self._point_partitions(table, latest)
+            entries = {name: changed for name, _, changed in folders.children(self.spark, write)}
+            if release is None or entries[COMMITTED] > release["at"]:
+                current |= {name: f"{write}/{name}" for name in entries if "=" in name}
+        return current
+
+    def _releases(self) -> list[tuple[str, int]]:
+        """Paths of the release files and when they appeared, oldest first."""
+        found = folders.children(self.spark, f"{self.root}/releases")
+        return sorted((f"{self.root}/releases/{name}", at) for name, _, at in found if name.endswith(".json"))
+
+    def _release(self, path: str, at: int) -> dict:
+        return json.loads(folders.read_text(self.spark, path)) | {"at": at}
+
+    def latest_release(self) -> dict | None:
+        """The last switch of several tables at once, with all places before and after it."""
+        found = self._releases()
+        return self._release(*found[-1]) if found else None
+
+    def snapshot(self, tables: Iterable[str]) -> Snapshot:
+        """The tables as they are together at this moment; later changes don't show in it."""
+        tables = list(tables)
+        while True:
+            before = self._releases()
+            base = {table: self.places(table) for table in tables}
+            if before == self._releases():  # else a release came in between
+                return Snapshot(self.spark, self.database, self.root, base)
+
+    def release(self, changes: dict[str, dict[str, str]], note: str) -> None:
+        """Switch partitions of several tables to new folders, for all ``snapshot`` readers in one step.
+
+        The step is the appearance of one file. The catalog follows partition by partition;
+        ``finish_release`` completes that after a stop. Do not write these tables by other
+        means at the same moment.
+        """
+        while True:
+            number = len(self._releases())
+            before = {table: self.places(table) for table in changes}
+            after = {table: before[table] | places for table, places in changes.items()}
+            others = (self.latest_release() or {"after": {}})["after"]
+            kept = {table: self.places(table) for table in others if table not in changes}
+            text = json.dumps({"note": note, "before": kept | before, "after": kept | after})
+            if folders.publish_text(self.spark, f"{self.root}/releases/{number:08d}.json", text):
+                break
+        self.finish_release()
+
+    def finish_release(self) -> None:
+        """Make the catalog agree with the latest release."""
+        release = self.latest_release()
+        for table, after in (release["after"] if release else {}).items():
+            before, current = release["before"].get(table, {}), self.places(table)
+            changed = {n: p for n, p in after.items() if before.get(n) != p and current[n] == p}
+            self._point_partitions(table, changed)
+
+    def undo_release(self, note: str | None = None) -> None:
+        """Take all tables back to what they held before the release with this note, by default the latest.
+
+        Nothing is written again: the tables return to their earlier folders. Raises
+        ``ValueError``, with nothing changed, if one of those is gone. After a stop, call it
+        again with the same note.
+        """
+        found = [self._release(*r) for r in self._releases()]
+        undone = {r["note"].removeprefix(UNDONE) for r in found if r["note"].startswith(UNDONE)}
+        if note is not None and note in undone:
+            self.finish_release()
+            return
+        able = [r for r in found if not r["note"].startswith(UNDONE) and r["note"] not in undone and note in (None, r["note"])]
+        if not able:
+            raise ValueError("there is no such release to undo")
+        target = able[-1]
+        earlier = {}
+        for table, after in target["after"].items():
+            places = dict(target["before"].get(table, {}))
+            if places == after:
+                continue
+            if missing := [p for p in places.values() if not folders.exists(self.spark, p)]:
+                raise ValueError(f"earlier rows are no longer kept: {missing[0]}")
+            added = (set(after) | set(self.places(table))) - set(places)
+            if added:
+                empty = self._new_write(table)
+                for name in added:
+                    folders.make_folder(self.spark, f"{empty}/{name}")
+                    places[name] = f"{empty}/{name}"
+            earlier[table] = places
+        self.release(earlier, UNDONE + target["note"])
 
     # ------------------------------------------------------------ writes
     def _new_write(self, table: str, note: str = "") -> str:
         """A folder for one write; names sort by time."""
         now = dt.datetime.now(dt.timezone.utc)
-        return f"{self.location(table)}/write-{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}{note}"
+        return f"{self.location(table)}/write={now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}{note}"
 
     def _committed_writes(self, table: str) -> list[str]:
-        found = folders.matching(self.spark, f"{self.location(table)}/write-*/{COMMITTED}")
+        found = folders.matching(self.spark, f"{self.location(table)}/write=*/{COMMITTED}")
         return [path.removesuffix(f"/{COMMITTED}") for path in found]
 
     def replaced_folders(self, table: str, retention: dt.timedelta) -> list[str]:
@@ -155,20 +243,24 @@ class Warehouse:
         longest write. Nothing is deleted here.
         """
         limit = (dt.datetime.now(dt.timezone.utc) - retention).timestamp() * 1000
-        root = self.location(table)
-        expired, current = [], {}
-        for write, _, changed in sorted(folders.children(self.spark, root)):
-            if not write.startswith("write-"):
-                continue
-            entries = {name: at for name, _, at in folders.children(self.spark, f"{root}/{write}")}
-            if COMMITTED not in entries:
-                expired += [f"{root}/{write}"] if changed < limit else []
-                continue
-            for name in (n for n in entries if "=" in n):
-                if name in current and entries[COMMITTED] < limit:
-                    expired.append(current[name])
-                current[name] = f"{root}/{write}/{name}"
-        return sorted(expired)
+        root, used = self.location(table), set(self.places(table).values())
+        events = [(at, self._release(path, at)["after"].get(table, {})) for path, at in self._releases()]
+        never_used = set()
+        for write, _, changed in folders.children(self.spark, root):
+            if write.startswith("write="):
+                entries = {name: at for name, _, at in folders.children(self.spark, f"{root}/{write}")}
+                parts = {name: f"{root}/{write}/{name}" for name in entries if "=" in name}
+                if COMMITTED in entries:
+                    events.append((entries[COMMITTED], parts))
+                elif changed < limit:
+                    never_used |= set(parts.values())
+        left: dict[str, float] = {}
+        current: dict[str, str] = {}
+        for at, parts in sorted(events, key=lambda e: e[0]):
+            never_used -= set(parts.values())
+            left |= {current[n]: at for n, p in parts.items() if n in current and current[n] != p}
+            current |= parts
+        return sorted({p for p, at in left.items() if at < limit and p not in used} | never_used)
 
     def partition_folders(self, table: str) -> list[str]:
         """Names of the table's partitions, such as ``day_id=20180429``."""
@@ -199,8 +291,12 @@ class Warehouse:
         written = {name for name, _, _ in folders.children(self.spark, target) if "=" in name}
         for name in set(emptied) - written:
             folders.make_folder(self.spark, f"{target}/{name}")
-        folders.make_marker(self.spark, f"{target}/{COMMITTED}")
-        self._point_partitions(table, {name: f"{target}/{name}" for name in written | set(emptied)})
+        self._switch(table, target, {name: f"{target}/{name}" for name in written | set(emptied)})
+
+    def _switch(self, table: str, write: str, places: dict[str, str]) -> None:
+        """Make a finished write part of the table."""
+        folders.make_marker(self.spark, f"{write}/{COMMITTED}")
+        self._point_partitions(table, places)
 
     def read(
         self, table: str, days: Iterable[str] | None = None, schema: StructType | None = None
@@ -333,6 +429,38 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {query}")
 
 
+@dataclass(frozen=True)
+class Snapshot(Warehouse):
+    """Stored tables as they were at one moment, and what a run has written since, seen by that run alone.
+
+    Tables must exist in the catalog. ``changes`` has the new folders, ready for ``Warehouse.release``.
+    """
+
+    base: dict[str, dict[str, str]]
+    changes: dict[str, dict[str, str]] = field(default_factory=dict)
+
+    def places(self, table: str) -> dict[str, str]:
+        return self.base[table] | self.changes.get(table, {})
+
+    def partition_folders(self, table: str) -> list[str]:
+        return sorted(self.places(table))
+
+    def _switch(self, table: str, write: str, places: dict[str, str]) -> None:
+        self.changes.setdefault(table, {}).update(places)
+
+    def read(self, table: str, days: Iterable[str] | None = None, schema: StructType | None = None) -> DataFrame:
+        """As ``Warehouse.read``; only the folders of ``days`` are looked at."""
+        declared = self.spark.table(self.name(table)).schema
+        wanted = None if days is None else {f"day_id={d}" for d in days}
+        chosen = [p for n, p in sorted(self.places(table).items()) if wanted is None or n in wanted]
+        if chosen:
+            reader = self.spark.read.schema(StructType([*declared.fields]).add("write", "string"))
+            df = reader.format(FORMAT).option("basePath", self.location(table)).load(chosen)
+        else:
+            df = self.spark.createDataFrame([], declared)
+        return df.select(*(schema or declared).fieldNames())
+
+
 def save_table(df: DataFrame, table: str, mode: str, format: str = FORMAT) -> None:
     """Save a whole table by ``overwrite``, ``append`` or ``error`` (fail if it exists)."""
     if mode not in ("overwrite", "append", "error", "errorifexists", "ignore"):

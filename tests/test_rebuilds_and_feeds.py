@@ -7,8 +7,8 @@ import os
 import pytest
 
 from ordermart import schemas
-from ordermart.jobs import build, refresh
-from ordermart.sources import jdbc
+from ordermart.jobs import build, progress, refresh
+from ordermart.sources import folders, jdbc
 from ordermart.sources.sinks import Warehouse
 from ordermart.sources.tables import Sources
 from ordermart.streaming import jobs as streams
@@ -43,12 +43,30 @@ def test_a_full_rebuild_drops_days_that_a_corrected_feed_lacks(spark, tmp_path):
 
 
 def test_only_the_latest_run_of_a_range_is_resumed(spark, tmp_path):
-    wh = _warehouse(spark, tmp_path, "progress")
-    wh.ensure_database()
-    refresh._mark(wh, "stopped", "20180429", "20180501", "fact_orders")
-    assert refresh.unfinished_run(wh, "20180429", "20180501") == "stopped"
-    refresh._mark(wh, "finished", "20180429", "20180501", "_done")
-    assert refresh.unfinished_run(wh, "20180429", "20180501") is None
+    log = refresh.run_log(_warehouse(spark, tmp_path, "progress"))
+    days = ("20180429", "20180501")
+    assert log.open_run(*days) is None
+    stopped = log.new_run(*days)
+    with stopped.attempt() as mine:
+        assert mine and log.open_run(*days) is None  # still at work
+        stopped.record("fact_orders", ["20180429"], places={})
+    assert log.open_run(*days) == stopped and stopped.steps()["fact_orders"]["days"] == ["20180429"]
+    finished = log.new_run(*days)
+    finished.record(progress.DONE)
+    assert log.open_run(*days) is None
+
+
+def test_an_attempt_that_died_is_taken_over_once(spark, tmp_path, monkeypatch):
+    log = refresh.run_log(_warehouse(spark, tmp_path, "dead"))
+    run = log.new_run("20180429", "20180429")
+    folders.make_marker(spark, f"{run.folder}/attempt-0")
+    folders.make_marker(spark, f"{run.folder}/working-0")
+    assert log.open_run("20180429", "20180429") is None
+    monkeypatch.setattr(progress, "DEAD_AFTER", -5)
+    assert log.open_run("20180429", "20180429") == run
+    monkeypatch.setattr(progress.Run, "_names", lambda self: {"attempt-0": 0})
+    with run.attempt() as first, run.attempt() as second:
+        assert (first, second) == (True, False)
 
 
 def test_addresses_name_one_database_from_every_folder(spark, tmp_path, monkeypatch):

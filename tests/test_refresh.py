@@ -97,9 +97,9 @@ def test_resume_after_stop_equals_uninterrupted(spark, scratch, golden, backfill
 
     with pytest.raises(Stop):
         rf.refresh(spark, golden, wh, DAYS[0], DAYS[-1], after_step=stop_at)
-    assert rf.unfinished_run(wh, DAYS[0], DAYS[-1]) is not None
+    assert rf.run_log(wh).open_run(DAYS[0], DAYS[-1]) is not None
     rf.resume_refresh(spark, golden, wh, DAYS[0], DAYS[-1])
-    assert rf.unfinished_run(wh, DAYS[0], DAYS[-1]) is None
+    assert rf.run_log(wh).open_run(DAYS[0], DAYS[-1]) is None
     assert snapshot(wh) == snapshot(backfilled[0])
 
 
@@ -173,7 +173,7 @@ def test_landing_counts_sum_to_feed_sizes(spark, scratch):
 
 def test_progress_is_recorded_per_table_and_day(backfilled):
     wh, _ = backfilled
-    log = wh.read(rf.PROGRESS_TABLE)
+    log = rf.run_log(wh).records()
     days = {(r.step, r.day_id) for r in log.collect()}
     for table in rf.REFRESHED_TABLES:
         for day in DAYS:
