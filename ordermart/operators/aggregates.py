@@ -108,3 +108,61 @@ def overview_rollup(overview: DataFrame, measures: list[Column]) -> DataFrame:
         level_of("platform_id", "terminal_id").alias("channel_level"),
         *measures,
     )
+
+
+FEES = ["charge_fee", "original_fee", "actual_fee"]
+
+
+def exact_overview_rollup(overview: DataFrame) -> DataFrame:
+    """Exact orders, distinct buyers and money of every geography x channel level, per period.
+
+    Each overview row is sent on twice, once under its order and once under its buyer, never once for each
+    level. An order or buyer counts in each place it occurs at. Only those that occur in several places would
+    count repeatedly in the levels above, so they bring a deduction for each repetition. The levels are
+    then added up from the few rows of the finest level.
+    """
+    kinds = dict(overview.dtypes)
+    no_fees = [F.lit(None).cast(MONEY).alias(c) for c in FEES]
+    ids = overview.select("period_id", F.struct(*LEVEL_COLUMNS).alias("place"), F.inline(F.array(
+        F.struct(F.lit(True).alias("is_order"), F.col("order_num").alias("id"), *FEES),
+        F.struct(F.lit(False).alias("is_order"), F.col("user_num").alias("id"), *no_fees),
+    ))).where("is_order OR id IS NOT NULL")
+    visits = ids.groupBy("period_id", "is_order", "id", "place").agg(*[money_sum(F.col(c)).alias(c) for c in FEES])
+    by_id = visits.groupBy("period_id", "is_order", "id").agg(F.collect_list(F.struct("place", *FEES)).alias("visits"))
+
+    # Plain SQL text: nested lambdas built column by column take seconds to assemble.
+    def entry(place: str, geo: int, channel: int, more: str = "") -> str:
+        """A place with the columns below its levels rolled up."""
+        kept = {*GEO_LEVELS[geo], *CHANNEL_LEVELS[channel]}
+        columns = [f"'{c}', " + (f"{place}.{c}" if c in kept else f"CAST(NULL AS {kinds[c]})") for c in LEVEL_COLUMNS]
+        return f"named_struct('geo_level', {geo}, 'channel_level', {channel}, 'place', named_struct({', '.join(columns)}){more})"
+
+    def repetition(geo: int, channel: int) -> str:
+        """Minus one where an earlier visit was at the same place of this level, else NULL."""
+        same = " AND ".join(f"e.place.{c} <=> v.place.{c}" for c in (*GEO_LEVELS[geo], *CHANNEL_LEVELS[channel])) or "true"
+        no_fees = "".join(f", '{c}', CAST(NULL AS {MONEY.simpleString()})" for c in FEES)
+        return entry("v.place", geo, channel, f", 'n', IF(exists(slice(visits, 1, i), e -> {same}), -1L, NULL){no_fees}")
+
+    levels = list(product(range(3), range(3)))
+    fees = "".join(f", '{c}', v.{c}" for c in FEES)
+    finest = f"transform(visits, v -> {entry('v.place', 2, 2, ', \'n\', 1L' + fees)})"
+    repeated = f"flatten(transform(visits, (v, i) -> array({', '.join(repetition(*level) for level in levels[:-1])})))"
+    parts = by_id.selectExpr(
+        "period_id", "is_order", "id",
+        f"inline(IF(size(visits) = 1, {finest}, concat({finest}, filter({repeated}, r -> r.n IS NOT NULL))))",
+    )
+    keys, sums = ["period_id", "geo_level", "channel_level", "place"], ["order_num", "user_num"]
+    small = parts.groupBy(*keys).agg(
+        F.sum(F.when(F.col("is_order") & F.col("id").isNotNull(), F.col("n"))).alias("order_num"),
+        F.sum(F.when(~F.col("is_order"), F.col("n"))).alias("user_num"),
+        *[money_sum(F.col(c)).alias(c) for c in FEES],
+    )
+    spread = small.selectExpr(
+        "period_id", *sums, *FEES,
+        f"inline(IF(geo_level = 2 AND channel_level = 2, array({', '.join(entry('place', *level) for level in levels)}), "
+        "array(struct(geo_level, channel_level, place))))",
+    )
+    return spread.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in sums],
+        *[money_sum(F.col(c)).alias(c) for c in FEES],
+    ).select("period_id", "geo_level", "channel_level", "place.*", *sums, *FEES)

@@ -29,17 +29,30 @@ def _is(status: int) -> Column:
 
 
 def daily_kpis(detail: DataFrame) -> DataFrame:
-    """Headline figures per day from the wide table."""
+    """Headline figures per day from the wide table.
+
+    Every row is sent on twice, under its order and under its buyer; each of those then counts
+    once a day.
+    """
     done = _is(COMPLETED)
-    return detail.groupBy("day_id").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct(F.when(done, F.col("order_id"))).alias("completed"),
-        F.count_distinct(F.when(_is(CANCELLED_BY_USER), F.col("order_id"))).alias("cancelled"),
-        F.count_distinct("user_id").alias("buyers"),
-        F.count_distinct(F.when(F.col("new_old_id") == 1, F.col("user_id"))).alias("new_buyers"),
-        F.coalesce(money_sum(F.when(done, F.col("fee"))), _zero()).alias("gross"),
-        F.coalesce(money_sum(F.when(done, F.col("plat_charge_fee"))), _zero()).alias("platform_subsidy"),
-        F.coalesce(money_sum(F.when(done, F.col("poi_charge_fee"))), _zero()).alias("merchant_subsidy"),
+    fees = {"gross": "fee", "platform_subsidy": "plat_charge_fee", "merchant_subsidy": "poi_charge_fee"}
+    paid = [F.when(done, F.col(c)).alias(name) for name, c in fees.items()]
+    unpaid = [F.lit(None).cast(MONEY).alias(name) for name in fees]
+    ids = detail.select("day_id", F.inline(F.array(
+        F.struct(F.lit(True).alias("is_order"), F.col("order_id").alias("id"), done.alias("a"), _is(CANCELLED_BY_USER).alias("b"), *paid),
+        F.struct(F.lit(False).alias("is_order"), F.col("user_id").alias("id"), (F.col("new_old_id") == 1).alias("a"), F.lit(False).alias("b"), *unpaid),
+    ))).where("is_order OR id IS NOT NULL")
+    once = ids.groupBy("day_id", "is_order", "id").agg(
+        F.max("a").alias("a"), F.max("b").alias("b"), *[money_sum(F.col(name)).alias(name) for name in fees]
+    )
+    known, is_order = F.col("id").isNotNull(), F.col("is_order")
+    return once.groupBy("day_id").agg(
+        F.count_if(known & is_order).alias("orders"),
+        F.count_if(known & is_order & F.col("a")).alias("completed"),
+        F.count_if(known & is_order & F.col("b")).alias("cancelled"),
+        F.count_if(~is_order).alias("buyers"),
+        F.count_if(~is_order & F.col("a")).alias("new_buyers"),
+        *[F.coalesce(money_sum(F.col(name)), _zero()).alias(name) for name in fees],
     ).withColumn("cancel_rate", F.col("cancelled") / F.col("orders"))
 
 

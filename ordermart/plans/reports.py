@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions.dates import day_number, month_id, week_id
-from ordermart.operators.aggregates import merchant_daily, money_sum, overview_rollup
+from ordermart.operators.aggregates import exact_overview_rollup, merchant_daily, money_sum
 from ordermart.operators.joins import with_calendar
 from ordermart.operators.projections import completed, conform
 from ordermart.operators.windows import running_sum
@@ -152,15 +152,7 @@ def overview_rows_for_rollup(
 
 def rollup(overview_rows: DataFrame) -> DataFrame:
     """Exact orders, distinct buyers and money at every level, per period."""
-    measures = [
-        F.count_distinct("order_num").alias("order_num"),
-        F.count_distinct("user_num").alias("user_num"),
-        money_sum(F.col("charge_fee")).alias("charge_fee"),
-        money_sum(F.col("original_fee")).alias("original_fee"),
-        money_sum(F.col("actual_fee")).alias("actual_fee"),
-    ]
-    out = overview_rollup(overview_rows, measures)
-    return out.select(
+    return exact_overview_rollup(overview_rows).select(
         *ROLLUP_COLUMNS, "order_num", "user_num", "charge_fee", "original_fee", "actual_fee"
     )
 

@@ -56,7 +56,7 @@ def test_first_purchase_uses_partial_aggregation(spark):
     assert "partial_min" in text
 
 
-def test_rollup_counts_from_rows_in_one_pass(spark):
+def test_rollup_copies_no_order_row_per_level(spark):
     detail = build.order_detail_frame(spark, sf_dir("sf0.001"))
     text = plan(reports.rollup(reports.overview_rows_for_rollup(detail, "day")))
-    assert "Expand" in text
+    assert "Expand" not in text
