@@ -30,11 +30,12 @@ from ordermart.jobs.build import order_detail_frame
 from ordermart.jobs.progress import DONE, Run, RunLog
 from ordermart.jobs.views import publish_overviews
 from ordermart.plans import audits, facts, reports
+from ordermart.plans.comparison import changed_rows
 from ordermart.plans import dimensions as dims
 from ordermart.plans.facts import Lookups
 from ordermart.operators.joins import unseen_users
 from ordermart.operators.projections import conform
-from ordermart.sources.sinks import Warehouse
+from ordermart.sources.sinks import Snapshot, Warehouse
 from ordermart.sources.tables import Sources, read_days
 
 REFRESHED_TABLES = (
@@ -81,13 +82,15 @@ def refresh(
     run: Run | None = None,
     after_step: Callable[[str], None] | None = None,
     feeds: Sources | None = None,
+    before_release: Callable[[Snapshot], None] | None = None,
 ) -> DataFrame:
     """Rebuild the warehouse for ``start``..``end`` (default: yesterday).
 
     Returns one row per rebuilt table and day with that day's row count after
     the run (0 for a day left empty). ``after_step`` is called with each
     finished step's name (progress reporting). ``run`` continues an earlier run of the
-    same days. ``feeds`` replaces the tables of ``source`` as input.
+    same days. ``feeds`` replaces the tables of ``source`` as input. ``before_release`` may look at
+    the finished tables, and take changes back, before readers see them.
     """
     start = validate_day(start) if start is not None else yesterday()
     end = validate_day(end) if end is not None else start
@@ -99,9 +102,9 @@ def refresh(
     run = run or run_log(wh).new_run(start, end)
     with run.attempt() as mine:
         if mine:
-            tail = _rebuild(wh, src, source, run, after_step or (lambda step: None))
+            tail = _rebuild(wh, src, source, run, after_step or (lambda step: None), before_release)
     if not mine:  # somebody else has just continued that run
-        return refresh(spark, source, wh, start, end, allow_snapshot_conflicts, after_step=after_step, feeds=feeds)
+        return refresh(spark, source, wh, start, end, allow_snapshot_conflicts, None, after_step, feeds, before_release)
     days = day_range(start, end)
     counts = [
         wh.day_counts(t, days if t in REFRESHED_TABLES[:4] else tail) for t in REFRESHED_TABLES
@@ -112,7 +115,10 @@ def refresh(
     return out
 
 
-def _rebuild(wh: Warehouse, src: Sources, source: str, run: Run, after_step: Callable[[str], None]) -> list[str]:
+def _rebuild(
+    wh: Warehouse, src: Sources, source: str, run: Run, after_step: Callable[[str], None],
+    before_release: Callable[[Snapshot], None] | None,
+) -> list[str]:
     """Take all steps that ``run`` has not finished; returns the days of the tables that depend on earlier days."""
     start, end = run.first_day, run.last_day
     days, lk = day_range(start, end), Lookups.from_sources(src)
@@ -192,6 +198,8 @@ def _rebuild(wh: Warehouse, src: Sources, source: str, run: Run, after_step: Cal
     step("first_purchases", first_purchases_step, tail)
     step("order_detail", order_detail_step, tail)
     step("merchant_report", merchant_report_step, tail)
+    if before_release is not None and "release" not in done:
+        before_release(own)
     step("release", lambda: wh.release(own.changes, run.run_id))
     step("calendar", lambda: wh.replace(dims.calendar_for(src.orders), "dim_calendar", schemas.DIM_CALENDAR))
     step("views", lambda: publish_overviews(wh))
@@ -219,6 +227,38 @@ def undo_refresh(wh: Warehouse, run_id: str | None = None) -> DataFrame:
     return both.select("table_name", "day_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("wrong_row_count", "row_count")])
 
 
+def repair_days(
+    spark: SparkSession,
+    source: str,
+    warehouse: Warehouse,
+    start: str,
+    end: str | None = None,
+    allow_snapshot_conflicts: bool = False,
+) -> DataFrame:
+    """Load days that landed after later ones, and correct every stored day that depends on them.
+
+    Days whose rows come out as they were keep their files. Returns, for each table and day that holds
+    rows before or after, how many rows were kept, removed and added.
+    """
+    found: list[tuple[str, str, int, int, int]] = []
+
+    def compare(own: Snapshot) -> None:
+        before = Snapshot(own.spark, own.database, own.root, own.base)
+        for table in REFRESHED_TABLES:
+            rebuilt = {name.removeprefix("day_id=") for name in own.changes.get(table, {})}
+            others = _stored_days(before, table) - rebuilt
+            counts = before.read(table, others).groupBy("day_id").agg(F.count(F.lit(1)).alias("kept_rows"))
+            untouched = counts.select("day_id", "kept_rows", F.lit(0).alias("removed_rows"), F.lit(0).alias("added_rows"))
+            rows = changed_rows(before.read(table, rebuilt), own.read(table, rebuilt)).unionByName(untouched).collect()  # one a day
+            found.extend((table, *row) for row in rows)
+            changed = {f"day_id={r['day_id']}" for r in rows if r["removed_rows"] or r["added_rows"]}
+            for name in set(own.changes.get(table, {})) & set(own.base[table]) - changed:
+                del own.changes[table][name]
+
+    refresh(spark, source, warehouse, start, end, allow_snapshot_conflicts, before_release=compare)
+    return spark.createDataFrame(found, "table_name string, day_id string, kept_rows long, removed_rows long, added_rows long")
+
+
 def _stored_days(wh: Warehouse, table: str) -> set[str]:
     """Days a table was written for, emptied ones included."""
     return {name.removeprefix("day_id=") for name in wh.partition_folders(table)}

@@ -89,3 +89,28 @@ def test_undoing_the_first_refresh_empties_the_tables_and_lost_rows_prevent_it(s
     assert {r["row_count"] for r in rf.undo_refresh(wh).collect()} == {0}
     with pytest.raises(ValueError, match="no such release"):
         rf.undo_refresh(wh)
+
+
+class WithoutFirstDay(Sources):
+    def table(self, name):
+        rows = super().table(name)
+        return rows.where(f"day_id <> '{DAYS[0]}'") if "day_id" in rows.columns else rows
+
+
+def test_a_late_day_corrects_later_days_and_leaves_equal_ones(spark, scratch, source, loaded):
+    wh = _warehouse(spark, scratch, "late")
+    rf.refresh(spark, source, wh, DAYS[1], DAYS[2], feeds=WithoutFirstDay(spark, source))
+    before, places = _rows(wh), {t: wh.places(t) for t in rf.REFRESHED_TABLES}
+    report = {(r["table_name"], r["day_id"]): tuple(r)[2:] for r in rf.repair_days(spark, source, wh, DAYS[0]).collect()}
+    after = _rows(wh)
+    assert after == loaded[1] and after != before
+    for (table, day), (kept, removed, added) in report.items():
+        at = wh.read(table).columns.index("day_id")
+        old, new = ([r for r in rows[table] if r[at] == day] for rows in (before, after))
+        assert (kept + removed, kept + added) == (len(old), len(new))
+        assert (removed or added) or wh.places(table)[f"day_id={day}"] == places[table][f"day_id={day}"]
+    assert report["fact_orders", DAYS[0]] == (0, 0, 3) and report["fact_orders", DAYS[1]] == (1, 0, 0)
+    assert report["merchant_report", DAYS[1]][1:] == (1, 1)  # a lifetime count grows
+    again = rf.repair_days(spark, source, wh, DAYS[0]).collect()
+    assert all(r["removed_rows"] == r["added_rows"] == 0 for r in again) and _rows(wh) == after
+
