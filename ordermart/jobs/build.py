@@ -159,4 +159,9 @@ def merchant_report_job(spark: SparkSession, source: str, warehouse: Warehouse |
     """Build and store the daily merchant report over all history."""
     _, wh = _setup(spark, source, warehouse)
     df = merchant_report_frame(spark, source)
-    return _store(wh, df, "merchant_report", schemas.MERCHANT_REPORT, None)
+    stored = _store(wh, df, "merchant_report", schemas.MERCHANT_REPORT, None)
+    if wh.exists("merchant_totals"):  # they belong to the rows just replaced; the next refresh stores new ones
+        days = [name.removeprefix("day_id=") for name in wh.partition_folders("merchant_totals")]
+        nothing = spark.createDataFrame([], schemas.MERCHANT_TOTALS)
+        wh.overwrite_days(nothing, "merchant_totals", schemas.MERCHANT_TOTALS, days)
+    return stored

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.functions.dates import day_range, validate_day, week_id_text, yesterday
+from ordermart.functions.dates import day_range, validate_day, yesterday
 from ordermart.jobs.build import order_detail_frame
 from ordermart.jobs.progress import DONE, Run, RunLog
 from ordermart.jobs.views import publish_overviews
@@ -35,6 +35,7 @@ from ordermart.plans import dimensions as dims
 from ordermart.plans.facts import Lookups
 from ordermart.operators.joins import unseen_users
 from ordermart.operators.projections import conform
+from ordermart.sources import folders
 from ordermart.sources.sinks import Snapshot, Warehouse
 from ordermart.sources.tables import Sources, read_days
 
@@ -47,6 +48,8 @@ REFRESHED_TABLES = (
     "order_detail",
     "merchant_report",
 )
+# Where the merchant report's running counts stand after the last day of each run.
+MERCHANT_TOTALS = "merchant_totals"
 
 
 class RefreshRejected(ValueError):
@@ -122,10 +125,11 @@ def _rebuild(
     """Take all steps that ``run`` has not finished; returns the days of the tables that depend on earlier days."""
     start, end = run.first_day, run.last_day
     days, lk = day_range(start, end), Lookups.from_sources(src)
-    for table in REFRESHED_TABLES:
+    stored_tables = (*REFRESHED_TABLES, MERCHANT_TOTALS)
+    for table in stored_tables:
         wh.ensure_table(table, getattr(schemas, table.upper()))
     wh.finish_release()
-    own = wh.snapshot(REFRESHED_TABLES)
+    own = wh.snapshot(stored_tables)
     done = run.steps()
     for table, record in done.items():
         if record.get("places"):
@@ -184,7 +188,9 @@ def _rebuild(
         stored = _stored_days(own, "merchant_report")
         earlier = {d for d in feed_days if d < start} - stored
         between = {d for d in feed_days if d > start} - set(tail)
-        history = own.read("merchant_report", {d for d in stored if d < start})
+        since = None if earlier else _latest_totals(own, start)
+        opening = own.read(MERCHANT_TOTALS, [since]) if since else None
+        history = own.read("merchant_report", {d for d in stored if (since or "") < d < start})
         detail = own.read("order_detail", tail)
         if earlier:
             unloaded = order_detail_frame(wh.spark, source).where(F.col("day_id").isin(sorted(earlier)))
@@ -192,8 +198,14 @@ def _rebuild(
         if between:
             unloaded = order_detail_frame(wh.spark, source).where(F.col("day_id").isin(sorted(between)))
             detail = detail.unionByName(unloaded)
-        report = reports.merchant_report(detail, history, start)
+        report = reports.merchant_report(detail, history, start, opening=opening)
         own.overwrite_days(report, "merchant_report", schemas.MERCHANT_REPORT, tail)
+        # Totals of the rebuilt days are out of date; only the last day gets new ones.
+        rows = history.unionByName(own.read("merchant_report", tail))
+        totals = reports.merchant_totals(rows, last, opening)
+        if earlier or between:
+            totals = totals.limit(0)
+        own.overwrite_days(totals, MERCHANT_TOTALS, schemas.MERCHANT_TOTALS, tail)
 
     step("first_purchases", first_purchases_step, tail)
     step("order_detail", order_detail_step, tail)
@@ -259,6 +271,15 @@ def repair_days(
     return spark.createDataFrame(found, "table_name string, day_id string, kept_rows long, removed_rows long, added_rows long")
 
 
+def _latest_totals(own: Snapshot, before: str) -> str | None:
+    """The last day before ``before`` that has merchant totals; emptied days have a folder without files."""
+    for name, place in sorted(own.places(MERCHANT_TOTALS).items(), reverse=True):
+        day = name.removeprefix("day_id=")
+        if day < before and any(n[0] not in "._" for n, _, _ in folders.children(own.spark, place)):
+            return day
+    return None
+
+
 def _stored_days(wh: Warehouse, table: str) -> set[str]:
     """Days a table was written for, emptied ones included."""
     return {name.removeprefix("day_id=") for name in wh.partition_folders(table)}
@@ -330,18 +351,18 @@ def incremental_merchant_report(
 ) -> DataFrame:
     """Extend the merchant report one day at a time.
 
-    Each step aggregates that day's wide-table rows and carries week-to-date,
-    month-to-date and lifetime counts forward from the stored report's earlier
-    days of the same merchant.
+    Each step reads that day's wide-table rows and each merchant's totals of the
+    day before, never older report rows, and stores the new totals beside the report.
     """
     wh = warehouse or Warehouse.for_source(spark, source)
     start, end = feed_day_bounds(spark, source)
     wh.overwrite_days(order_detail_frame(spark, source), "order_detail", schemas.ORDER_DETAIL)
     wh.ensure_table(table, schemas.MERCHANT_REPORT, comment="merchant report, extended daily")
+    opening = None
     for day in day_range(start, end):
-        since = min(day[:6] + "01", week_id_text(day)[:8])
-        carried = reports.carry_forward(wh.read(table).where(F.col("day_id") < day), since)
-        report = reports.merchant_report(wh.read("order_detail", [day]), carried, day)
+        report = reports.merchant_report(wh.read("order_detail", [day]), None, day, opening=opening)
         wh.overwrite_days(report, table, schemas.MERCHANT_REPORT, [day])
+        totals = reports.merchant_totals(wh.read(table, [day]), day, opening)
+        wh.overwrite_days(totals, f"{table}_totals", schemas.MERCHANT_TOTALS, [day])
+        opening = wh.read(f"{table}_totals", [day])
     return wh.read(table, day_range(start, end))
-

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.functions.dates import day_number, month_id, week_id
+from ordermart.functions.dates import day_number, month_id, week_id, week_id_text
 from ordermart.operators.aggregates import exact_overview_rollup, merchant_daily, money_sum
 from ordermart.operators.joins import with_calendar
 from ordermart.operators.projections import completed, conform
 from ordermart.operators.windows import running_sum
 
 
+RUNNING_COUNTS = ("order_num_all", "order_num_w", "order_num_m")
+
+
+def _with_opening(report_rows: DataFrame, opening: DataFrame | None) -> DataFrame:
+    """Report rows with their orders as a share of each running count, plus the opening totals."""
+    rows = report_rows.withColumns({f"_{name}": F.col("order_num_d") for name in RUNNING_COUNTS})
+    if opening is None:
+        return rows
+    totals = opening.select("poi_id", "day_id", *[F.col(name).alias(f"_{name}") for name in RUNNING_COUNTS])
+    return rows.unionByName(totals, allowMissingColumns=True)
+
+
 def merchant_report(
     detail: DataFrame,
     history: DataFrame | None = None,
     start: str | None = None,
     missing_as_zero: bool = False,
+    opening: DataFrame | None = None,
 ) -> DataFrame:
     """Daily figures of completed orders per merchant attribute group, with
     week-to-date, month-to-date and lifetime order counts per merchant.
@@ -27,33 +40,53 @@ def merchant_report(
     a few rows per day to its window partition. The three windows share one
     exchange on ``poi_id``.
 
-    With ``history`` (stored report rows before ``start``) only days from
-    ``start`` are computed from ``detail``; earlier days feed the running counts
-    and are then dropped from the result. ``missing_as_zero`` counts a
-    missing shipping fee or subsidy as 0 in ``actual_fee``.
+    With ``start`` only days from then on are computed from ``detail``. What came before
+    feeds the running counts: ``opening``, the ``merchant_totals`` of one earlier day, and
+    ``history``, the stored report rows after that day (all of them without ``opening``).
+    ``missing_as_zero`` counts a missing shipping fee or subsidy as 0 in ``actual_fee``.
     """
     daily = merchant_daily(completed(detail), missing_as_zero)
-    if history is not None:
-        if start is None:
-            raise ValueError("start is required with history")
+    if start is None and (history is not None or opening is not None):
+        raise ValueError("start is required with earlier days")
+    if start is not None:
         daily = daily.where(F.col("day_id") >= F.lit(start))
+    if history is not None:
         past = history.where(F.col("day_id") < F.lit(start)).select(*daily.columns)
         daily = daily.unionByName(past)
-    daily = daily.withColumns(
+    counted = _with_opening(daily, opening).withColumns(
         {"_day": day_number("day_id"), "_week": week_id("day_id"), "_month": month_id("day_id")}
     )
-    out = daily.withColumns(
+    out = counted.withColumns(
         {
-            "order_num_all": running_sum("order_num_d", ["poi_id"], "_day"),
-            "order_num_w": running_sum("order_num_d", ["poi_id", "_week"], "_day"),
-            "order_num_m": running_sum("order_num_d", ["poi_id", "_month"], "_day"),
+            "order_num_all": running_sum("_order_num_all", ["poi_id"], "_day"),
+            "order_num_w": running_sum("_order_num_w", ["poi_id", "_week"], "_day"),
+            "order_num_m": running_sum("_order_num_m", ["poi_id", "_month"], "_day"),
         }
     )
-    if history is not None:
+    if start is not None:
         out = out.where(F.col("day_id") >= F.lit(start))
     return conform(out, schemas.MERCHANT_REPORT)
 
 
+def merchant_totals(report_rows: DataFrame, day: str, opening: DataFrame | None = None) -> DataFrame:
+    """Completed orders of every merchant up to ``day``: of all time, of its week and of its month.
+
+    ``report_rows`` holds the report's days after those of ``opening``, the totals of an earlier
+    day, so the next step never reads the report's older rows again.
+    """
+    rows = _with_opening(report_rows, opening).where(F.col("day_id") <= F.lit(day))
+
+    def total(name: str, counts: Column) -> Column:
+        return F.coalesce(F.sum(F.when(counts, F.col(f"_{name}"))), F.lit(0)).alias(name)
+
+    totals = rows.groupBy("poi_id").agg(
+        total("order_num_all", F.lit(True)),
+        total("order_num_w", week_id("day_id") == week_id_text(day)),
+        total("order_num_m", month_id("day_id") == day[:6]),
+    )
+    return conform(totals.withColumn("day_id", F.lit(day)), schemas.MERCHANT_TOTALS)
+
+
 # The overview measures as SQL text: the same strings build the DataFrame and
 # the published views, so both always agree.
 OVERVIEW_MEASURES = {
@@ -157,38 +190,6 @@ def rollup(overview_rows: DataFrame) -> DataFrame:
     )
 
 
-# A valid day earlier than any landing day: carried-forward totals sit here so
-# they count toward lifetime sums but share no week or month with real days.
-CARRY_DAY = "19000101"
-
-
-def carry_forward(history: DataFrame, since: str) -> DataFrame:
-    """Stored report rows from ``since`` on, plus one row per merchant holding
-    the summed ``order_num_d`` of all its earlier rows.
-
-    Lifetime counts only need that total; week- and month-to-date counts only
-    need rows of the current week and month. A daily step therefore reads the
-    report's recent days in full and older days only as per-merchant totals.
-    """
-    recent = history.where(F.col("day_id") >= F.lit(since))
-    older = history.where(F.col("day_id") < F.lit(since)).groupBy("poi_id").agg(
-        F.sum("order_num_d").cast("bigint").alias("order_num_d")
-    )
-    carried = older.select(
-        "poi_id",
-        F.lit(None).cast("string").alias("poi_name"),
-        F.lit(None).cast("string").alias("phone"),
-        F.lit(None).cast("string").alias("address"),
-        F.lit(CARRY_DAY).alias("day_id"),
-        "order_num_d",
-        F.lit(None).cast("bigint").alias("user_num"),
-        F.lit(None).cast(schemas.MONEY).alias("poi_charge_fee"),
-        F.lit(None).cast(schemas.MONEY).alias("original_fee"),
-        F.lit(None).cast(schemas.MONEY).alias("actual_fee"),
-    )
-    return recent.select(*carried.columns).unionByName(carried)
-
-
 def merchant_weekly_report(detail: DataFrame) -> DataFrame:
     """Completed orders per merchant and Monday-to-Sunday week: orders, exact
     distinct buyers (counted from orders, never summed from days), merchant

@@ -257,6 +257,15 @@ MERCHANT_REPORT = _struct(
     ("day_id", StringType()),
 )
 
+# Completed orders of each merchant up to and including a day.
+MERCHANT_TOTALS = _struct(
+    ("poi_id", LongType()),
+    ("order_num_all", LongType()),
+    ("order_num_w", LongType()),
+    ("order_num_m", LongType()),
+    ("day_id", StringType()),
+)
+
 _OVERVIEW_TAIL = _struct(
     ("province_id", IntegerType()),
     ("province_name", StringType()),

@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from ordermart import schemas
 from ordermart.jobs import refresh as rf
 from ordermart.sources.sinks import Warehouse
 from tests.fixtures import MERCHANTS, ORDERS, TERMINAL_LINES, money, write_source
@@ -189,3 +190,33 @@ def test_single_days_of_a_new_warehouse_equal_the_backfill(spark, scratch, golde
         for table, rows in snapshot(wh).items():
             at = wh.read(table).columns.index("day_id")
             assert rows == [r for r in expected[table] if r[at] in loaded], (table, day)
+
+
+def test_a_daily_step_reads_totals_and_no_older_report_rows(spark, scratch, golden, backfilled):
+    wh = _wh(spark, scratch, "totals")
+    for day in DAYS[:2]:
+        rf.refresh(spark, golden, wh, day, day)
+    wh.overwrite_days(wh.read("merchant_report").limit(0), "merchant_report", schemas.MERCHANT_REPORT, DAYS[:2])
+    rf.refresh(spark, golden, wh, DAYS[2], DAYS[2])
+    last_day = [r for r in snapshot(backfilled[0])["merchant_report"] if r[-1] == DAYS[2]]
+    assert last_day and snapshot(wh)["merchant_report"] == last_day
+    totals = {r.poi_id: tuple(r)[1:4] for r in wh.read(rf.MERCHANT_TOTALS, [DAYS[2]]).collect()}
+    assert totals == {101: (4, 2, 1), 102: (1, 1, 1)}
+
+
+def test_a_late_correction_replaces_the_totals_after_it(spark, scratch, golden):
+    """The second day is loaded again with one more order, then the third day anew."""
+    wh = _wh(spark, scratch, "corrected")
+    for day in DAYS:
+        rf.refresh(spark, golden, wh, day, day)
+    more = write_source(
+        spark, os.path.join(scratch, "refresh-source-corrected"),
+        raw_orders=[(*o[:5], money(o[5]), *o[6:]) for o in [*ORDERS, (7, *ORDERS[3][1:])]],
+    )
+    for day in DAYS[1:]:
+        rf.refresh(spark, more, wh, day, day)
+    expected = _wh(spark, scratch, "corrected_backfill")
+    rf.refresh(spark, more, expected, DAYS[0], DAYS[-1])
+    assert snapshot(wh) == snapshot(expected)
+    totals = [sorted(w.read(rf.MERCHANT_TOTALS, [DAYS[2]]).collect()) for w in (wh, expected)]
+    assert totals[0] == totals[1] != []
