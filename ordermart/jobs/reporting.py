@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import schemas
 from ordermart.jobs.build import order_detail_frame
-from ordermart.plans import analytics, audits, deliveries, facts, payouts, reports
+from ordermart.jobs.refresh import feed_day_bounds
+from ordermart.plans import analytics, audits, behaviour, deliveries, facts, payouts, reports
 from ordermart.plans.facts import Lookups
 from ordermart.sources.sinks import Warehouse
 from ordermart.sources.tables import Sources
@@ -214,3 +215,29 @@ def promotion_return_on_subsidy(spark: SparkSession, source: str) -> DataFrame:
     return payouts.promotion_return_on_subsidy(
         uses, src.orders, src.deliveries, facts.typed_order_subsidies(uses)
     )
+
+
+def acquisition_payback(spark: SparkSession, source: str) -> DataFrame:
+    """Return and later earnings of customers won per promotion and week, against the subsidy."""
+    src = Sources(spark, source)
+    uses = _promotions(spark, source)
+    return payouts.acquisition_payback(
+        facts.first_purchases(src.orders), uses, src.orders, src.deliveries,
+        facts.typed_order_subsidies(uses), feed_day_bounds(spark, source)[1],
+    )
+
+
+# ------------------------------------------------------- riders and behaviour
+def rider_trips(spark: SparkSession, source: str) -> DataFrame:
+    """Trips of each rider: orders carried, the most at once, and the idle time before."""
+    return deliveries.rider_trips(delivery_stage_times(spark, source), Sources(spark, source).deliveries)
+
+
+def sales_change_drivers(spark: SparkSession, source: str) -> DataFrame:
+    """Weekly change in each city's sales by volume, channel mix and basket size."""
+    return behaviour.sales_change_drivers(Sources(spark, source).orders, *feed_day_bounds(spark, source))
+
+
+def order_risk_profile(spark: SparkSession, source: str) -> DataFrame:
+    """How each order's customer and merchant had behaved in the four weeks before it landed."""
+    return behaviour.order_risk_profile(Sources(spark, source).orders)

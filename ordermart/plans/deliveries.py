@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.dates import whole_seconds
+from ordermart.functions.dates import day_number, whole_seconds
 
 AT_SHOP, PICKED_UP, PASSED_ON, HANDED_OVER = 3, 4, 6, 9
 
@@ -169,3 +169,41 @@ def kitchen_backlog_peaks(stages: DataFrame) -> DataFrame:
             (-F.col("peak.fewer")).alias("peak_waiting"), F.col("peak.at").alias("peak_at"),
         )
     )
+
+
+def rider_trips(stages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Unbroken times in which a rider carries orders, how many at once, and the idle time before.
+
+    A rider's pickups and handovers are added up per moment first, so what one task has to
+    put in order grows with the length of the span and not with a rider's orders.
+    """
+    known = deliveries.where(F.col("rider").isNotNull() & F.col("day_id").isNotNull())
+    last_rider = F.min(F.struct((-day_number("day_id")).alias("latest"), "rider"))
+    riders = known.groupBy("order_id").agg(last_rider["rider"].alias("rider"))
+    carried = stages.where(F.col("handed_over_at") > F.col("picked_up_at")).join(riders, "order_id")
+    change = F.explode(
+        F.array(
+            F.struct(F.col("picked_up_at").alias("at"), F.lit(1).alias("by")),
+            F.struct(F.col("handed_over_at").alias("at"), F.lit(-1).alias("by")),
+        )
+    )
+    moments = (
+        carried.select("rider", change.alias("c"))
+        .groupBy("rider", F.col("c.at").alias("at"))
+        .agg(F.sum("c.by").alias("by"), F.count_if(F.col("c.by") > 0).alias("picked_up"))
+    )
+    so_far = Window.partitionBy("rider").orderBy("at")
+    starts = F.when(F.col("carrying") == F.col("by"), F.col("picked_up") > 0).otherwise(False)
+    trips = (
+        moments.withColumn("carrying", F.sum("by").over(so_far))
+        .withColumn("trip", F.sum(starts.cast("int")).over(so_far).cast("int"))
+        .groupBy("rider", "trip")
+        .agg(
+            F.min("at").alias("started_at"),
+            F.max("at").alias("ended_at"),
+            F.sum("picked_up").alias("orders"),
+            F.max("carrying").alias("most_carried"),
+        )
+    )
+    previous_end = F.lag(whole_seconds("ended_at")).over(Window.partitionBy("rider").orderBy("trip"))
+    return trips.withColumn("idle_seconds", whole_seconds("started_at") - previous_end)

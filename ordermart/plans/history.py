@@ -54,14 +54,19 @@ def latest_versions(orders: DataFrame, keys: tuple[str, ...] = ("order_id",)) ->
 
 def _state_from(rows: DataFrame) -> DataFrame:
     """State per order from its distinct version rows: the best version, the
-    first landing day, the version count, and the versions themselves."""
-    best = first_per_key_window(rows, ["order_id"], _order_ordering())
-    per_order = rows.groupBy("order_id").agg(
-        F.min("day_id").alias("first_day_id"),
-        F.count(F.lit(1)).cast("bigint").alias("versions"),
-        F.collect_list(F.struct(*ORDER_COLUMNS)).alias("versions_seen"),
+    first landing day, the version count, and the versions themselves.
+
+    All of them are windows over one exchange; an order has only a handful of versions.
+    """
+    order = Window.partitionBy("order_id")
+    known = rows.withColumns(
+        {
+            "first_day_id": F.min("day_id").over(order),
+            "versions": F.count(F.lit(1)).over(order),
+            "versions_seen": F.collect_list(F.struct(*ORDER_COLUMNS)).over(order),
+        }
     )
-    return best.join(per_order, "order_id")
+    return first_per_key_window(known, ["order_id"], _order_ordering())
 
 
 def order_current_state(orders: DataFrame) -> DataFrame:

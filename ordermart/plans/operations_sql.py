@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for delivery stages, kitchen backlogs and payouts."""
+"""Reference SQL (DuckDB dialect) for deliveries, riders, payouts and the behaviour of orders."""
 
 from __future__ import annotations
 
@@ -138,3 +138,108 @@ SELECT s.act_id, s.act_type_id, s.act_name, s.week_id, orders, subsidy, gross, p
 FROM sums s JOIN spent p ON s.act_id IS NOT DISTINCT FROM p.act_id AND s.week_id = p.week_id
   AND s.act_type_id IS NOT DISTINCT FROM p.act_type_id AND s.act_name IS NOT DISTINCT FROM p.act_name
 """
+
+# A new trip starts where no earlier order is still carried.
+RIDER_TRIPS_SQL = "WITH" + _STAGES + r""",
+riders AS (
+  SELECT order_id, rider FROM (
+    SELECT order_id, rider, row_number() OVER (PARTITION BY order_id ORDER BY day_id DESC, rider) AS rn
+    FROM raw_deliveries WHERE rider IS NOT NULL) WHERE rn = 1),
+c AS (SELECT rider, order_id, picked_up_at AS a, handed_over_at AS b
+      FROM stages JOIN riders USING (order_id) WHERE handed_over_at > picked_up_at),
+carried AS (
+  SELECT c.*, (SELECT count(*) FROM c o WHERE o.rider = c.rider AND o.a <= c.a AND o.b > c.a) AS carrying,
+         max(b) OVER (PARTITION BY rider ORDER BY a, order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS until
+  FROM c),
+numbered AS (
+  SELECT *, sum(CASE WHEN until IS NULL OR until < a THEN 1 ELSE 0 END)
+              OVER (PARTITION BY rider ORDER BY a, order_id ROWS UNBOUNDED PRECEDING) AS trip
+  FROM carried),
+trips AS (SELECT rider, trip, min(a) AS started_at, max(b) AS ended_at, count(*) AS orders, max(carrying) AS most_carried
+          FROM numbered GROUP BY ALL)
+SELECT rider, CAST(trip AS INTEGER) AS trip, started_at, ended_at, orders, most_carried,
+       date_diff('second', lag(ended_at) OVER (PARTITION BY rider ORDER BY trip), started_at) AS idle_seconds
+FROM trips
+"""
+
+_STATE = rf"""
+state AS (
+  SELECT s.*, f.first_day_id FROM (
+    SELECT *, {_BEST.format(keys="order_id")} AS rn FROM (SELECT DISTINCT * FROM raw_orders)) s
+  JOIN (SELECT order_id, min(day_id) AS first_day_id FROM raw_orders GROUP BY ALL) f USING (order_id)
+  WHERE rn = 1)
+"""
+
+ACQUISITION_PAYBACK_SQL = WAREHOUSE_CTES + "," + _STATE + rf""",
+days AS (SELECT *, strptime(day_id, '%Y%m%d') AS won_on FROM first_purchases WHERE user_id IS NOT NULL),
+won AS (SELECT * FROM days WHERE won_on + INTERVAL 28 DAY <= (SELECT strptime(max(day_id), '%Y%m%d') FROM raw_orders)),
+later AS (
+  SELECT w.user_id, sum(
+    coalesce(s.fee, 0) - coalesce((SELECT max(shipping_fee) FROM raw_deliveries d WHERE d.order_id = s.order_id), 0)
+    - coalesce((SELECT sum(plat_charge_fee) FROM order_subsidies p WHERE p.order_id = s.order_id), 0)
+    - coalesce((SELECT sum(poi_charge_fee) FROM order_subsidies p WHERE p.order_id = s.order_id), 0)) AS net
+  FROM won w JOIN state s ON s.user_id = w.user_id AND s.status = 9
+   AND date_diff('day', w.won_on, strptime(s.first_day_id, '%Y%m%d')) BETWEEN 1 AND 28
+  GROUP BY ALL),
+spent AS (SELECT order_id, act_id, coalesce(sum(charge_fee), 0) AS subsidy FROM fact_order_promotions GROUP BY ALL)
+SELECT act_id, {_week("day_id")} AS week_id, count(*) AS customers, coalesce(sum(subsidy), 0) AS subsidy,
+       count(l.user_id) AS returned, coalesce(sum(net), 0) AS later_net,
+       CAST(coalesce(sum(net), 0) AS DOUBLE) / nullif(CAST(sum(subsidy) AS DOUBLE), 0) AS payback
+FROM won w LEFT JOIN spent USING (order_id) LEFT JOIN later l ON l.user_id = w.user_id GROUP BY ALL
+"""
+
+# Follows the definition channel by channel, with shares and mean fees.
+SALES_CHANGE_DRIVERS_SQL = "WITH" + _STATE + rf""",
+o AS (
+  SELECT city_id, coalesce(terminal_id, -1) AS t, CAST(fee AS DOUBLE) AS fee, fee AS money,
+         CAST(date_trunc('week', strptime(first_day_id, '%Y%m%d')) AS DATE) AS monday
+  FROM state WHERE status = 9 AND fee IS NOT NULL),
+span AS (SELECT CAST(strptime(min(day_id), '%Y%m%d') AS DATE) AS a, CAST(strptime(max(day_id), '%Y%m%d') AS DATE) AS b FROM raw_orders),
+w AS (SELECT o.* FROM o, span WHERE monday >= a AND monday + 6 <= b),
+city AS (SELECT city_id, monday, count(*) AS n, avg(fee) AS a, sum(money) AS gross FROM w GROUP BY ALL),
+channel AS (SELECT city_id, monday, t, count(*) AS n, avg(fee) AS a FROM w GROUP BY ALL),
+pairs AS (
+  SELECT c1.city_id, c1.monday, c1.n AS n1, c0.n AS n0, c0.a AS a0, c1.gross - c0.gross AS gross_change
+  FROM city c1 JOIN city c0 ON c1.city_id IS NOT DISTINCT FROM c0.city_id AND c0.monday = c1.monday - 7),
+terms AS (
+  SELECT p.*, coalesce(x1.n, 0) / p.n1 AS s1, coalesce(x0.n, 0) / p.n0 AS s0, x1.a AS ta1, coalesce(x0.a, p.a0) AS ta0
+  FROM pairs p JOIN (SELECT DISTINCT t FROM o) x ON true
+  LEFT JOIN channel x1 ON x1.city_id IS NOT DISTINCT FROM p.city_id AND x1.monday = p.monday AND x1.t = x.t
+  LEFT JOIN channel x0 ON x0.city_id IS NOT DISTINCT FROM p.city_id AND x0.monday = p.monday - 7 AND x0.t = x.t),
+effects AS (
+  SELECT city_id, monday, gross_change, (n1 - n0) * a0 AS v, n1 * sum((s1 - s0) * ta0) AS m,
+         n1 * sum(CASE WHEN s1 > 0 THEN s1 * (ta1 - ta0) ELSE 0 END) AS b
+  FROM terms GROUP BY city_id, monday, gross_change, n1, n0, a0)
+SELECT city_id, {_week("strftime(monday, '%Y%m%d')")} AS week_id, gross_change,
+       CASE WHEN abs(v) < 0.001 THEN 0 ELSE v END AS volume_effect,
+       CASE WHEN abs(m) < 0.001 THEN 0 ELSE m END AS mix_effect,
+       CASE WHEN abs(b) < 0.001 THEN 0 ELSE b END AS basket_effect
+FROM effects
+"""
+
+# Works out the state of all orders anew for every landing day.
+ORDER_RISK_PROFILE_SQL = rf"""
+WITH r AS (SELECT DISTINCT * FROM raw_orders),
+firsts AS (SELECT order_id, min(day_id) AS first_day_id FROM r GROUP BY ALL),
+mine AS (
+  SELECT * FROM (
+    SELECT r.*, first_day_id, {_BEST.format(keys="order_id")} AS rn
+    FROM r JOIN firsts USING (order_id) WHERE day_id = first_day_id) WHERE rn = 1),
+past AS (
+  SELECT * FROM (
+    SELECT d.until, r.*, {_BEST.format(keys="d.until, order_id")} AS rn
+    FROM (SELECT DISTINCT first_day_id AS until FROM firsts) d JOIN r ON r.day_id < d.until
+    JOIN firsts f USING (order_id)
+    WHERE date_diff('day', strptime(f.first_day_id, '%Y%m%d'), strptime(d.until, '%Y%m%d')) <= 28) WHERE rn = 1),
+u AS (SELECT until, user_id, count(*) AS n, count(*) FILTER (WHERE status = 7) AS c,
+             sum(fee) FILTER (WHERE status = 9) AS s FROM past GROUP BY ALL),
+m AS (SELECT until, poi_id, count(*) AS n, count(*) FILTER (WHERE status = 7) AS c FROM past GROUP BY ALL),
+p AS (SELECT until, user_id, poi_id, count(*) AS n FROM past GROUP BY ALL)
+SELECT o.order_id, o.first_day_id, o.user_id, o.poi_id, coalesce(u.n, 0) AS user_orders,
+       coalesce(u.c, 0) AS user_cancelled, coalesce(u.s, 0) AS user_spent, coalesce(m.n, 0) AS merchant_orders,
+       coalesce(m.c, 0) AS merchant_cancelled, coalesce(p.n, 0) AS pair_orders
+FROM mine o
+LEFT JOIN u ON u.until = o.first_day_id AND u.user_id = o.user_id
+LEFT JOIN m ON m.until = o.first_day_id AND m.poi_id = o.poi_id
+LEFT JOIN p ON p.until = o.first_day_id AND p.user_id = o.user_id AND p.poi_id = o.poi_id
+"""

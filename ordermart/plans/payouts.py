@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.functions.dates import week_id
+from ordermart.functions.dates import day_number, week_id
 from ordermart.operators.aggregates import money_sum
 from ordermart.operators.projections import COMPLETED
-from ordermart.plans.history import latest_versions
+from ordermart.plans.history import latest_versions, order_current_state
 
 
 def _or_zero(value: Column | str) -> Column:
@@ -124,3 +124,51 @@ def promotion_return_on_subsidy(
         (F.col("gross").cast("double") / subsidy).alias("gross_return"),
         (F.col("net").cast("double") / subsidy).alias("net_return"),
     )
+
+
+def acquisition_payback(
+    first: DataFrame, uses: DataFrame, orders: DataFrame, deliveries: DataFrame, subsidies: DataFrame,
+    last_day: str, within_days: int = 28,
+) -> DataFrame:
+    """Whether customers won with a promotion return within ``within_days`` and repay its subsidy.
+
+    Customers whose time is not over by ``last_day`` are left out. Those won without any
+    promotion stand under a NULL one, for comparison.
+    """
+    won = first.where(
+        F.col("user_id").isNotNull() & (day_number("day_id") <= day_number(F.lit(last_day)) - within_days)
+    ).select("user_id", "order_id", week_id("day_id").alias("week_id"), day_number("day_id").alias("won_on"))
+
+    completed = order_current_state(orders).where((F.col("status") == COMPLETED) & F.col("user_id").isNotNull())
+    shipping = deliveries.groupBy("order_id").agg(F.max("shipping_fee").alias("shipping"))
+    funded = subsidies.groupBy("order_id").agg(
+        money_sum(F.col("plat_charge_fee")).alias("platform"), money_sum(F.col("poi_charge_fee")).alias("merchant")
+    )
+    net = _or_zero("fee") - _or_zero("shipping") - _or_zero("platform") - _or_zero("merchant")
+    # One row per customer and day, so that a customer with very many orders is summed up in parts.
+    daily = (
+        completed.join(shipping, "order_id", "left")
+        .join(funded, "order_id", "left")
+        .groupBy("user_id", day_number("first_day_id").alias("ordered_on"))
+        .agg(money_sum(net).alias("net"))
+    )
+    later = (
+        won.join(daily, "user_id")
+        .where((F.col("ordered_on") > F.col("won_on")) & (F.col("ordered_on") <= F.col("won_on") + within_days))
+        .groupBy("user_id")
+        .agg(money_sum(F.col("net")).alias("later_net"))
+    )
+    spent = uses.groupBy("order_id", "act_id").agg(money_sum(F.col("charge_fee")).alias("subsidy"))
+    subsidy = F.nullif(F.col("subsidy").cast("double"), F.lit(0.0))
+    return (
+        won.join(later, "user_id", "left")
+        .join(spent, "order_id", "left")
+        .groupBy("act_id", "week_id")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            money_sum(_or_zero("subsidy")).alias("subsidy"),
+            F.count("later_net").alias("returned"),
+            money_sum(_or_zero("later_net")).alias("later_net"),
+        )
+        .withColumn("payback", F.col("later_net").cast("double") / subsidy)
+    )
