@@ -56,7 +56,10 @@ MERCHANT_HISTORY = StructType(
         StructField("address", StringType(), True),
     ]
 )
-MERCHANT_HISTORY_TABLE = StructType(MERCHANT_HISTORY.fields + [BUCKET])
+DAY_RUN = StructType([StructField("from_day", IntegerType(), True), StructField("to_day", IntegerType(), True)])
+MERCHANT_HISTORY_TABLE = StructType(
+    MERCHANT_HISTORY.fields + [StructField("seen", ArrayType(DAY_RUN), True), BUCKET]
+)
 
 
 def upsert(
@@ -124,24 +127,18 @@ def user_latest_profile_job(
 def merchant_attribute_history_job(
     spark: SparkSession, source: str, warehouse: Warehouse | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Rebuild the merchant attribute history from all daily snapshots.
+    """Merge all landed merchant snapshots into the attribute history.
 
-    A full rebuild replaces every bucket; daily appends use
-    ``append_merchant_history``.
+    ``merge_merchant_days`` merges only the days given to it.
     """
     wh = warehouse or Warehouse.for_source(spark, source)
-    built = history.merchant_attribute_history(Sources(spark, source).merchants)
-    wh.overwrite_buckets(
-        built.withColumn("bucket", history.bucket_of("poi_id", buckets)), "merchant_attribute_history",
-        MERCHANT_HISTORY_TABLE,
-    )
-    return wh.read("merchant_attribute_history", schema=MERCHANT_HISTORY)
+    return merge_merchant_days(wh, Sources(spark, source).merchants, buckets)
 
 
-def append_merchant_history(
+def merge_merchant_days(
     wh: Warehouse, new_days: DataFrame, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Merge later days of merchant snapshots into the stored history."""
+    """Merge days of merchant snapshots into the stored history, late and repeated ones included."""
     upsert(wh, "merchant_attribute_history", MERCHANT_HISTORY_TABLE, new_days,
            "poi_id", history.merge_merchant_history, buckets)
     return wh.read("merchant_attribute_history", schema=MERCHANT_HISTORY)

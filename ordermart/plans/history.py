@@ -9,8 +9,8 @@ table as one batch build:
   a handful of times), so a merge recomputes from exactly the rows seen;
 * the user profile keeps the best row of the latest day and the first and
   last seen days;
-* merchant history keeps change points; appending later days closes the
-  current version when attributes change.
+* merchant history keeps, per version, the days on which the merchant was seen, as runs
+  of consecutive days, so a late day can split a version.
 
 The order state is partitioned by each order's first landing day, so a daily
 merge rewrites only the days its orders live on (new orders land on recent
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart import schemas
+from ordermart.functions.dates import date_to_day, day_number
 from ordermart.operators.windows import first_per_key_window
 
 ORDER_COLUMNS = schemas.RAW_ORDERS.fieldNames()
@@ -129,46 +130,75 @@ def merchant_daily_state(merchants: DataFrame) -> DataFrame:
     )
 
 
-def versions_from_states(states: DataFrame) -> DataFrame:
-    """Versioned history from per-day (or change-point) attribute rows.
+def _seen_runs(states: DataFrame) -> DataFrame:
+    """Daily states as runs of one day each."""
+    day = day_number("day_id")
+    return states.select("poi_id", *MERCHANT_ATTRIBUTES, day.alias("from_day"), day.alias("to_day"))
+
+
+def versions_from_runs(runs: DataFrame) -> DataFrame:
+    """Versioned history from runs of days with equal attributes; runs of a merchant never overlap.
 
     A version starts on a merchant's first day and on each day whose
     attributes differ from its previous present day (NULL equal to NULL).
-    The window input is one row per merchant and day, so even the largest
-    merchant's partition is one row per day.
+    ``seen`` holds the version's runs, joined where one follows the other.
     """
-    by_day = Window.partitionBy("poi_id").orderBy("day_id")
-    same = F.lit(True)
+    in_order = Window.partitionBy("poi_id").orderBy("from_day")
+    same = F.lag("from_day").over(in_order).isNotNull()
     for c in MERCHANT_ATTRIBUTES:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(by_day))
-    starts = states.withColumn("_new", F.when(F.lag("day_id").over(by_day).isNull(), True).otherwise(~same))
-    starts = starts.where(F.col("_new")).drop("_new")
-    nxt = F.lead("day_id").over(by_day)
-    valid_to = F.date_format(F.date_sub(F.to_date(nxt, "yyyyMMdd"), 1), "yyyyMMdd")
-    return starts.select(
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(in_order))
+    joined = same & (F.col("from_day") == F.lag("to_day").over(in_order) + 1)
+    numbered = runs.withColumns({"_new": (~same).cast("int"), "_apart": (~joined).cast("int")}).withColumns(
+        {"version": F.sum("_new").over(in_order).cast("int"), "_run": F.sum("_apart").over(in_order)}
+    )
+    attributes = [F.first(c).alias(c) for c in MERCHANT_ATTRIBUTES]
+    versions = (
+        numbered.groupBy("poi_id", "version", "_run")
+        .agg(F.min("from_day").alias("from_day"), F.max("to_day").alias("to_day"), *attributes)
+        .groupBy("poi_id", "version")
+        .agg(
+            F.min("from_day").alias("starts"),
+            F.sort_array(F.collect_list(F.struct("from_day", "to_day"))).alias("seen"),
+            *attributes,
+        )
+    )
+    following = F.lead("starts").over(Window.partitionBy("poi_id").orderBy("version"))
+    return versions.select(
         "poi_id",
-        F.row_number().over(by_day).cast("int").alias("version"),
-        F.col("day_id").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        "version",
+        date_to_day(F.date_from_unix_date("starts")).alias("valid_from"),
+        date_to_day(F.date_from_unix_date(following - 1)).alias("valid_to"),
+        following.isNull().alias("is_current"),
         *MERCHANT_ATTRIBUTES,
+        "seen",
     )
 
 
 def merchant_attribute_history(merchants: DataFrame) -> DataFrame:
     """Versioned merchant attributes with validity ranges."""
-    return versions_from_states(merchant_daily_state(merchants))
+    return versions_from_runs(_seen_runs(merchant_daily_state(merchants))).drop("seen")
 
 
 def merge_merchant_history(stored: DataFrame, new_days: DataFrame, buckets: int) -> DataFrame:
-    """Append later days to stored history of the same buckets.
+    """Fold days of merchant snapshots into stored history of the same buckets, in any order.
 
-    Stored versions are their change points; the new days' states are added
-    after them and versions are recomputed, which closes a current version
-    whose attributes changed. Days must come after a merchant's stored
-    history (the daily order of arrival); earlier days need a rebuild from
-    the snapshots.
+    A merchant's row of a new day replaces what was known of that day. The day is cut out of the
+    run that holds it, and the versions are put together anew from the runs, of which
+    there are about as many as versions.
     """
-    points = stored.select("poi_id", F.col("valid_from").alias("day_id"), *MERCHANT_ATTRIBUTES)
-    states = points.unionByName(merchant_daily_state(new_days))
-    return versions_from_states(states).withColumn("bucket", bucket_of("poi_id", buckets))
+    new = _seen_runs(merchant_daily_state(new_days))
+    replaced = new.groupBy(F.col("poi_id").alias("_poi")).agg(F.sort_array(F.collect_list("from_day")).alias("cut"))
+    runs = stored.select("poi_id", *MERCHANT_ATTRIBUTES, F.inline("seen"))
+    cuts = F.expr("filter(coalesce(cut, array()), d -> d BETWEEN from_day AND to_day)")
+    around = F.expr("concat(array(from_day - 1), cuts, array(to_day + 1))")
+    pieces = F.expr(
+        "transform(sequence(1, size(around) - 1), i -> struct(around[i - 1] + 1 AS from_day, around[i] - 1 AS to_day))"
+    )
+    kept = (
+        runs.join(replaced, F.col("poi_id").eqNullSafe(F.col("_poi")), "left")
+        .withColumn("cuts", cuts)
+        .withColumn("around", around)
+        .select("poi_id", *MERCHANT_ATTRIBUTES, F.inline(pieces))
+        .where("from_day <= to_day")
+    )
+    return versions_from_runs(kept.unionByName(new)).withColumn("bucket", bucket_of("poi_id", buckets))

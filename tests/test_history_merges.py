@@ -52,12 +52,17 @@ def test_user_profile_merges_in_any_order(spark, scratch):
     assert _rows(merged) == _rows(history.user_latest_profile(subset))
 
 
-def test_merchant_history_appends_later_days(spark, scratch):
-    merchants = Sources(spark, sf_dir("odd")).merchants
-    days = _days(merchants, 10)
+def test_merchant_history_merges_in_any_order(spark, scratch):
+    """Made-up merchants: one changes for a single day, one misses days, one lands last with NULLs."""
+    shop = {1: "AABAA", 2: "A-A-B", 3: "-ABBA"}
+    rows = [
+        (poi, None if name == "B" and poi == 3 else name, 1, None, "road", f"2023100{day}")
+        for poi, names in shop.items() for day, name in enumerate(names, 1) if name != "-"
+    ]
+    merchants = spark.createDataFrame(rows, schemas.SOURCES["raw_merchants"])
     wh = Warehouse(spark, "merge_merchants", os.path.join(scratch, "merge-merchants"))
-    for day in days:
-        jobs.append_merchant_history(wh, merchants.where(F.col("day_id") == day))
+    for days in (["20231005"], ["20231001", "20231002"], ["20231004"], ["20231003"], ["20231002"]):
+        jobs.merge_merchant_days(wh, merchants.where(F.col("day_id").isin(days)), buckets=2)
     merged = wh.read("merchant_attribute_history", schema=jobs.MERCHANT_HISTORY)
-    batch = history.merchant_attribute_history(merchants.where(F.col("day_id").isin(days)))
-    assert _rows(merged) == _rows(batch)
+    assert _rows(merged) == _rows(history.merchant_attribute_history(merchants))
+    assert merged.where("poi_id = 1").count() == 3
