@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart import schemas
 from ordermart.jobs.build import order_detail_frame
 from ordermart.jobs.refresh import feed_day_bounds
-from ordermart.plans import analytics, audits, behaviour, deliveries, facts, payouts, reports
+from ordermart.plans import analytics, audits, behaviour, deliveries, facts, payouts, reports, rings
 from ordermart.plans.facts import Lookups
 from ordermart.sources.sinks import Warehouse
 from ordermart.sources.tables import Sources
@@ -241,3 +241,10 @@ def sales_change_drivers(spark: SparkSession, source: str) -> DataFrame:
 def order_risk_profile(spark: SparkSession, source: str) -> DataFrame:
     """How each order's customer and merchant had behaved in the four weeks before it landed."""
     return behaviour.order_risk_profile(Sources(spark, source).orders)
+
+
+def collusion_rings(spark: SparkSession, source: str) -> DataFrame:
+    """Customers, merchants and riders who repeatedly share subsidised orders, by ring."""
+    src = Sources(spark, source)
+    subsidies = facts.typed_order_subsidies(_promotions(spark, source))
+    return rings.collusion_rings(src.orders, src.deliveries, subsidies)

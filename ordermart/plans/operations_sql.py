@@ -243,3 +243,20 @@ LEFT JOIN u ON u.until = o.first_day_id AND u.user_id = o.user_id
 LEFT JOIN m ON m.until = o.first_day_id AND m.poi_id = o.poi_id
 LEFT JOIN p ON p.until = o.first_day_id AND p.user_id = o.user_id AND p.poi_id = o.poi_id
 """
+
+# Follows the links of every trio as far as they lead.
+COLLUSION_RINGS_SQL = WAREHOUSE_CTES.replace("WITH", "WITH RECURSIVE", 1) + "," + _STATE + r""",
+funded AS (SELECT order_id, sum(plat_charge_fee) AS platform FROM order_subsidies GROUP BY ALL HAVING platform > 0),
+o AS (SELECT DISTINCT s.order_id, s.user_id, s.poi_id, d.rider, f.platform
+      FROM state s JOIN funded f USING (order_id) JOIN raw_deliveries d USING (order_id)
+      WHERE s.status = 9 AND s.user_id IS NOT NULL AND s.poi_id IS NOT NULL AND d.rider IS NOT NULL),
+trios AS (SELECT user_id, poi_id, rider, count(*) AS orders, sum(platform) AS platform_subsidy, min(order_id) AS first_order,
+                 row_number() OVER (ORDER BY user_id, poi_id, rider) AS id
+          FROM o GROUP BY user_id, poi_id, rider HAVING count(*) >= 2),
+links AS (SELECT a.id AS a, b.id AS b FROM trios a JOIN trios b
+          ON (a.user_id = b.user_id)::int + (a.poi_id = b.poi_id)::int + (a.rider = b.rider)::int >= 2),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b)
+SELECT min(other.first_order) AS ring_id, t.user_id, t.poi_id, t.rider, t.orders, t.platform_subsidy
+FROM trios t JOIN reached r ON r.a = t.id JOIN trios other ON other.id = r.b
+GROUP BY ALL
+"""
