@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import bpe, decontaminate, language, secret_scan, simhash
-from ordermart.llm.storage import scratch_root, stored
+from ordermart.sources.scratch import scratch_root, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
