@@ -17,8 +17,8 @@ from ordermart.llm import (
     bpe, bpe_stream, chat, decontaminate, hard_negatives, language, neighbours, passages,
     secret_scan, simhash, token_files, url_filter, whitening,
 )
-from ordermart.llm.storage import scratch_root, stored
 from ordermart.llm.vectors import is_complete, usual_length, whole_steps
+from ordermart.sources.scratch import scratch_root, stored
 
 URL_RULES = [
     (url_filter.BLOCK, "net/"),
@@ -39,8 +39,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts, places, and a digest of the places."""
-    ledger = f"{scratch_root(spark)}/secret-ledger-{uuid4().hex}"
-    found = secret_scan.find_secrets(_read(spark, folder, "documents"), ledger)
+    found = secret_scan.find_secrets(_read(spark, folder, "documents"), secret_scan.ledger_for(spark, folder))
     places = F.expr("array_join(transform(spans, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
 
     def count(kind: str):

@@ -9,14 +9,18 @@ Python runs on the executors.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from pyspark.sql.utils import AnalysisException
 
+from ordermart.sources.scratch import scratch_root, stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -49,10 +53,15 @@ def blob_id(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
+def ledger_for(spark: SparkSession, source: str) -> str:
+    """The lasting ledger of one source, on the storage that all executors share."""
+    return f"{scratch_root(spark)}/secret-ledgers/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """What was scanned so far; empty if the folder does not exist yet."""
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(folder)
+        return spark.read.schema(LEDGER_SCHEMA).parquet(folder).select("blob", "kind", "version", "spans")
     except AnalysisException:
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
@@ -79,7 +88,8 @@ def _pieces(rule: Rule) -> Column:
 def scan_unseen(docs: DataFrame, folder: str, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> None:
     """Scan the contents of ``docs`` that the ledger in ``folder`` lacks, and append the results.
 
-    Contents that occur in many rows are scanned once. Repeating a call that
+    Contents that occur in many rows are scanned once. Each scan writes a folder of its own below
+    the ledger's, so calls that overlap don't disturb each other. Repeating a call that
     was lost on the way scans only what it had not yet written.
     """
     spark = docs.sparkSession
@@ -113,15 +123,18 @@ def scan_unseen(docs: DataFrame, folder: str, text_col: str = "text", rules: tup
         .withColumn("start", F.col("end") - F.col("piece.length"))
         .groupBy("blob", "kind", "version")
         .agg(F.sort_array(F.collect_list(F.when(F.col("piece.holds"), F.struct("start", "end")))).alias("spans"))
-        .write.mode("append").parquet(folder)
+        .write.parquet(f"{folder}/scan={uuid4().hex}")
     )
 
 
 def _findings(spark: SparkSession, folder: str, rules: tuple[Rule, ...]) -> DataFrame:
-    """Contents with secrets under the given rule versions: ``(blob, spans)``."""
+    """Contents with secrets under the given rule versions: ``(blob, spans)``.
+
+    They are stored, so that a join with them knows their size and can split a content with very many copies.
+    """
     current = F.create_map(*(F.lit(x) for k, r in enumerate(rules) for x in (f"{r.kind}@{r.version}", k)))
     ranked = F.expr("transform(spans, s -> struct(s.start AS start, rank, s.end AS end, kind))")
-    return (
+    found = (
         read_ledger(spark, folder)
         .where("size(spans) > 0")
         .withColumn("rank", F.try_element_at(current, F.concat_ws("@", "kind", "version")))
@@ -130,6 +143,7 @@ def _findings(spark: SparkSession, folder: str, rules: tuple[Rule, ...]) -> Data
         .groupBy("blob")
         .agg(F.sort_array(F.flatten(F.collect_list(ranked))).alias("spans"))
     )
+    return stored(found, "secret-findings")
 
 
 def find_secrets(
