@@ -10,6 +10,7 @@ import pytest
 
 from ordermart import schemas
 from ordermart.jobs import refresh as rf
+from ordermart.plans import reports
 from ordermart.sources.sinks import Warehouse
 from tests.fixtures import MERCHANTS, ORDERS, TERMINAL_LINES, money, write_source
 
@@ -220,3 +221,14 @@ def test_a_late_correction_replaces_the_totals_after_it(spark, scratch, golden):
     assert snapshot(wh) == snapshot(expected)
     totals = [sorted(w.read(rf.MERCHANT_TOTALS, [DAYS[2]]).collect()) for w in (wh, expected)]
     assert totals[0] == totals[1] != []
+
+
+def test_a_rebuilt_report_clears_the_totals_of_the_earlier_one(spark, scratch, golden):
+    from ordermart.jobs import build
+
+    wh = _wh(spark, scratch, "rebuilt_report")
+    report = build.merchant_report_job(spark, golden, wh)
+    wh.overwrite_days(reports.merchant_totals(report, DAYS[2]), rf.MERCHANT_TOTALS, schemas.MERCHANT_TOTALS)
+    assert wh.read(rf.MERCHANT_TOTALS).count() == 2
+    again = build.merchant_report_job(spark, golden, wh)
+    assert again.count() > 0 and wh.read(rf.MERCHANT_TOTALS).isEmpty()
