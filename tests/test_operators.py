@@ -10,6 +10,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ordermart.operators.aggregates import order_subsidies
+from ordermart.operators.joins import with_snapshot, with_snapshot_by_day
+from ordermart.operators.sets import dedupe
 from ordermart.operators.windows import first_per_key
 from ordermart.plans import reports
 
@@ -87,3 +89,25 @@ def test_subsidy_split_matches_brute_force(spark, rows):
         return sum(terms, Decimal("0")) if terms else None
 
     assert got == {o: (split(o, 1), split(o, 2)) for o in {r[0] for r in rows}}
+
+
+def test_dedupe_by_keys_drops_copies_only(spark):
+    rows = [(1, "d1", None), (1, "d1", None), (1, "d1", "x"), (1, "d2", "x"), (2, "d1", "x"), (2, "d1", "x")]
+    df = spark.createDataFrame(rows, "id int, day string, note string")
+    found = dedupe(df, ["id", "day"])
+    assert found.columns == df.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(set(rows), key=str)
+
+
+def test_snapshot_joined_by_day_equals_the_plain_join(spark):
+    orders = spark.createDataFrame(
+        [(n, n % 5 if n % 7 else None, f"d{n % 3}") for n in range(60)], "order_id long, poi_id long, day_id string"
+    )
+    shops = spark.createDataFrame(
+        [(p, f"d{d}", f"{p}-{d}-{k}") for p in range(4) for d in range(2) for k in range(1 + (p == 1))],
+        "poi_id long, day_id string, name string",
+    )
+    plain = with_snapshot(orders, shops, "poi_id", ["name"]).select("order_id", "name").collect()
+    by_day = with_snapshot_by_day(orders, shops, "poi_id", ["name"], 3)
+    assert sorted(by_day.select("order_id", "name").collect(), key=str) == sorted(plain, key=str)
+    assert set(by_day.columns) == {"order_id", "poi_id", "day_id", "name"}

@@ -28,6 +28,15 @@ def test_wide_table_plan(spark):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_wide_table_exchanges_each_row_three_times(spark):
+    src = Sources(spark, sf_dir("sf0.001"))
+    text = plan(facts.build_order_detail(src, Lookups.from_sources(src)))
+    by_order = [line for line in text.splitlines() if "Exchange hashpartitioning(order_id" in line]
+    assert len(by_order) == 3  # orders, deliveries and promotion uses, once each
+    last = next(line for line in text.splitlines() if "Exchange hashpartitioning" in line)
+    assert "hashpartitioning(day_id" in last  # ready to be written by day
+
+
 def test_report_plan_has_no_python_and_one_window_exchange(spark):
     report = build.merchant_report_frame(spark, sf_dir("sf0.001"))
     text = report._jdf.queryExecution().executedPlan().toString()
