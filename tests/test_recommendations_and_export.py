@@ -12,6 +12,7 @@ import pytest
 from ordermart import schemas
 from ordermart.jobs import build, predictive
 from ordermart.plans.models import HOLDOUT_DAYS, holdout_start
+from ordermart.plans.recommendations import merchant_appeal, recommend_merchants
 from ordermart.sources.sinks import Warehouse
 from ordermart.sources.tables import Sources
 from tests.conftest import sf_dir
@@ -58,6 +59,16 @@ def test_recommendations(spark, tmp_path, folder_name):
         assert hits > by_chance
 
 
+def test_places_are_chosen_before_merchants_are_looked_up(spark):
+    rows = [(user, poi, 1, 9) for user in range(1, 90) for poi in range(user)]
+    rows += [(100, poi, 1, 9) for poi in range(70)]  # knows more than one block of the best merchants
+    orders = spark.createDataFrame(rows, "user_id long, poi_id long, city_id int, status int")
+    found = recommend_merchants(orders, merchant_appeal(orders))
+    assert [r["poi_id"] for r in found.where("user_id = 100").orderBy("rank").collect()] == list(range(70, 80))
+    text = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode(sequence" not in text  # no row for each known merchant
+
+
 def test_export_hides_ids_behind_stable_keys(spark, odd, tmp_path):
     wh = Warehouse(spark, f"export_{random.randrange(10**9)}", str(tmp_path / "wh"))
     secret = "made up for the test"
