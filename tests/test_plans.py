@@ -5,6 +5,7 @@ Python, pruned scans and partition pruning on day reads."""
 from __future__ import annotations
 
 import os
+import re
 
 from ordermart.jobs import build
 from ordermart.plans import facts, reports
@@ -34,7 +35,7 @@ def test_wide_table_exchanges_each_row_three_times(spark):
     by_order = [line for line in text.splitlines() if "Exchange hashpartitioning(order_id" in line]
     assert len(by_order) == 3  # orders, deliveries and promotion uses, once each
     last = next(line for line in text.splitlines() if "Exchange hashpartitioning" in line)
-    assert "hashpartitioning(day_id" in last  # ready to be written by day
+    assert re.search(r"hashpartitioning\(day_id#\d+, _slice#\w+, \d+\)", last)  # ready to be written by day
 
 
 def test_report_plan_has_no_python_and_one_window_exchange(spark):
