@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions.dates import date_to_day, day_number
+from ordermart.operators.sets import tasks_for
 from ordermart.operators.windows import first_per_key_window
 
 ORDER_COLUMNS = schemas.RAW_ORDERS.fieldNames()
@@ -49,8 +50,12 @@ def _order_ordering() -> list[Column]:
 
 # ------------------------------------------------------------- order state
 def latest_versions(orders: DataFrame, keys: tuple[str, ...] = ("order_id",)) -> DataFrame:
-    """The last-landed row of each key; a NULL status counts as the smallest."""
-    return first_per_key_window(orders.distinct(), keys, _order_ordering())
+    """The last-landed row of each key; a NULL status counts as the smallest.
+
+    ``keys`` include ``order_id``, by which the rows then lie. The ordering names all columns, so
+    copies of a row need no removal of their own.
+    """
+    return first_per_key_window(orders.repartition(tasks_for(orders), "order_id"), keys, _order_ordering())
 
 
 def _state_from(rows: DataFrame) -> DataFrame:
