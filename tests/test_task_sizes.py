@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.operators import sets
+from ordermart.plans import facts
 from ordermart.plans.history import latest_versions
 
 ORDERS, TASKS = 3000, 31
@@ -23,6 +24,20 @@ def parts_used(df) -> int:
     return df.select(F.spark_partition_id().alias("part")).distinct().count()
 
 
+def test_subsidies_are_spread_by_their_number(spark, small_tasks):
+    uses = spark.range(ORDERS).selectExpr(
+        "id AS order_id", "1 AS act_id", "CAST(1 AS DECIMAL(18,2)) AS charge_fee", "'20240101' AS day_id"
+    )
+    kinds = spark.createDataFrame([(1, "platform", 1, "discount")], schemas.PROMOTION_TYPES)
+    tasks = sets.tasks_for(uses, uses.limit(0))
+    assert tasks == TASKS
+    subsidies = facts.typed_order_subsidies(
+        facts.fact_order_promotions(uses, uses.limit(0), F.broadcast(kinds), tasks=tasks)
+    )
+    assert parts_used(subsidies) == TASKS
+    assert subsidies.count() == ORDERS
+
+
 def test_latest_versions_are_spread_and_ignore_copies(spark, small_tasks):
     at = dt.datetime(2024, 1, 1)
     row = (1, 1, 1, 1, 1, None, at, 1, None, "20240101")
