@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import day_number, whole_seconds
+from ordermart.operators.sets import dedupe, tasks_for
 
 AT_SHOP, PICKED_UP, PASSED_ON, HANDED_OVER = 3, 4, 6, 9
 
 
-def valid_events(events: DataFrame) -> DataFrame:
-    """Distinct ``(order_id, status, event_time)`` of the log, without incomplete rows."""
+def valid_events(events: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Distinct ``(order_id, status, event_time)`` of the log, without incomplete rows.
+
+    With ``tasks``, they lie by order in so many parts.
+    """
     known = events.where(F.col("status").isNotNull() & F.col("event_time").isNotNull())
-    return known.select("order_id", "status", "event_time").distinct()
+    return dedupe(known.select("order_id", "status", "event_time"), ["order_id"] if tasks else (), tasks)
 
 
 def _at(status: int):
@@ -32,7 +36,7 @@ def delivery_stage_times(events: DataFrame, orders: DataFrame) -> DataFrame:
     """
     picked_up = F.min(_at(PICKED_UP)).over(Window.partitionBy("order_id"))
     stages = (
-        valid_events(events)
+        valid_events(events, tasks_for(events))
         .withColumn("picked_up_at", picked_up)
         .groupBy("order_id")
         .agg(

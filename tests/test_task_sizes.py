@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.operators import sets
 from ordermart.plans import facts
+from ordermart.plans.deliveries import valid_events
 from ordermart.plans.history import latest_versions
 
 ORDERS, TASKS = 3000, 31
@@ -38,6 +39,13 @@ def test_subsidies_are_spread_by_their_number(spark, small_tasks):
     assert subsidies.count() == ORDERS
 
 
+def test_delivery_events_are_spread_by_their_number(spark, small_tasks):
+    log = spark.range(ORDERS).selectExpr("id AS order_id", "4 AS status", "TIMESTAMP_NTZ'2024-01-01 12:00:00' AS event_time")
+    events = valid_events(log, sets.tasks_for(log))
+    assert parts_used(events) == TASKS
+    assert events.count() == valid_events(log.union(log)).count() == ORDERS
+
+
 def test_latest_versions_are_spread_and_ignore_copies(spark, small_tasks):
     at = dt.datetime(2024, 1, 1)
     row = (1, 1, 1, 1, 1, None, at, 1, None, "20240101")
