@@ -38,6 +38,14 @@ def test_wide_table_exchanges_each_row_three_times(spark):
     assert re.search(r"hashpartitioning\(day_id#\d+, _slice#\w+, \d+\)", last)  # ready to be written by day
 
 
+def test_order_fact_exchanges_each_row_once(spark):
+    src = Sources(spark, sf_dir("sf0.001"))
+    lk = Lookups.from_sources(src)
+    text = plan(facts.fact_orders(src.orders, src.deliveries, lk.city, lk.terminal, lk.delivery_type))
+    assert len(re.findall(r"Exchange hashpartitioning\(day_id#\d+, _slice#\w+, \d+\)", text)) == 1
+    assert "Exchange hashpartitioning(order_id" not in text
+
+
 def test_report_plan_has_no_python_and_one_window_exchange(spark):
     report = build.merchant_report_frame(spark, sf_dir("sf0.001"))
     text = report._jdf.queryExecution().executedPlan().toString()
