@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql.types import LongType, StringType, StructType
 
+from ordermart.sources import sinks
 from ordermart.sources.sinks import Warehouse
 
 SCHEMA = StructType().add("id", LongType()).add("day_id", StringType())
@@ -70,6 +71,26 @@ def test_packing_keeps_rows_and_settles(spark, scratch):
     assert wh.pack_days("t", SCHEMA, 10**6) == []
 
 
+def test_packing_merges_days_where_they_are_read(spark, scratch, monkeypatch):
+    wh = _wh(spark, scratch, "packed_in_place")
+    wh.ensure_table("t", SCHEMA)
+    for i in range(4):
+        _frame(spark, (i, "20180429"), (i, "20180430"), (i, "20180501")).coalesce(1).write.insertInto(wh.name("t"))
+    before, plans, tasks, write = _rows(wh.read("t")), [], [], Warehouse._replace_partitions
+
+    def watched(self, df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        tasks.append(df.rdd.getNumPartitions())
+        write(self, df, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "_replace_partitions", watched)
+    monkeypatch.setattr(sinks, "DAYS_PACKED_AT_ONCE", 2)
+    assert wh.pack_days("t", SCHEMA, 10**6) == ["20180429", "20180430", "20180501"]
+    assert tasks == [2, 1]  # one for each day
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    assert _rows(wh.read("t")) == before and len(wh.read("t").inputFiles()) == 3
+
+
 def test_replaced_folders_wait_for_the_retention_time(spark, scratch):
     wh = _wh(spark, scratch, "retention")
     for i in (1, 2):
