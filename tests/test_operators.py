@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ordermart.operators.aggregates import order_subsidies
 from ordermart.operators.joins import with_snapshot, with_snapshot_by_day
@@ -111,3 +112,23 @@ def test_snapshot_joined_by_day_equals_the_plain_join(spark):
     by_day = with_snapshot_by_day(orders, shops, "poi_id", ["name"], 3)
     assert sorted(by_day.select("order_id", "name").collect(), key=str) == sorted(plain, key=str)
     assert set(by_day.columns) == {"order_id", "poi_id", "day_id", "name"}
+
+
+def test_columns_brought_by_ids_reach_each_order(spark):
+    orders = spark.createDataFrame(
+        [(1, 5, 7, "d1", "a"), (1, 5, 7, "d1", "a"), (1, 5, 7, "d1", "b"), (5, None, 7, "d1", "c"), (5, 5, None, "d1", "d")],
+        "order_id long, poi_id long, user_id long, day_id string, note string",
+    )
+    own = spark.createDataFrame(  # one row for each match, equal ones too
+        [(1, 5, 7, "d1", "x"), (1, 5, 7, "d1", "x"), (5, None, 7, "d1", "y"), (5, 5, None, "d1", None)],
+        "order_id long, poi_id long, user_id long, day_id string, label string",
+    )
+    shops = spark.createDataFrame([(5, "d1", "shop")], "poi_id long, day_id string, name string")
+
+    def found(distinct: bool) -> list:
+        rows = with_snapshot_by_day(orders, shops, "poi_id", ["name"], 3, distinct, own)
+        return sorted(tuple(r) for r in rows.select("note", F.coalesce("label", F.lit("-")), F.coalesce("name", F.lit("-"))).collect())
+
+    rest = [("b", "x", "shop")] * 2 + [("c", "y", "-"), ("d", "-", "shop")]
+    assert found(True) == [("a", "x", "shop")] * 2 + rest
+    assert found(False) == [("a", "x", "shop")] * 4 + rest

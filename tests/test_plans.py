@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import re
 
+from ordermart import schemas
 from ordermart.jobs import build
 from ordermart.plans import facts, reports
 from ordermart.plans.facts import Lookups
@@ -38,6 +39,23 @@ def test_wide_table_exchanges_each_row_three_times(spark):
     assert re.search(r"hashpartitioning\(day_id#\d+, _slice#\w+, \d+\)", last)  # ready to be written by day
 
 
+def exchanges_of(df, column: str) -> int:
+    """How often rows are exchanged with this column."""
+    text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return len(re.findall(rf"\) Exchange\nInput \[\d+\]: \[[^\]]*\b{column}#", text))
+
+
+def test_wide_table_exchanges_whole_orders_once(spark):
+    src = Sources(spark, sf_dir("sf0.001"))
+    lk = Lookups.from_sources(src)
+    assert exchanges_of(facts.build_order_detail(src, lk), "remark") == 1
+    fact = facts.with_names(src.orders.join(src.deliveries.drop("status"), ["order_id", "day_id"]), lk.city, lk.terminal, lk.delivery_type)
+    fact = fact.sparkSession.createDataFrame([], fact.schema)  # as a stored table
+    subsidies = facts.typed_order_subsidies(facts.fact_order_promotions(src.platform_promotions, src.merchant_promotions, lk.promotion))
+    detail = facts.order_detail(fact, src.merchants, src.users, subsidies, facts.first_purchases(src.orders), lk.customer_type)
+    assert exchanges_of(detail, "remark") == 1
+
+
 def test_order_fact_exchanges_each_row_once(spark):
     src = Sources(spark, sf_dir("sf0.001"))
     lk = Lookups.from_sources(src)
