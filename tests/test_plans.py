@@ -9,6 +9,7 @@ import re
 
 from ordermart import schemas
 from ordermart.jobs import build
+from ordermart.operators.aggregates import merchant_daily
 from ordermart.plans import facts, reports
 from ordermart.plans.facts import Lookups
 from ordermart.sources.sinks import Warehouse
@@ -56,6 +57,11 @@ def test_wide_table_exchanges_whole_orders_once(spark):
     assert exchanges_of(detail, "remark") == 1
 
 
+def test_merchant_figures_need_one_exchange(spark):
+    detail = spark.createDataFrame([], schemas.ORDER_DETAIL)
+    assert exchanges_of(merchant_daily(detail), "poi_id") == 1
+
+
 def test_order_fact_exchanges_each_row_once(spark):
     src = Sources(spark, sf_dir("sf0.001"))
     lk = Lookups.from_sources(src)
