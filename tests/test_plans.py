@@ -49,7 +49,7 @@ def exchanges_of(df, column: str) -> int:
 def test_wide_table_exchanges_whole_orders_once(spark):
     src = Sources(spark, sf_dir("sf0.001"))
     lk = Lookups.from_sources(src)
-    assert exchanges_of(facts.build_order_detail(src, lk), "remark") == 1
+    assert exchanges_of(facts.build_order_detail(src, lk, whole=True), "remark") == 1
     fact = facts.with_names(src.orders.join(src.deliveries.drop("status"), ["order_id", "day_id"]), lk.city, lk.terminal, lk.delivery_type)
     fact = fact.sparkSession.createDataFrame([], fact.schema)  # as a stored table
     subsidies = facts.typed_order_subsidies(facts.fact_order_promotions(src.platform_promotions, src.merchant_promotions, lk.promotion))
@@ -57,6 +57,12 @@ def test_wide_table_exchanges_whole_orders_once(spark):
     assert exchanges_of(detail, "remark") == 1
 
 
+def test_unused_order_columns_are_dropped_before_later_exchanges(spark):
+    detail = build.order_detail_frame(spark, sf_dir("sf0.001"))
+    assert exchanges_of(detail.select("order_id", "fee"), "remark") == 1  # to find copies
+    assert exchanges_of(detail.select("order_id", "fee"), "rider") == 1
+
+
 def test_merchant_figures_need_one_exchange(spark):
     detail = spark.createDataFrame([], schemas.ORDER_DETAIL)
     assert exchanges_of(merchant_daily(detail), "poi_id") == 1
